@@ -13,10 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.functions import sqltext
 from tickwright.functions.numeric import return_pct
+from tickwright.operators.dedupe import canonical_bars_cte
 from tickwright.operators.joins import broadcast_if_small
-from tickwright.operators.resample import session_bars
-from tickwright.operators.staging import MEASURES, prefix_measures
+from tickwright.operators.resample import daily_bars_cte, session_bars, session_bars_cte
+from tickwright.operators.staging import (
+    MEASURES,
+    prefix_measures,
+    stage_equity_daily_cte,
+    stage_equity_hourly_cte,
+    staged_bars_cte,
+)
+from tickwright.sources.equity import typed_equity_daily_cte, typed_equity_hourly_cte
 
 PAIR_COLUMNS = ("ticker", "venue", "symbol")
 
@@ -109,3 +118,62 @@ def coin_equity_session(canonical_coin: DataFrame, equity_daily: DataFrame, pair
         *[f"coin_{m}" for m in MEASURES],
         "coin_return_pct",
     )
+
+
+_COIN = ", ".join(f"c.{m} AS coin_{m}" for m in MEASURES)
+_EQUITY = ", ".join(f"e.equity_{m}" for m in MEASURES)
+PAIRS_CTE = "pairs_d AS (SELECT DISTINCT ticker, venue, symbol FROM coin_equity_pairs)"
+
+
+def coin_equity_daily_cte(daily: str = "daily", equity: str = "stage_equity_daily") -> str:
+    """DuckDB CTE ``coin_equity_daily`` (needs ``PAIRS_CTE``)."""
+    return (
+        f"coin_equity_daily AS (SELECT p.ticker, p.venue, p.symbol, c.date_est, {_COIN}, "
+        f"c.daily_return_pct AS coin_daily_return_pct, {_EQUITY}, "
+        f"{sqltext.return_pct('e.equity_open', 'e.equity_close')} AS equity_daily_return_pct "
+        f"FROM {daily} c JOIN pairs_d p ON c.venue = p.venue AND c.symbol = p.symbol "
+        f"JOIN {equity} e ON e.ticker = p.ticker AND e.date_est = c.date_est)"
+    )
+
+
+def coin_equity_hourly_cte(staged: str = "staged", equity: str = "stage_equity_hourly", floor: bool = False, name: str = "coin_equity_hourly") -> str:
+    """DuckDB CTE ``name`` (needs ``PAIRS_CTE``); ``floor`` truncates equity times to the hour."""
+    e_time = "date_trunc('hour', open_time_est)" if floor else "open_time_est"
+    return (
+        f"{name} AS (SELECT p.ticker, p.venue, p.symbol, c.open_time_est, {_COIN}, {_EQUITY} "
+        f"FROM {staged} c JOIN pairs_d p ON c.venue = p.venue AND c.symbol = p.symbol "
+        f"JOIN (SELECT * REPLACE ({e_time} AS open_time_est) FROM {equity}) e "
+        "ON e.ticker = p.ticker AND e.open_time_est = c.open_time_est)"
+    )
+
+
+def coin_equity_session_cte(sessions: str = "pair_sessions", equity: str = "stage_equity_daily") -> str:
+    """DuckDB CTE ``coin_equity_session`` over session bars (needs ``PAIRS_CTE``)."""
+    return (
+        "coin_equity_session AS (SELECT p.ticker, p.venue, p.symbol, c.date_est, "
+        f"{_EQUITY}, {sqltext.return_pct('e.equity_open', 'e.equity_close')} AS equity_return_pct, "
+        f"{_COIN}, c.coin_return_pct FROM {sessions} c "
+        "JOIN pairs_d p ON c.venue = p.venue AND c.symbol = p.symbol "
+        f"JOIN {equity} e ON e.ticker = p.ticker AND e.date_est = c.date_est)"
+    )
+
+
+_CANON = canonical_bars_cte()
+# Reference SQL (DuckDB) for the four alignment jobs.
+COIN_EQUITY_DAILY_SQL = (
+    f"WITH {_CANON}, {daily_bars_cte()}, {typed_equity_daily_cte()}, {stage_equity_daily_cte()}, {PAIRS_CTE}, "
+    f"{coin_equity_daily_cte()} SELECT * FROM coin_equity_daily"
+)
+COIN_EQUITY_HOURLY_SQL = (
+    f"WITH {_CANON}, {staged_bars_cte()}, {typed_equity_hourly_cte()}, {stage_equity_hourly_cte()}, {PAIRS_CTE}, "
+    f"{coin_equity_hourly_cte()} SELECT * FROM coin_equity_hourly"
+)
+COIN_EQUITY_HOURLY_FLOOR_SQL = (
+    f"WITH {_CANON}, {staged_bars_cte()}, {typed_equity_hourly_cte()}, {stage_equity_hourly_cte()}, {PAIRS_CTE}, "
+    f"{coin_equity_hourly_cte(floor=True)} SELECT * FROM coin_equity_hourly"
+)
+COIN_EQUITY_SESSION_SQL = (
+    f"WITH {_CANON}, {session_bars_cte(name='pair_sessions', return_name='coin_return_pct')}, "
+    f"{typed_equity_daily_cte()}, {stage_equity_daily_cte()}, {PAIRS_CTE}, "
+    f"{coin_equity_session_cte()} SELECT * FROM coin_equity_session"
+)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.functions import sqltext
 from tickwright.functions.timeconv import local_from_epoch_ms
+from tickwright.operators.dedupe import canonical_bars_cte
 from tickwright.session import NEW_YORK
 
 HOUR_MS = 3_600_000
@@ -45,3 +47,17 @@ def repeated_local_hours(canonical: DataFrame) -> DataFrame:
         )
         .where(F.col("bars") >= F.lit(2))
     )
+
+
+# Reference SQL (DuckDB) for bar_time_checks and repeated_local_hours.
+BAR_TIME_CHECKS_SQL = (
+    "SELECT venue, symbol, open_ms, close_ms, open_time_est, close_time_est, load_datetime_est FROM coin_bars "
+    f"WHERE NOT coalesce(open_ms % {HOUR_MS} = 0 AND close_ms = open_ms + {HOUR_MS - 1} "
+    f"AND open_time_est = {sqltext.local_from_ms('open_ms')} "
+    f"AND close_time_est = {sqltext.local_from_ms('close_ms')}, false)"
+)
+REPEATED_LOCAL_HOURS_SQL = (
+    f"WITH {canonical_bars_cte()} SELECT venue, symbol, open_time_est, count(*) AS bars, "
+    "min(open_ms) AS first_open_ms, max(open_ms) AS last_open_ms FROM canonical "
+    "GROUP BY venue, symbol, open_time_est HAVING count(*) >= 2"
+)

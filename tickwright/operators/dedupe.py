@@ -37,3 +37,17 @@ def dedupe_coin_bars(bars: DataFrame) -> DataFrame:
     return best.select(
         *[F.col(f.name) if f.name in BAR_KEY else F.col("_b")[f.name].alias(f.name) for f in COIN_BARS.fields]
     )
+
+
+def canonical_bars_cte(source: str = "coin_bars") -> str:
+    """DuckDB CTE ``canonical``: the same choice of row per bar, over ``source``."""
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in _TIE_ORDER)
+    return (
+        "canonical AS (SELECT * EXCLUDE (_rn) FROM ("
+        f"SELECT *, row_number() OVER (PARTITION BY venue, symbol, open_ms ORDER BY {order}) AS _rn "
+        f"FROM {source} WHERE load_datetime_est > close_time_est) WHERE _rn = 1)"
+    )
+
+
+# Reference SQL (DuckDB) for dedupe_coin_bars.
+DEDUPE_COIN_BARS_SQL = f"WITH {canonical_bars_cte()} SELECT * FROM canonical"

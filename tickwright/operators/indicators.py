@@ -16,10 +16,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwright.functions import sqltext
 from tickwright.functions.exact import exact_mean_rounded
 from tickwright.functions.numeric import round_half_away
+from tickwright.functions import supply
 from tickwright.functions.supply import issued_supply
 from tickwright.functions.timeconv import week_start
+from tickwright.operators.dedupe import canonical_bars_cte
+from tickwright.operators.resample import daily_bars_cte
 from tickwright.schemas import SERIES_KEYS
 
 WINDOW_WEEKS = 200
@@ -76,3 +80,56 @@ def market_cap(daily: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame
         round_half_away(supply, 2).alias("circulating_supply"),
         round_half_away(supply * F.col("close"), 2).alias("market_cap"),
     )
+
+
+def weekly_close_cte(daily: str = "daily") -> str:
+    """DuckDB CTEs ``weekly`` and ``weekly_ma`` over daily bars."""
+    frame = f"(PARTITION BY venue, symbol ORDER BY week_start ROWS BETWEEN {WINDOW_WEEKS - 1} PRECEDING AND CURRENT ROW)"
+    total = f"sum(CAST(weekly_close AS DECIMAL(38,10))) OVER {frame}"
+    present = f"count(weekly_close) OVER {frame}"
+    return (
+        "weekly AS (SELECT venue, symbol, CAST(date_trunc('week', date_est) AS DATE) AS week_start, "
+        f"last(close ORDER BY date_est) AS weekly_close FROM {daily} GROUP BY 1, 2, 3), "
+        "weekly_ma AS (SELECT venue, symbol, week_start, weekly_close, "
+        f"{sqltext.exact_mean_rounded_2(total, present)} AS wma_200, "
+        f"count(*) OVER {frame} AS weeks_in_window FROM weekly)"
+    )
+
+
+def moving_average_cte(daily: str = "daily") -> str:
+    """DuckDB CTE ``moving_average`` (needs ``weekly_close_cte``)."""
+    ratio = sqltext.round_half_away("d.close / w.wma_200", 4)
+    return (
+        "moving_average AS (SELECT d.venue, d.symbol, d.date_est, d.close AS price, w.wma_200, w.weeks_in_window, "
+        f"w.weekly_close, CASE WHEN w.wma_200 > 0 THEN {ratio} END AS price_to_200wma_ratio "
+        f"FROM {daily} d JOIN weekly_ma w ON d.venue = w.venue AND d.symbol = w.symbol "
+        "AND CAST(date_trunc('week', d.date_est) AS DATE) = w.week_start)"
+    )
+
+
+def supply_sql(date_sql: str) -> str:
+    """DuckDB text of the same supply sum as ``functions.supply.issued_supply``."""
+    h = f"(date_diff('day', DATE '{supply.GENESIS.isoformat()}', {date_sql}) * {supply.BLOCKS_PER_DAY})"
+    terms = [
+        f"CAST(least(greatest({h} - {supply.EPOCH_BLOCKS * k}, 0), {supply.EPOCH_BLOCKS}) AS DOUBLE) "
+        f"* {supply.INITIAL_REWARD / 2**k!r}"
+        for k in range(supply.EPOCHS)
+    ]
+    return "(" + " + ".join(terms) + ")"
+
+
+def market_cap_cte(daily: str = "daily") -> str:
+    """DuckDB CTE ``market_cap`` over daily bars."""
+    s = supply_sql("date_est")
+    return (
+        "market_cap AS (SELECT venue, symbol, date_est, close AS price, "
+        f"{sqltext.round_half_away(s, 2)} AS circulating_supply, "
+        f"{sqltext.round_half_away(f'{s} * close', 2)} AS market_cap FROM {daily})"
+    )
+
+
+_DAILY = f"{canonical_bars_cte()}, {daily_bars_cte()}"
+# Reference SQL (DuckDB) for coin_weekly_close, coin_200w_moving_average and coin_market_cap.
+COIN_WEEKLY_CLOSE_SQL = f"WITH {_DAILY}, {weekly_close_cte()} SELECT * FROM weekly_ma"
+COIN_200W_MOVING_AVERAGE_SQL = f"WITH {_DAILY}, {weekly_close_cte()}, {moving_average_cte()} SELECT * FROM moving_average"
+COIN_MARKET_CAP_SQL = f"WITH {_DAILY}, {market_cap_cte()} SELECT * FROM market_cap"

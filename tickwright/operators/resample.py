@@ -16,10 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.functions import sqltext
 from tickwright.functions.exact import exact_sum
 from tickwright.functions.numeric import return_pct
 from tickwright.functions.timeconv import week_start
-from tickwright.operators.dedupe import dedupe_coin_bars
+from tickwright.operators.dedupe import canonical_bars_cte, dedupe_coin_bars
 from tickwright.schemas import SERIES_KEYS
 
 SESSION_FIRST_HOUR = 9
@@ -131,3 +132,66 @@ def session_bars(
 def coin_session_bars(bars: DataFrame) -> DataFrame:
     """Session bars per (venue, symbol) from the stored hourly table."""
     return session_bars(dedupe_coin_bars(bars))
+
+
+def _bucket_cte(name: str, bucket_sql: str, source: str, totals: tuple[str, ...], trades: bool, where: str = "") -> str:
+    cols = [
+        "first(open ORDER BY open_ms) AS open",
+        "max(high) AS high",
+        "min(low) AS low",
+        "last(close ORDER BY open_ms) AS close",
+        *[f"{sqltext.exact_sum(t)} AS {t}" for t in totals],
+    ]
+    if trades:
+        cols.append("CAST(sum(trades) AS BIGINT) AS trades")
+    return (
+        f"{name} AS (SELECT venue, symbol, {bucket_sql}, {', '.join(cols)} "
+        f"FROM {source} {where} GROUP BY 1, 2, 3)"
+    )
+
+
+def daily_bars_cte(canonical: str = "canonical") -> str:
+    """DuckDB CTEs ``daily_raw`` and ``daily``: daily bars over canonical bars."""
+    raw = _bucket_cte("daily_raw", "CAST(open_time_est AS DATE) AS date_est", canonical, ("volume", "quote_volume"), True)
+    return (
+        f"{raw}, daily AS (SELECT venue, symbol, date_est, CAST(year(date_est) AS BIGINT) AS year, "
+        "CAST(month(date_est) AS BIGINT) AS month, open, high, low, close, volume, quote_volume, trades, "
+        f"{sqltext.return_pct('open', 'close')} AS daily_return_pct FROM daily_raw)"
+    )
+
+
+def weekly_bars_cte(canonical: str = "canonical") -> str:
+    """DuckDB CTEs ``weekly_raw`` and ``weekly_bars`` over canonical bars."""
+    raw = _bucket_cte(
+        "weekly_raw",
+        "CAST(date_trunc('week', CAST(open_time_est AS DATE)) AS DATE) AS week_start",
+        canonical,
+        ("volume", "quote_volume"),
+        True,
+    )
+    return (
+        f"{raw}, weekly_bars AS (SELECT venue, symbol, week_start, open, high, low, close, volume, quote_volume, "
+        f"trades, {sqltext.return_pct('open', 'close')} AS weekly_return_pct FROM weekly_raw)"
+    )
+
+
+def session_bars_cte(canonical: str = "canonical", name: str = "session_bars", return_name: str = "session_return_pct") -> str:
+    """DuckDB CTEs ``{name}_raw`` and ``{name}`` over canonical bars."""
+    raw = _bucket_cte(
+        f"{name}_raw",
+        "CAST(open_time_est AS DATE) AS date_est",
+        canonical,
+        ("volume",),
+        False,
+        where=f"WHERE hour(open_time_est) BETWEEN {SESSION_FIRST_HOUR} AND {SESSION_LAST_HOUR}",
+    )
+    return (
+        f"{raw}, {name} AS (SELECT venue, symbol, date_est, open, high, low, close, volume, "
+        f"{sqltext.return_pct('open', 'close')} AS {return_name} FROM {name}_raw)"
+    )
+
+
+# Reference SQL (DuckDB) for coin_daily_bars, coin_weekly_bars and coin_session_bars.
+COIN_DAILY_BARS_SQL = f"WITH {canonical_bars_cte()}, {daily_bars_cte()} SELECT * FROM daily"
+COIN_WEEKLY_BARS_SQL = f"WITH {canonical_bars_cte()}, {weekly_bars_cte()} SELECT * FROM weekly_bars"
+COIN_SESSION_BARS_SQL = f"WITH {canonical_bars_cte()}, {session_bars_cte()} SELECT * FROM session_bars"

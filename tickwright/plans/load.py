@@ -19,13 +19,20 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.functions import sqltext
 from tickwright.functions.timeconv import local_literal
 from tickwright.operators.joins import broadcast_if_small
 from tickwright.plans.store import TableStore
 from tickwright.schemas import COIN_BARS
 from tickwright.sources import klines
 from tickwright.sources.equity import normalize_equity_daily, normalize_equity_hourly
-from tickwright.sources.market_chart import decode_market_chart, invalid_chart_payloads, latest_valid_fetch
+from tickwright.sources.market_chart import (
+    CHART_CHECKED_CTE,
+    chart_decoded_cte,
+    decode_market_chart,
+    invalid_chart_payloads,
+    latest_valid_fetch,
+)
 
 # 2017-01-01 00:00 New York time, in epoch milliseconds: where a series with
 # no stored bars starts.
@@ -156,3 +163,50 @@ def reload_market_chart(
     """Replace the daily market-cap table; error payloads go to quarantine."""
     quarantine(store, f"{table}_quarantine", invalid_chart_payloads(payloads))
     return store.replace(table, market_chart_rows(payloads, as_of), sort_by=["coin_id", "date_est"])
+
+
+def new_bars_cte(stored: str | None = "coin_bars", as_of_sql: str = sqltext.AS_OF_SQL) -> str:
+    """DuckDB CTEs ending in ``new_bars`` (needs the kline CTEs); ``stored=None`` is an empty target."""
+    closed = "kline_closed AS (SELECT * FROM kline_decoded WHERE close_ms < fetched_ms)"
+    if stored is None:
+        beyond = f"kline_beyond AS (SELECT * FROM kline_closed WHERE open_ms >= {sqltext.HISTORY_START_MS_SQL})"
+        marks = ""
+    else:
+        marks = f"marks AS (SELECT venue, symbol, max(close_ms) + 1 AS mark FROM {stored} GROUP BY venue, symbol), "
+        beyond = (
+            "kline_beyond AS (SELECT k.* FROM kline_closed k LEFT JOIN marks m "
+            "ON k.venue = m.venue AND k.symbol = m.symbol "
+            f"WHERE k.open_ms >= coalesce(m.mark, {sqltext.HISTORY_START_MS_SQL}))"
+        )
+    return (
+        f"{marks}{closed}, {beyond}, {klines.latest_bars_cte('kline_beyond', 'latest_bars')}, "
+        f"new_bars AS (SELECT b.*, {as_of_sql} AS load_datetime_est FROM latest_bars b)"
+    )
+
+
+KLINE_CTES = f"{klines.KLINE_CHECKED_CTE}, {klines.KLINE_DECODED_CTE}"
+
+# Reference SQL (DuckDB) for the loads.
+CRYPTO_INCREMENTAL_LOAD_SQL = f"WITH {KLINE_CTES}, {new_bars_cte()} SELECT * FROM new_bars"
+CRYPTO_FULL_LOAD_SQL = f"WITH {KLINE_CTES}, {new_bars_cte(None)} SELECT * FROM new_bars"
+HIGH_WATER_MARK_SQL = (
+    "WITH marks AS (SELECT venue, symbol, max(close_ms) + 1 AS mark FROM coin_bars GROUP BY venue, symbol), "
+    "series AS (SELECT venue, symbol FROM kline_pages UNION SELECT venue, symbol FROM coin_bars) "
+    f"SELECT s.venue, s.symbol, coalesce(m.mark, {sqltext.HISTORY_START_MS_SQL}) AS next_cursor_ms, "
+    "m.mark IS NULL AS full_load FROM series s LEFT JOIN marks m ON s.venue = m.venue AND s.symbol = m.symbol"
+)
+LOAD_SUMMARY_SQL = (
+    f"WITH {KLINE_CTES}, {new_bars_cte()}, "
+    "per_series AS (SELECT venue, symbol, count(*) AS new_rows, first(open_time_est ORDER BY open_ms) AS first_open_time_est, "
+    "last(open_time_est ORDER BY open_ms) AS last_open_time_est FROM new_bars GROUP BY venue, symbol), "
+    "sizes AS (SELECT venue, symbol, count(*) AS stored_rows FROM coin_bars GROUP BY venue, symbol) "
+    "SELECT p.venue, p.symbol, p.new_rows, p.first_open_time_est, p.last_open_time_est, "
+    "coalesce(s.stored_rows, 0) + p.new_rows AS table_rows FROM per_series p "
+    "LEFT JOIN sizes s ON p.venue = s.venue AND p.symbol = s.symbol"
+)
+MARKET_CHART_RELOAD_SQL = (
+    f"WITH {CHART_CHECKED_CTE}, chart_valid AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY coin_id ORDER BY fetched_ms DESC, fetch_id DESC) AS _rn FROM chart_checked WHERE reason IS NULL) "
+    f"WHERE _rn = 1), {chart_decoded_cte()} SELECT coin_id, date_est, price_usd, market_cap_usd, volume_usd, "
+    f"{sqltext.AS_OF_SQL} AS load_datetime_est FROM chart_decoded"
+)

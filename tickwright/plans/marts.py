@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.operators import align, indicators, resample, staging
-from tickwright.operators.dedupe import dedupe_coin_bars
+from tickwright.operators.dedupe import canonical_bars_cte, dedupe_coin_bars
+from tickwright.operators.resample import daily_bars_cte, session_bars_cte
+from tickwright.operators.staging import stage_equity_daily_cte, stage_equity_hourly_cte, staged_bars_cte
 from tickwright.plans.store import TableStore
+from tickwright.sources.equity import typed_equity_daily_cte, typed_equity_hourly_cte
 
 STAGING_MODELS = ("stage_coin_bars", "stage_equity_daily", "stage_equity_hourly")
 MART_MODELS = (
@@ -85,3 +88,51 @@ def rebuild_marts(
         ),
     }
     return {**views, **marts}
+
+
+def models_sql_ctes(coin_bars: str = "coin_bars", equity_daily: str = "equity_daily", equity_hourly: str = "equity_hourly") -> str:
+    """DuckDB CTEs for all nine models over the named raw relations."""
+    return ", ".join(
+        [
+            canonical_bars_cte(coin_bars),
+            staged_bars_cte(),
+            typed_equity_daily_cte(equity_daily),
+            typed_equity_hourly_cte(equity_hourly),
+            stage_equity_daily_cte(),
+            stage_equity_hourly_cte(),
+            daily_bars_cte(),
+            indicators.weekly_close_cte(),
+            indicators.moving_average_cte(),
+            indicators.market_cap_cte(),
+            align.PAIRS_CTE,
+            align.coin_equity_daily_cte(),
+            align.coin_equity_hourly_cte(),
+            session_bars_cte(name="pair_sessions", return_name="coin_return_pct"),
+            align.coin_equity_session_cte(),
+        ]
+    )
+
+
+# Relation of each model inside ``models_sql_ctes``.
+MODEL_RELATIONS = {
+    "stage_coin_bars": "staged",
+    "stage_equity_daily": "stage_equity_daily",
+    "stage_equity_hourly": "stage_equity_hourly",
+    "coin_daily_bars": "daily",
+    "coin_200w_moving_average": "moving_average",
+    "coin_market_cap": "market_cap",
+    "coin_equity_daily": "coin_equity_daily",
+    "coin_equity_hourly": "coin_equity_hourly",
+    "coin_equity_session": "coin_equity_session",
+}
+
+
+def model_counts_sql(label: str = "model") -> str:
+    """DuckDB UNION of (label, rows) over the model relations."""
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS {label}, count(*) AS rows FROM {rel}" for name, rel in MODEL_RELATIONS.items()
+    )
+
+
+# Reference SQL (DuckDB) for rebuild_marts.
+REBUILD_MARTS_SQL = f"WITH {models_sql_ctes()} {model_counts_sql()}"

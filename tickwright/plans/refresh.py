@@ -34,3 +34,16 @@ def scheduled_refresh(
     models = marts.rebuild_marts(store, coin_bars, equity_daily, equity_hourly, pairs)
     written = {"coin_bars": coin_bars, "equity_daily": equity_daily, "equity_hourly": equity_hourly, **models}
     return marts.row_counts(written, label="name")
+
+
+# Reference SQL (DuckDB) for scheduled_refresh: the models over the stored bars
+# with the appended rows added.
+SCHEDULED_REFRESH_SQL = (
+    f"WITH {load.KLINE_CTES}, {load.new_bars_cte()}, "
+    "coin_bars_after AS (SELECT * FROM coin_bars UNION ALL SELECT * FROM new_bars), "
+    f"{marts.models_sql_ctes('coin_bars_after')} "
+    "SELECT 'coin_bars' AS name, count(*) AS rows FROM coin_bars_after "
+    "UNION ALL SELECT 'equity_daily', count(*) FROM typed_equity_daily "
+    "UNION ALL SELECT 'equity_hourly', count(*) FROM typed_equity_hourly "
+    f"UNION ALL {marts.model_counts_sql('name')}"
+)

@@ -80,3 +80,34 @@ def normalize_equity_hourly(
         F.col("volume").cast("long").alias("volume"),
         local_literal(as_of).alias("load_datetime_est"),
     )
+
+
+def _rank_order(extra: tuple[str, ...] = ()) -> str:
+    return ", ".join(f"{c} DESC NULLS LAST" for c in ("volume", "close", "open", "high", "low", *extra))
+
+
+def typed_equity_daily_cte(source: str = "equity_daily", as_of_sql: str = "TIMESTAMP '2026-03-31 19:00:00'") -> str:
+    """DuckDB CTE ``typed_equity_daily``: the daily normalisation over ``source``."""
+    return (
+        "typed_equity_daily AS (SELECT ticker, date_est, open, high, low, close, "
+        f"CAST(trunc(volume) AS BIGINT) AS volume, {as_of_sql} AS load_datetime_est FROM ("
+        f"SELECT *, row_number() OVER (PARTITION BY ticker, date_est ORDER BY {_rank_order()}) AS _rn "
+        f"FROM {source} WHERE date_est >= DATE '{HISTORY_START.isoformat()}') WHERE _rn = 1)"
+    )
+
+
+def typed_equity_hourly_cte(source: str = "equity_hourly", as_of_sql: str = "TIMESTAMP '2026-03-31 19:00:00'") -> str:
+    """DuckDB CTE ``typed_equity_hourly``: the hourly normalisation over ``source``."""
+    return (
+        "typed_equity_hourly AS (SELECT ticker, open_time_est, open, high, low, close, "
+        f"CAST(trunc(volume) AS BIGINT) AS volume, {as_of_sql} AS load_datetime_est FROM ("
+        f"SELECT *, row_number() OVER (PARTITION BY ticker, bar_time ORDER BY {_rank_order(('open_time_est',))}) AS _rn "
+        f"FROM (SELECT *, timezone('{NEW_YORK}', bar_time) AS open_time_est FROM {source}) "
+        f"WHERE open_time_est >= CAST(CAST({as_of_sql} AS DATE) - INTERVAL {HOURLY_LOOKBACK_DAYS} DAY AS TIMESTAMP)"
+        ") WHERE _rn = 1)"
+    )
+
+
+# Reference SQL (DuckDB) for equity_daily_reload and equity_hourly_reload.
+EQUITY_DAILY_RELOAD_SQL = f"WITH {typed_equity_daily_cte()} SELECT * FROM typed_equity_daily"
+EQUITY_HOURLY_RELOAD_SQL = f"WITH {typed_equity_hourly_cte()} SELECT * FROM typed_equity_hourly"

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.functions import sqltext
 from tickwright.functions.timeconv import local_from_epoch_ms
 from tickwright.session import NEW_YORK
 
@@ -195,3 +196,72 @@ def history_range(decoded: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
     """Closed bars with ``start_ms <= open_ms < end_ms``, once per series and open time."""
     in_range = decoded.where((F.col("open_ms") >= F.lit(start_ms)) & (F.col("open_ms") < F.lit(end_ms)))
     return latest_per_bar(closed_when_fetched(in_range))
+
+
+def _all(list_sql: str, var: str, cond: str) -> str:
+    return f"coalesce(list_bool_and(list_transform({list_sql}, lambda {var}: {cond})), true)"
+
+
+_ELEMS = "json_extract(body, '$[*]')"
+_VALUE_OK = "v IS NOT NULL AND TRY_CAST(v AS DOUBLE) IS NOT NULL"
+
+# DuckDB CTE ``kline_checked``: every page with its reason (NULL when valid).
+KLINE_CHECKED_CTE = (
+    "kline_checked AS (SELECT *, CASE "
+    "WHEN body IS NULL THEN 'empty body' "
+    "WHEN NOT json_valid(body) OR json_type(body) <> 'ARRAY' "
+    f"OR NOT {_all(_ELEMS, 'e', "json_type(e) IN ('ARRAY', 'NULL')")} THEN 'body is not a JSON array of arrays' "
+    f"WHEN NOT {_all(_ELEMS, 'e', f"json_type(e) = 'ARRAY' AND json_array_length(e) = {KLINE_WIDTH}")} "
+    "THEN 'element is not a 12-element array' "
+    f"WHEN NOT {_all(_ELEMS, 'e', _all("json_extract_string(e, '$[*]')", 'v', _VALUE_OK))} "
+    "THEN 'value is not a number' END AS reason FROM kline_pages)"
+)
+
+
+def _value(i: int) -> str:
+    return f"json_extract_string(e, '$[{i}]')"
+
+
+_DECODED_VALUES = ", ".join(
+    [
+        f"{sqltext.as_long(_value(POSITIONS['open_ms']))} AS open_ms",
+        f"{sqltext.as_long(_value(POSITIONS['close_ms']))} AS close_ms",
+        *[f"TRY_CAST({_value(POSITIONS[n])} AS DOUBLE) AS {n}" for n in DOUBLE_FIELDS[:6]],
+        f"{sqltext.as_long(_value(POSITIONS['trades']))} AS trades",
+        *[f"TRY_CAST({_value(POSITIONS[n])} AS DOUBLE) AS {n}" for n in DOUBLE_FIELDS[6:]],
+    ]
+)
+
+# DuckDB CTE ``kline_decoded`` (needs ``KLINE_CHECKED_CTE``).
+KLINE_DECODED_CTE = (
+    "kline_elems AS (SELECT page_id, venue, symbol, fetched_ms, "
+    f"unnest(range(len({_ELEMS}))) AS position, unnest({_ELEMS}) AS e FROM kline_checked WHERE reason IS NULL), "
+    "kline_values AS (SELECT page_id, CAST(position AS INTEGER) AS position, venue, symbol, fetched_ms, "
+    f"{_DECODED_VALUES} FROM kline_elems), "
+    "kline_decoded AS (SELECT page_id, position, venue, symbol, fetched_ms, open_ms, close_ms, "
+    f"{sqltext.local_from_ms('open_ms')} AS open_time_est, {sqltext.local_from_ms('close_ms')} AS close_time_est, "
+    "open, high, low, close, volume, quote_volume, trades, taker_buy_base, taker_buy_quote FROM kline_values)"
+)
+
+
+def latest_bars_cte(source: str, name: str) -> str:
+    """DuckDB CTE ``name``: one bar per (venue, symbol, open_ms) from the latest page."""
+    return (
+        f"{name} AS (SELECT {', '.join(BAR_COLUMNS)} FROM (SELECT *, row_number() OVER (PARTITION BY venue, symbol, "
+        f"open_ms ORDER BY fetched_ms DESC, page_id DESC, position DESC) AS _rn FROM {source}) WHERE _rn = 1)"
+    )
+
+
+# Reference SQL (DuckDB) for decode_kline_pages, invalid_kline_pages and kline_history_range.
+DECODE_KLINE_PAGES_SQL = f"WITH {KLINE_CHECKED_CTE}, {KLINE_DECODED_CTE} SELECT * FROM kline_decoded"
+INVALID_KLINE_PAGES_SQL = (
+    f"WITH {KLINE_CHECKED_CTE} SELECT page_id, venue, symbol, request_start_ms, fetched_ms, "
+    "CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' "
+    "THEN TRY_CAST(json_extract_string(body, '$.code') AS BIGINT) END AS error_code, reason "
+    "FROM kline_checked WHERE reason IS NOT NULL"
+)
+KLINE_HISTORY_RANGE_SQL = (
+    f"WITH {KLINE_CHECKED_CTE}, {KLINE_DECODED_CTE}, in_range AS (SELECT * FROM kline_decoded "
+    "WHERE open_ms >= 1772341200000 AND open_ms < 1774998000000 AND close_ms < fetched_ms), "
+    f"{latest_bars_cte('in_range', 'history')} SELECT * FROM history"
+)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwright.functions import sqltext
 from tickwright.functions.timeconv import local_from_epoch_ms
 from tickwright.session import NEW_YORK
 
@@ -96,3 +97,50 @@ def latest_valid_fetch(payloads: DataFrame) -> DataFrame:
         F.max(F.struct("fetched_ms", "fetch_id"))["fetch_id"].alias("fetch_id")
     )
     return payloads.join(winners, ["coin_id", "fetch_id"], "left_semi")
+
+
+def _points_ok_sql(list_name: str) -> str:
+    cond = "json_type(p) = 'ARRAY' AND json_array_length(p) = 2 AND json_type(p, '$[0]') IN ('UBIGINT', 'BIGINT', 'DOUBLE')"
+    return f"coalesce(list_bool_and(list_transform(json_extract(body, '$.{list_name}[*]'), lambda p: {cond})), true)"
+
+
+_MISSING = " OR ".join(f"json_type(body, '$.{name}') IS DISTINCT FROM 'ARRAY'" for name in LISTS)
+_STATUS = "json_extract_string(body, '$.status.error_code')"
+
+# DuckDB CTE ``chart_checked``: every payload with its reason (NULL when valid).
+CHART_CHECKED_CTE = (
+    "chart_checked AS (SELECT *, CASE "
+    "WHEN body IS NULL THEN 'empty body' "
+    "WHEN NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'body is not a JSON object' "
+    f"WHEN ({_MISSING}) AND {_STATUS} IS NOT NULL THEN 'error answer ' || {_STATUS} "
+    f"WHEN {_MISSING} THEN 'prices, market_caps or total_volumes missing' "
+    f"WHEN NOT ({' AND '.join(_points_ok_sql(n) for n in LISTS)}) THEN 'point is not a [ts_ms, value] pair' "
+    "END AS reason FROM chart_payloads)"
+)
+
+_TRANSFORM = '{"prices": [["DOUBLE"]], "market_caps": [["DOUBLE"]], "total_volumes": [["DOUBLE"]]}'
+
+
+def chart_decoded_cte(valid: str = "chart_valid") -> str:
+    """DuckDB CTEs ending in ``chart_decoded`` over valid payload rows ``valid``."""
+    parts = [f"chart_parsed AS (SELECT fetch_id, coin_id, fetched_ms, json_transform(body, '{_TRANSFORM}') AS j FROM {valid})"]
+    for name, out in LISTS.items():
+        parts.append(
+            f"pts_{name} AS (SELECT fetch_id, CAST(p[1] AS BIGINT) AS ts_ms, p[2] AS {out} "
+            f"FROM (SELECT fetch_id, unnest(j.{name}) AS p FROM chart_parsed))"
+        )
+    parts.append(
+        "chart_decoded AS (SELECT c.fetch_id, c.coin_id, c.fetched_ms, a.ts_ms, "
+        f"CAST({sqltext.local_from_ms('a.ts_ms')} AS DATE) AS date_est, a.price_usd, b.market_cap_usd, v.volume_usd "
+        "FROM pts_prices a JOIN pts_market_caps b ON a.fetch_id = b.fetch_id AND a.ts_ms = b.ts_ms "
+        "JOIN pts_total_volumes v ON a.fetch_id = v.fetch_id AND a.ts_ms = v.ts_ms "
+        "JOIN chart_parsed c ON c.fetch_id = a.fetch_id)"
+    )
+    return ", ".join(parts)
+
+
+# Reference SQL (DuckDB) for decode_market_chart.
+DECODE_MARKET_CHART_SQL = (
+    f"WITH {CHART_CHECKED_CTE}, chart_valid AS (SELECT * FROM chart_checked WHERE reason IS NULL), "
+    f"{chart_decoded_cte()} SELECT * FROM chart_decoded"
+)
