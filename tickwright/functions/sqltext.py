@@ -33,8 +33,12 @@ def return_pct(open_: str, close: str) -> str:
 
 
 def exact_sum(expr: str) -> str:
-    """Decimal sum converted back to double, as ``functions.exact.exact_sum``."""
-    return f"CAST(sum(CAST({expr} AS DECIMAL(38,10))) AS DOUBLE)"
+    """Decimal sum converted back to double, as ``functions.exact.exact_sum``.
+
+    The conversion goes through text, which rounds correctly to the nearest
+    double, as Spark's decimal-to-double cast does.
+    """
+    return f"CAST(CAST(sum(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38,10))) AS VARCHAR) AS DOUBLE)"
 
 
 def exact_mean_rounded_2(sum_expr: str, count_expr: str) -> str:

@@ -85,7 +85,7 @@ def market_cap(daily: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame
 def weekly_close_cte(daily: str = "daily") -> str:
     """DuckDB CTEs ``weekly`` and ``weekly_ma`` over daily bars."""
     frame = f"(PARTITION BY venue, symbol ORDER BY week_start ROWS BETWEEN {WINDOW_WEEKS - 1} PRECEDING AND CURRENT ROW)"
-    total = f"sum(CAST(weekly_close AS DECIMAL(38,10))) OVER {frame}"
+    total = f"sum(CAST(CAST(weekly_close AS VARCHAR) AS DECIMAL(38,10))) OVER {frame}"
     present = f"count(weekly_close) OVER {frame}"
     return (
         "weekly AS (SELECT venue, symbol, CAST(date_trunc('week', date_est) AS DATE) AS week_start, "
