@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwright.operators import align, checks, indicators, resample, staging
-from tickwright.operators.dedupe import dedupe_coin_bars
+from tickwright.operators.dedupe import DAILY_COLUMNS, OHLCV_COLUMNS, TIME_COLUMNS, dedupe_coin_bars
 from tickwright.plans import load, marts, refresh
 from tickwright.plans.store import TableStore
 from tickwright.session import fresh_dir
@@ -93,17 +93,17 @@ def coin_session_bars_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def coin_weekly_close_job(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly closes with their 200-week moving average and frame size."""
-    return indicators.weekly_close(resample.coin_daily_bars(_src(spark, folder, "coin_bars")))
+    return indicators.weekly_close(indicators.closes_from_bars(_src(spark, folder, "coin_bars")))
 
 
 def coin_200w_moving_average_job(spark: SparkSession, folder: str) -> DataFrame:
     """Daily price beside its week's 200-week moving average."""
-    return indicators.moving_average_200w(resample.coin_daily_bars(_src(spark, folder, "coin_bars")))
+    return indicators.moving_average_200w(indicators.closes_from_bars(_src(spark, folder, "coin_bars")))
 
 
 def coin_market_cap_job(spark: SparkSession, folder: str) -> DataFrame:
     """Daily modelled supply and market capitalisation per series."""
-    return indicators.market_cap(resample.coin_daily_bars(_src(spark, folder, "coin_bars")))
+    return indicators.market_cap(indicators.closes_from_bars(_src(spark, folder, "coin_bars")))
 
 
 # Alignment
@@ -111,30 +111,35 @@ def coin_market_cap_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def coin_equity_daily_job(spark: SparkSession, folder: str) -> DataFrame:
     """Daily coin and equity bars per pair on shared dates."""
-    daily = resample.coin_daily_bars(_src(spark, folder, "coin_bars"))
+    pairs = _src(spark, folder, "coin_equity_pairs")
+    paired = align.paired_only(_src(spark, folder, "coin_bars"), pairs)
+    daily = resample.daily_bars(dedupe_coin_bars(paired, DAILY_COLUMNS))
     equity = staging.stage_equity_daily(_equity_daily(spark, folder))
-    return align.coin_equity_daily(daily, equity, _src(spark, folder, "coin_equity_pairs"))
+    return align.coin_equity_daily(daily, equity, pairs)
 
 
 def coin_equity_hourly_job(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly coin and equity bars per pair on exactly equal open times."""
-    coin = staging.stage_coin_bars(_src(spark, folder, "coin_bars"))
+    pairs = _src(spark, folder, "coin_equity_pairs")
+    coin = dedupe_coin_bars(align.paired_only(_src(spark, folder, "coin_bars"), pairs), OHLCV_COLUMNS)
     equity = staging.stage_equity_hourly(_equity_hourly(spark, folder))
-    return align.coin_equity_hourly(coin, equity, _src(spark, folder, "coin_equity_pairs"), align="exact")
+    return align.coin_equity_hourly(coin, equity, pairs, align="exact")
 
 
 def coin_equity_hourly_floor_job(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly coin and equity bars per pair, equity times floored to the hour."""
-    coin = staging.stage_coin_bars(_src(spark, folder, "coin_bars"))
+    pairs = _src(spark, folder, "coin_equity_pairs")
+    coin = dedupe_coin_bars(align.paired_only(_src(spark, folder, "coin_bars"), pairs), OHLCV_COLUMNS)
     equity = staging.stage_equity_hourly(_equity_hourly(spark, folder))
-    return align.coin_equity_hourly(coin, equity, _src(spark, folder, "coin_equity_pairs"), align="hour")
+    return align.coin_equity_hourly(coin, equity, pairs, align="hour")
 
 
 def coin_equity_session_job(spark: SparkSession, folder: str) -> DataFrame:
     """Coin session bars on equity trading days beside the equity day."""
-    coin = dedupe_coin_bars(_src(spark, folder, "coin_bars"))
+    pairs = _src(spark, folder, "coin_equity_pairs")
+    coin = dedupe_coin_bars(align.paired_only(_src(spark, folder, "coin_bars"), pairs), OHLCV_COLUMNS)
     equity = staging.stage_equity_daily(_equity_daily(spark, folder))
-    return align.coin_equity_session(coin, equity, _src(spark, folder, "coin_equity_pairs"))
+    return align.coin_equity_session(coin, equity, pairs)
 
 
 # Checks
@@ -147,7 +152,7 @@ def bar_time_checks_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_local_hours_job(spark: SparkSession, folder: str) -> DataFrame:
     """Wall-clock open times shared by several bars of one series."""
-    return checks.repeated_local_hours(dedupe_coin_bars(_src(spark, folder, "coin_bars")))
+    return checks.repeated_local_hours(dedupe_coin_bars(_src(spark, folder, "coin_bars"), TIME_COLUMNS))
 
 
 # Decoding landed payloads

@@ -1,11 +1,12 @@
 """Coin bars beside equity bars, per coin/equity pair.
 
 Pairs name which coin series (venue, symbol) each equity ticker is compared
-with. Coin bars are first restricted to paired series with a semi-join
-against the distinct pairs (a broadcast when the pair table is checked to
-be small), so unpaired series never reach a shuffle. Coin bars are reduced
-to the compared grain before they meet the pairs, so a series paired with
-several tickers is aggregated once.
+with. Callers restrict the stored bars to paired series with ``paired_only``
+before deduplicating them (a semi-join, broadcast when the pair table is
+checked to be small), so unpaired series never reach a shuffle. Coin bars
+are reduced to the compared grain before they meet the pairs, so a series
+paired with several tickers is aggregated once. Pairs join as a checked
+broadcast; the equity side joins on (ticker, time).
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions import sqltext
 from tickwright.functions.numeric import return_pct
-from tickwright.operators.dedupe import canonical_bars_cte
+from tickwright.operators.dedupe import DAILY_COLUMNS, OHLCV_COLUMNS, canonical_bars_cte
 from tickwright.operators.joins import broadcast_if_small
 from tickwright.operators.resample import daily_bars_cte, session_bars, session_bars_cte
 from tickwright.operators.staging import (
@@ -23,7 +24,6 @@ from tickwright.operators.staging import (
     prefix_measures,
     stage_equity_daily_cte,
     stage_equity_hourly_cte,
-    staged_bars_cte,
 )
 from tickwright.sources.equity import typed_equity_daily_cte, typed_equity_hourly_cte
 
@@ -50,7 +50,7 @@ def coin_equity_daily(coin_daily: DataFrame, equity_daily: DataFrame, pairs: Dat
     """
     p = distinct_pairs(pairs)
     coin = prefix_measures(
-        paired_only(coin_daily, p).select(
+        coin_daily.select(
             "venue", "symbol", "date_est", *MEASURES, F.col("daily_return_pct").alias("coin_daily_return_pct")
         ),
         "coin",
@@ -80,9 +80,7 @@ def coin_equity_hourly(
     if align not in ("exact", "hour"):
         raise ValueError("align must be 'exact' or 'hour'")
     p = distinct_pairs(pairs)
-    coin = prefix_measures(
-        paired_only(coin_hourly, p).select("venue", "symbol", "open_time_est", *MEASURES), "coin"
-    )
+    coin = prefix_measures(coin_hourly.select("venue", "symbol", "open_time_est", *MEASURES), "coin")
     equity = equity_hourly
     if align == "hour":
         equity = equity.withColumn("open_time_est", F.date_trunc("hour", F.col("open_time_est")))
@@ -105,9 +103,7 @@ def coin_equity_session(canonical_coin: DataFrame, equity_daily: DataFrame, pair
     only trading days with at least one session bar remain.
     """
     p = distinct_pairs(pairs)
-    sessions = prefix_measures(
-        session_bars(paired_only(canonical_coin, p), return_name="coin_return_pct"), "coin"
-    )
+    sessions = prefix_measures(session_bars(canonical_coin, return_name="coin_return_pct"), "coin")
     with_pairs = sessions.join(broadcast_if_small(p), ["venue", "symbol"])
     joined = with_pairs.join(equity_daily, ["ticker", "date_est"])
     return joined.select(
@@ -158,19 +154,19 @@ def coin_equity_session_cte(sessions: str = "pair_sessions", equity: str = "stag
     )
 
 
-_CANON = canonical_bars_cte()
+_CANON = canonical_bars_cte(columns=OHLCV_COLUMNS)
 # Reference SQL (DuckDB) for the four alignment jobs.
 COIN_EQUITY_DAILY_SQL = (
-    f"WITH {_CANON}, {daily_bars_cte()}, {typed_equity_daily_cte()}, {stage_equity_daily_cte()}, {PAIRS_CTE}, "
+    f"WITH {canonical_bars_cte(columns=DAILY_COLUMNS)}, {daily_bars_cte()}, {typed_equity_daily_cte()}, {stage_equity_daily_cte()}, {PAIRS_CTE}, "
     f"{coin_equity_daily_cte()} SELECT * FROM coin_equity_daily"
 )
 COIN_EQUITY_HOURLY_SQL = (
-    f"WITH {_CANON}, {staged_bars_cte()}, {typed_equity_hourly_cte()}, {stage_equity_hourly_cte()}, {PAIRS_CTE}, "
-    f"{coin_equity_hourly_cte()} SELECT * FROM coin_equity_hourly"
+    f"WITH {_CANON}, {typed_equity_hourly_cte()}, {stage_equity_hourly_cte()}, {PAIRS_CTE}, "
+    f"{coin_equity_hourly_cte('canonical')} SELECT * FROM coin_equity_hourly"
 )
 COIN_EQUITY_HOURLY_FLOOR_SQL = (
-    f"WITH {_CANON}, {staged_bars_cte()}, {typed_equity_hourly_cte()}, {stage_equity_hourly_cte()}, {PAIRS_CTE}, "
-    f"{coin_equity_hourly_cte(floor=True)} SELECT * FROM coin_equity_hourly"
+    f"WITH {_CANON}, {typed_equity_hourly_cte()}, {stage_equity_hourly_cte()}, {PAIRS_CTE}, "
+    f"{coin_equity_hourly_cte('canonical', floor=True)} SELECT * FROM coin_equity_hourly"
 )
 COIN_EQUITY_SESSION_SQL = (
     f"WITH {_CANON}, {session_bars_cte(name='pair_sessions', return_name='coin_return_pct')}, "

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions import sqltext
 from tickwright.functions.timeconv import local_from_epoch_ms
-from tickwright.operators.dedupe import canonical_bars_cte
+from tickwright.operators.dedupe import TIME_COLUMNS, canonical_bars_cte
 from tickwright.session import NEW_YORK
 
 HOUR_MS = 3_600_000
@@ -57,7 +57,7 @@ BAR_TIME_CHECKS_SQL = (
     f"AND close_time_est = {sqltext.local_from_ms('close_ms')}, false)"
 )
 REPEATED_LOCAL_HOURS_SQL = (
-    f"WITH {canonical_bars_cte()} SELECT venue, symbol, open_time_est, count(*) AS bars, "
+    f"WITH {canonical_bars_cte(columns=TIME_COLUMNS)} SELECT venue, symbol, open_time_est, count(*) AS bars, "
     "min(open_ms) AS first_open_ms, max(open_ms) AS last_open_ms FROM canonical "
     "GROUP BY venue, symbol, open_time_est HAVING count(*) >= 2"
 )

@@ -10,6 +10,8 @@ collapse and the choice never depends on row order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,24 +28,47 @@ def closed_rows(bars: DataFrame) -> DataFrame:
     return bars.where(F.col("load_datetime_est") > F.col("close_time_est"))
 
 
-def dedupe_coin_bars(bars: DataFrame) -> DataFrame:
-    """One closed row per (venue, symbol, open_ms); columns unchanged.
+# Column sets the bar pipelines read; deduping over a set lets the scan prune the rest.
+DAILY_COLUMNS = ("open_time_est", "open", "high", "low", "close", "volume", "quote_volume", "trades")
+OHLCV_COLUMNS = ("open_time_est", "open", "high", "low", "close", "volume")
+CLOSE_COLUMNS = ("open_time_est", "close")
+TIME_COLUMNS = ("open_time_est",)
+
+
+def _kept(columns: Sequence[str] | None) -> list[str]:
+    names = [f.name for f in COIN_BARS.fields if f.name not in BAR_KEY]
+    return names if columns is None else [c for c in names if c in columns]
+
+
+def tie_order(columns: Sequence[str] | None = None) -> list[str]:
+    """Ordering that picks the winning row: load time, volume, then the kept columns."""
+    kept = _kept(columns)
+    return ["load_datetime_est", "volume"] + [c for c in _TIE_ORDER[2:] if c in kept]
+
+
+def dedupe_coin_bars(bars: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One closed row per (venue, symbol, open_ms).
+
+    With ``columns`` of ``None`` every column is kept unchanged. Given a
+    subset, only the key and those columns are returned and the remaining
+    ties (rows equal in load time and volume) are broken on those columns
+    alone, so the scan reads only what the caller needs.
 
     A single aggregation keyed by the bar identity: partial aggregation
     collapses repeats before the shuffle, and the fine-grained key spreads a
     hot series across all partitions.
     """
-    best = closed_rows(bars).groupBy(*BAR_KEY).agg(F.max(F.struct(*_TIE_ORDER)).alias("_b"))
-    return best.select(
-        *[F.col(f.name) if f.name in BAR_KEY else F.col("_b")[f.name].alias(f.name) for f in COIN_BARS.fields]
-    )
+    kept = _kept(columns)
+    best = closed_rows(bars).groupBy(*BAR_KEY).agg(F.max(F.struct(*tie_order(columns))).alias("_b"))
+    return best.select(*BAR_KEY, *[F.col("_b")[c].alias(c) for c in kept])
 
 
-def canonical_bars_cte(source: str = "coin_bars") -> str:
-    """DuckDB CTE ``canonical``: the same choice of row per bar, over ``source``."""
-    order = ", ".join(f"{c} DESC NULLS LAST" for c in _TIE_ORDER)
+def canonical_bars_cte(source: str = "coin_bars", columns: Sequence[str] | None = None, name: str = "canonical") -> str:
+    """DuckDB CTE ``name``: the same choice of row per bar, over ``source``."""
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in tie_order(columns))
+    cols = ", ".join([*BAR_KEY, *_kept(columns)])
     return (
-        "canonical AS (SELECT * EXCLUDE (_rn) FROM ("
+        f"{name} AS (SELECT {cols} FROM ("
         f"SELECT *, row_number() OVER (PARTITION BY venue, symbol, open_ms ORDER BY {order}) AS _rn "
         f"FROM {source} WHERE load_datetime_est > close_time_est) WHERE _rn = 1)"
     )

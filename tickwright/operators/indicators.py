@@ -22,8 +22,8 @@ from tickwright.functions.numeric import round_half_away
 from tickwright.functions import supply
 from tickwright.functions.supply import issued_supply
 from tickwright.functions.timeconv import week_start
-from tickwright.operators.dedupe import canonical_bars_cte
-from tickwright.operators.resample import daily_bars_cte
+from tickwright.operators.dedupe import CLOSE_COLUMNS, canonical_bars_cte, dedupe_coin_bars
+from tickwright.operators.resample import daily_closes, daily_closes_cte
 from tickwright.schemas import SERIES_KEYS
 
 WINDOW_WEEKS = 200
@@ -47,13 +47,34 @@ def weekly_close(daily: DataFrame, keys: Sequence[str] = SERIES_KEYS, weeks: int
 
 
 def moving_average_200w(daily: DataFrame, keys: Sequence[str] = SERIES_KEYS, weeks: int = WINDOW_WEEKS) -> DataFrame:
-    """Per series and day: price, its week's moving average, frame size, close and ratio."""
-    weekly = weekly_close(daily, keys, weeks)
-    days = daily.select(*keys, "date_est", F.col("close").alias("price")).withColumn(
+    """Per series and day: price, its week's moving average, frame size, close and ratio.
+
+    Computed with windows over the daily rows alone, so the daily input is
+    read once and shuffled once, by series: the week's last close is taken
+    over the (series, week) partition, each week is numbered by a dense rank,
+    and the moving frame spans the current and up to ``weeks - 1`` preceding
+    week numbers, counting only the week's last day. The numbered weeks are
+    exactly the series' weeks having a day, so the frame counts week rows.
+    """
+    with_week = daily.select(*keys, "date_est", F.col("close").alias("price")).withColumn(
         "week_start", week_start(F.col("date_est"))
     )
-    joined = days.join(weekly, [*keys, "week_start"])
-    return joined.select(
+    in_week = Window.partitionBy(*keys, "week_start")
+    by_week = Window.partitionBy(*keys).orderBy("week_start")
+    marked = with_week.select(
+        "*",
+        F.max_by("price", "date_est").over(in_week).alias("weekly_close"),
+        (F.col("date_est") == F.max("date_est").over(in_week)).alias("_week_row"),
+        F.dense_rank().over(by_week).alias("_week_no"),
+    )
+    frame = Window.partitionBy(*keys).orderBy("_week_no").rangeBetween(-(weeks - 1), Window.currentRow)
+    week_close = F.when(F.col("_week_row"), F.col("weekly_close"))
+    with_mean = marked.select(
+        "*",
+        exact_mean_rounded(week_close, 2, frame).alias("wma_200"),
+        F.count(F.when(F.col("_week_row"), F.lit(1))).over(frame).alias("weeks_in_window"),
+    )
+    return with_mean.select(
         *keys,
         "date_est",
         "price",
@@ -66,6 +87,11 @@ def moving_average_200w(daily: DataFrame, keys: Sequence[str] = SERIES_KEYS, wee
     )
 
 
+def closes_from_bars(bars: DataFrame) -> DataFrame:
+    """Daily closes per series from the stored hourly table, reading only what they need."""
+    return daily_closes(dedupe_coin_bars(bars, CLOSE_COLUMNS))
+
+
 def market_cap(daily: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Per series and day: price, modelled circulating supply and market cap.
 
@@ -128,7 +154,7 @@ def market_cap_cte(daily: str = "daily") -> str:
     )
 
 
-_DAILY = f"{canonical_bars_cte()}, {daily_bars_cte()}"
+_DAILY = f"{canonical_bars_cte(columns=CLOSE_COLUMNS)}, {daily_closes_cte()}"
 # Reference SQL (DuckDB) for coin_weekly_close, coin_200w_moving_average and coin_market_cap.
 COIN_WEEKLY_CLOSE_SQL = f"WITH {_DAILY}, {weekly_close_cte()} SELECT * FROM weekly_ma"
 COIN_200W_MOVING_AVERAGE_SQL = f"WITH {_DAILY}, {weekly_close_cte()}, {moving_average_cte()} SELECT * FROM moving_average"

@@ -20,7 +20,7 @@ from tickwright.functions import sqltext
 from tickwright.functions.exact import exact_sum
 from tickwright.functions.numeric import return_pct
 from tickwright.functions.timeconv import week_start
-from tickwright.operators.dedupe import canonical_bars_cte, dedupe_coin_bars
+from tickwright.operators.dedupe import DAILY_COLUMNS, OHLCV_COLUMNS, canonical_bars_cte, dedupe_coin_bars
 from tickwright.schemas import SERIES_KEYS
 
 SESSION_FIRST_HOUR = 9
@@ -75,9 +75,16 @@ def daily_bars(canonical: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataF
     )
 
 
+def daily_closes(canonical: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Per series and New York date: the close of the day's last bar (by open_ms)."""
+    return canonical.groupBy(*keys, F.to_date("open_time_est").alias("date_est")).agg(
+        F.max_by("close", "open_ms").alias("close")
+    )
+
+
 def coin_daily_bars(bars: DataFrame) -> DataFrame:
     """Daily bars per (venue, symbol) from the stored hourly table."""
-    return daily_bars(dedupe_coin_bars(bars))
+    return daily_bars(dedupe_coin_bars(bars, DAILY_COLUMNS))
 
 
 def weekly_bars(canonical: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
@@ -101,7 +108,7 @@ def weekly_bars(canonical: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> Data
 
 def coin_weekly_bars(bars: DataFrame) -> DataFrame:
     """Weekly bars per (venue, symbol) from the stored hourly table."""
-    return weekly_bars(dedupe_coin_bars(bars))
+    return weekly_bars(dedupe_coin_bars(bars, DAILY_COLUMNS))
 
 
 def in_session(time_col: str = "open_time_est", first_hour: int = SESSION_FIRST_HOUR, last_hour: int = SESSION_LAST_HOUR) -> Column:
@@ -131,7 +138,7 @@ def session_bars(
 
 def coin_session_bars(bars: DataFrame) -> DataFrame:
     """Session bars per (venue, symbol) from the stored hourly table."""
-    return session_bars(dedupe_coin_bars(bars))
+    return session_bars(dedupe_coin_bars(bars, OHLCV_COLUMNS))
 
 
 def _bucket_cte(name: str, bucket_sql: str, source: str, totals: tuple[str, ...], trades: bool, where: str = "") -> str:
@@ -160,6 +167,14 @@ def daily_bars_cte(canonical: str = "canonical") -> str:
     )
 
 
+def daily_closes_cte(canonical: str = "canonical") -> str:
+    """DuckDB CTE ``daily`` holding only the daily close, over canonical bars."""
+    return (
+        "daily AS (SELECT venue, symbol, CAST(open_time_est AS DATE) AS date_est, "
+        f"last(close ORDER BY open_ms) AS close FROM {canonical} GROUP BY 1, 2, 3)"
+    )
+
+
 def weekly_bars_cte(canonical: str = "canonical") -> str:
     """DuckDB CTEs ``weekly_raw`` and ``weekly_bars`` over canonical bars."""
     raw = _bucket_cte(
@@ -192,6 +207,6 @@ def session_bars_cte(canonical: str = "canonical", name: str = "session_bars", r
 
 
 # Reference SQL (DuckDB) for coin_daily_bars, coin_weekly_bars and coin_session_bars.
-COIN_DAILY_BARS_SQL = f"WITH {canonical_bars_cte()}, {daily_bars_cte()} SELECT * FROM daily"
-COIN_WEEKLY_BARS_SQL = f"WITH {canonical_bars_cte()}, {weekly_bars_cte()} SELECT * FROM weekly_bars"
-COIN_SESSION_BARS_SQL = f"WITH {canonical_bars_cte()}, {session_bars_cte()} SELECT * FROM session_bars"
+COIN_DAILY_BARS_SQL = f"WITH {canonical_bars_cte(columns=DAILY_COLUMNS)}, {daily_bars_cte()} SELECT * FROM daily"
+COIN_WEEKLY_BARS_SQL = f"WITH {canonical_bars_cte(columns=DAILY_COLUMNS)}, {weekly_bars_cte()} SELECT * FROM weekly_bars"
+COIN_SESSION_BARS_SQL = f"WITH {canonical_bars_cte(columns=OHLCV_COLUMNS)}, {session_bars_cte()} SELECT * FROM session_bars"

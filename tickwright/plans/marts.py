@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.operators import align, indicators, resample, staging
-from tickwright.operators.dedupe import canonical_bars_cte, dedupe_coin_bars
+from tickwright.operators.dedupe import DAILY_COLUMNS, OHLCV_COLUMNS, canonical_bars_cte, dedupe_coin_bars
 from tickwright.operators.resample import daily_bars_cte, session_bars_cte
 from tickwright.operators.staging import stage_equity_daily_cte, stage_equity_hourly_cte, staged_bars_cte
 from tickwright.plans.store import TableStore
@@ -62,6 +62,7 @@ def rebuild_marts(
     stored marts.
     """
     canonical = dedupe_coin_bars(coin_bars)
+    paired = dedupe_coin_bars(align.paired_only(coin_bars, pairs), OHLCV_COLUMNS)
     views = {
         "stage_coin_bars": store.publish_view("stage_coin_bars", staging.with_calendar(canonical)),
         "stage_equity_daily": store.publish_view("stage_equity_daily", staging.stage_equity_daily(equity_daily)),
@@ -71,7 +72,7 @@ def rebuild_marts(
     def put(name: str, df: DataFrame) -> DataFrame:
         return store.replace(name, df, sort_by=MART_ORDER[name], allow_empty=True)
 
-    daily = put("coin_daily_bars", resample.daily_bars(canonical))
+    daily = put("coin_daily_bars", resample.daily_bars(dedupe_coin_bars(coin_bars, DAILY_COLUMNS)))
     marts = {
         "coin_daily_bars": daily,
         "coin_200w_moving_average": put("coin_200w_moving_average", indicators.moving_average_200w(daily)),
@@ -81,10 +82,10 @@ def rebuild_marts(
         ),
         "coin_equity_hourly": put(
             "coin_equity_hourly",
-            align.coin_equity_hourly(views["stage_coin_bars"], views["stage_equity_hourly"], pairs),
+            align.coin_equity_hourly(paired, views["stage_equity_hourly"], pairs),
         ),
         "coin_equity_session": put(
-            "coin_equity_session", align.coin_equity_session(canonical, views["stage_equity_daily"], pairs)
+            "coin_equity_session", align.coin_equity_session(paired, views["stage_equity_daily"], pairs)
         ),
     }
     return {**views, **marts}
@@ -96,18 +97,20 @@ def models_sql_ctes(coin_bars: str = "coin_bars", equity_daily: str = "equity_da
         [
             canonical_bars_cte(coin_bars),
             staged_bars_cte(),
+            canonical_bars_cte(coin_bars, DAILY_COLUMNS, name="canonical_daily"),
+            canonical_bars_cte(coin_bars, OHLCV_COLUMNS, name="canonical_ohlcv"),
             typed_equity_daily_cte(equity_daily),
             typed_equity_hourly_cte(equity_hourly),
             stage_equity_daily_cte(),
             stage_equity_hourly_cte(),
-            daily_bars_cte(),
+            daily_bars_cte("canonical_daily"),
             indicators.weekly_close_cte(),
             indicators.moving_average_cte(),
             indicators.market_cap_cte(),
             align.PAIRS_CTE,
             align.coin_equity_daily_cte(),
-            align.coin_equity_hourly_cte(),
-            session_bars_cte(name="pair_sessions", return_name="coin_return_pct"),
+            align.coin_equity_hourly_cte("canonical_ohlcv"),
+            session_bars_cte("canonical_ohlcv", name="pair_sessions", return_name="coin_return_pct"),
             align.coin_equity_session_cte(),
         ]
     )
