@@ -134,3 +134,18 @@ def test_full_frame_of_205_weeks(spark):
 def test_weekly_bars_volume_adds_up(hourly, daily):
     weekly = {r["week_start"]: r["volume"] for r in resample.weekly_bars(hourly).collect()}
     assert weekly == {dt.date(2024, 7, 1): 28.0, dt.date(2024, 7, 8): 8.0}
+
+
+def test_gaps_between_bars(spark):
+    from tickwright.operators.checks import coin_bar_gaps
+
+    t0 = ms_of_local(dt.datetime(2024, 7, 3, 0))
+    hour = 3_600_000
+    opens = [t0, t0 + hour, t0 + 4 * hour, t0 + 5 * hour, t0 + 30 * hour]
+    rows = [bar("V", "S", t, 1, 1, 1, 1, 1) for t in opens] + [bar("V", "S", t0 + hour, 1, 1, 1, 1, 1)]
+    gaps = coin_bar_gaps(dedupe_coin_bars(coin_bars(spark, rows), ())).orderBy("before_open_ms").collect()
+    assert [(g["first_missing_ms"], g["last_missing_ms"], g["missing_hours"]) for g in gaps] == [
+        (t0 + 2 * hour, t0 + 3 * hour, 2),
+        (t0 + 6 * hour, t0 + 29 * hour, 24),
+    ]
+    assert gaps[0]["first_missing_est"] == dt.datetime(2024, 7, 3, 2)

@@ -27,10 +27,12 @@ CASES = {
     "coin_equity_session": (jobs.coin_equity_session_job, align.COIN_EQUITY_SESSION_SQL),
     "bar_time_checks": (jobs.bar_time_checks_job, checks.BAR_TIME_CHECKS_SQL),
     "repeated_local_hours": (jobs.repeated_local_hours_job, checks.REPEATED_LOCAL_HOURS_SQL),
+    "coin_bar_gaps": (jobs.coin_bar_gaps_job, checks.COIN_BAR_GAPS_SQL),
     "decode_kline_pages": (jobs.decode_kline_pages_job, klines.DECODE_KLINE_PAGES_SQL),
     "invalid_kline_pages": (jobs.invalid_kline_pages_job, klines.INVALID_KLINE_PAGES_SQL),
     "kline_history_range": (jobs.kline_history_range_job, klines.KLINE_HISTORY_RANGE_SQL),
     "decode_market_chart": (jobs.decode_market_chart_job, market_chart.DECODE_MARKET_CHART_SQL),
+    "invalid_chart_payloads": (jobs.invalid_chart_payloads_job, market_chart.INVALID_CHART_PAYLOADS_SQL),
     "high_water_mark": (jobs.high_water_mark_job, load.HIGH_WATER_MARK_SQL),
     "load_summary": (jobs.load_summary_job, load.LOAD_SUMMARY_SQL),
     "crypto_incremental_load": (jobs.crypto_incremental_load_job, load.CRYPTO_INCREMENTAL_LOAD_SQL),

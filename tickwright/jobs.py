@@ -155,6 +155,11 @@ def repeated_local_hours_job(spark: SparkSession, folder: str) -> DataFrame:
     return checks.repeated_local_hours(dedupe_coin_bars(_src(spark, folder, "coin_bars"), TIME_COLUMNS))
 
 
+def coin_bar_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of missing hours inside each series of canonical bars."""
+    return checks.coin_bar_gaps(dedupe_coin_bars(_src(spark, folder, "coin_bars"), ()))
+
+
 # Decoding landed payloads
 
 
@@ -179,6 +184,11 @@ def decode_market_chart_job(spark: SparkSession, folder: str) -> DataFrame:
     return market_chart.decode_market_chart(_src(spark, folder, "chart_payloads"))
 
 
+def invalid_chart_payloads_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed market-chart payloads that cannot be decoded."""
+    return market_chart.invalid_chart_payloads(_src(spark, folder, "chart_payloads"))
+
+
 # Loads
 
 

@@ -139,6 +139,11 @@ def chart_decoded_cte(valid: str = "chart_valid") -> str:
     return ", ".join(parts)
 
 
+# Reference SQL (DuckDB) for invalid_chart_payloads.
+INVALID_CHART_PAYLOADS_SQL = (
+    f"WITH {CHART_CHECKED_CTE} SELECT fetch_id, coin_id, fetched_ms, reason FROM chart_checked WHERE reason IS NOT NULL"
+)
+
 # Reference SQL (DuckDB) for decode_market_chart.
 DECODE_MARKET_CHART_SQL = (
     f"WITH {CHART_CHECKED_CTE}, chart_valid AS (SELECT * FROM chart_checked WHERE reason IS NULL), "
