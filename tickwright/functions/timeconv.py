@@ -33,6 +33,16 @@ def local_from_epoch_ms(ms: Column | str, tz: str = NEW_YORK) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall_clock_from_ms(ms))
 
 
+def epoch_ms_from_local(t: Column | str, tz: str = NEW_YORK) -> Column:
+    """Zone-less wall-clock time in ``tz`` as epoch milliseconds.
+
+    The inverse of ``local_from_epoch_ms`` except in the repeated autumn
+    hour, which is ambiguous; prefer stored epoch columns as cursors.
+    """
+    utc_wall = F.convert_timezone(F.lit(tz), F.lit("UTC"), _col(t))
+    return F.timestamp_diff("MILLISECOND", F.expr(_EPOCH_NTZ), utc_wall)
+
+
 def local_from_instant(ts: Column | str, tz: str = NEW_YORK) -> Column:
     """A zoned instant (``timestamp``) as zone-less wall-clock time in ``tz``."""
     utc_wall = F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.expr(_EPOCH_NTZ))

@@ -19,7 +19,8 @@ from tickwright.plans.store import TableStore
 from tickwright.session import fresh_dir
 from tickwright.sources import klines, market_chart
 from tickwright.sources.equity import normalize_equity_daily, normalize_equity_hourly
-from tickwright.sources.tables import read_source, source_path
+from tickwright.schemas import COIN_BARS
+from tickwright.sources.tables import read_if_exists, read_source, source_path
 from tickwright.streaming.ingest import ingest_pages_stream, stream_appended
 
 AS_OF = load.DEFAULT_AS_OF
@@ -32,6 +33,11 @@ def _src(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_source(spark, folder, name)
 
 
+def _stored_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored bar table; a missing one reads as empty (every series a full load)."""
+    return read_if_exists(spark, source_path(folder, "coin_bars"), COIN_BARS)
+
+
 def _store(spark: SparkSession, label: str) -> TableStore:
     return TableStore(spark, fresh_dir(spark, label))
 
@@ -194,12 +200,12 @@ def invalid_chart_payloads_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def high_water_mark_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per series: the cursor of the next load and whether it is a full one."""
-    return load.high_water_mark(_src(spark, folder, "coin_bars"), _src(spark, folder, "kline_pages"))
+    return load.high_water_mark(_stored_bars(spark, folder), _src(spark, folder, "kline_pages"))
 
 
 def load_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per series: bars an incremental load would append and the table size after."""
-    stored = _src(spark, folder, "coin_bars")
+    stored = _stored_bars(spark, folder)
     appended = load.new_bars(stored, _src(spark, folder, "kline_pages"), AS_OF)
     return load.load_summary(stored, appended)
 

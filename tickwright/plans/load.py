@@ -38,6 +38,8 @@ from tickwright.sources.market_chart import (
 # no stored bars starts.
 HISTORY_START_MS = 1483246800000
 DEFAULT_AS_OF = dt.datetime(2026, 3, 31, 19, 0, 0)
+# Order of stored bars within written files: series, then time.
+BAR_ORDER = ("venue", "symbol", "open_ms")
 
 
 def high_water_marks(stored: DataFrame) -> DataFrame:
@@ -115,7 +117,7 @@ def incremental_load(
     """
     quarantine(store, f"{table}_quarantine", klines.invalid_kline_pages(pages))
     stored = store.read(table, COIN_BARS)
-    return store.append(table, new_bars(stored, pages, as_of))
+    return store.append(table, new_bars(stored, pages, as_of), sort_by=list(BAR_ORDER))
 
 
 def full_load(
@@ -127,7 +129,7 @@ def full_load(
     qualifies.
     """
     quarantine(store, f"{table}_quarantine", klines.invalid_kline_pages(pages))
-    return store.replace(table, new_bars(None, pages, as_of), sort_by=["venue", "symbol", "open_ms"])
+    return store.replace(table, new_bars(None, pages, as_of), sort_by=list(BAR_ORDER))
 
 
 def reload_equity_daily(

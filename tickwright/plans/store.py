@@ -43,15 +43,17 @@ class TableStore:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def append(self, name: str, df: DataFrame) -> DataFrame:
+    def append(self, name: str, df: DataFrame, sort_by: list[str] | None = None) -> DataFrame:
         """Append ``df`` to the table; returns the appended rows as staged.
 
-        Nothing is written when ``df`` is empty.
+        Nothing is written when ``df`` is empty. ``sort_by`` orders rows
+        within each appended file, which keeps Parquet statistics selective.
         """
         staged = self.stage(name, df)
         if staged.isEmpty():
             return staged
-        staged.write.mode("append").parquet(self.path(name))
+        out = staged.sortWithinPartitions(*sort_by) if sort_by else staged
+        out.write.mode("append").parquet(self.path(name))
         return staged
 
     def replace(
@@ -79,6 +81,18 @@ class TableStore:
         """Rows of a folder of per-batch subfolders, without the batch column."""
         return read_if_exists(self.spark, path, schema).select(*schema.fieldNames())
 
+    def publish_table(self, name: str, database: str) -> str:
+        """Register table ``name`` in the catalog as ``database.name`` over its folder.
+
+        Creates the database if it does not exist; the table is external, so
+        dropping it from the catalog leaves the files.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        qualified = f"`{database}`.`{name}`"
+        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{self.path(name)}'")
+        return f"{database}.{name}"
+
     def publish_view(self, name: str, df: DataFrame) -> DataFrame:
         """Expose ``df`` as a temporary view named ``name`` without storing it."""
         df.createOrReplaceTempView(name)

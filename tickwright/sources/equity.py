@@ -18,10 +18,58 @@ from tickwright.functions.timeconv import local_from_instant, local_literal
 from tickwright.session import NEW_YORK
 
 HISTORY_START = dt.date(2017, 1, 1)
+# Time column of an export, by lower-cased header, and the name it takes.
+TIME_HEADERS = {"date": "date_est", "datetime": "bar_time"}
 HOURLY_LOOKBACK_DAYS = 729
 PRICES = ("open", "high", "low", "close")
 
 
+def normalize_headers(export: DataFrame) -> DataFrame:
+    """Lower-case headers, keep the first level of two-level ones, name the time column.
+
+    Exports may carry headers in any letter case and order, and some tools
+    write two-level headers such as ``('Close', 'TICKER')`` flattened to
+    ``"('Close', 'TICKER')"``. The first level names the column; ``Date``
+    becomes ``date_est`` and ``Datetime`` becomes ``bar_time``.
+    """
+    def first_level(name: str) -> str:
+        text = name.strip()
+        if text.startswith("(") and "," in text:
+            text = text[1:].split(",", 1)[0]
+        return text.strip().strip("'\"").lower()
+
+    names = [first_level(c) for c in export.columns]
+    return export.toDF(*[TIME_HEADERS.get(n, n) for n in names])
+
+
+def read_daily_export_csv(spark, path: str, ticker: str | None = None) -> DataFrame:
+    """A daily export in CSV as typed columns (ticker, date_est, OHLC, volume).
+
+    Headers are matched by name, never by position; ``ticker`` fills the
+    column when the file holds one instrument without it.
+    """
+    raw = normalize_headers(spark.read.option("header", True).csv(path))
+    if "ticker" not in raw.columns:
+        raw = raw.withColumn("ticker", F.lit(ticker))
+    return raw.select(
+        F.col("ticker").cast("string"),
+        F.to_date(F.col("date_est")).alias("date_est"),
+        *[F.col(c).cast("double").alias(c) for c in (*PRICES, "volume")],
+    )
+
+
+def read_hourly_export_csv(spark, path: str, ticker: str | None = None) -> DataFrame:
+    """An hourly export in CSV (zoned ISO times such as ``2024-07-03T13:30:00Z``) as typed columns."""
+    raw = normalize_headers(spark.read.option("header", True).csv(path))
+    if "ticker" not in raw.columns:
+        raw = raw.withColumn("ticker", F.lit(ticker))
+    return raw.select(
+        F.col("ticker").cast("string"),
+        F.to_timestamp(F.col("bar_time")).alias("bar_time"),
+        *[F.col(c).cast("double").alias(c) for c in (*PRICES, "volume")],
+    )
+
+
 def _one_per_key(df: DataFrame, keys: list[str], extra: list[str]) -> DataFrame:
     """Greatest (volume, close, open, high, low, extra...) row per key."""
     ranked = F.struct(
