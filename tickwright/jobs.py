@@ -181,8 +181,8 @@ def invalid_kline_pages_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def kline_history_range_job(spark: SparkSession, folder: str) -> DataFrame:
     """Closed bars within the default epoch range, once per series and open time."""
-    decoded = klines.decode_kline_pages(_src(spark, folder, "kline_pages"))
-    return klines.history_range(decoded, RANGE_START_MS, RANGE_END_MS)
+    pages = klines.pages_fetched_after(_src(spark, folder, "kline_pages"), RANGE_START_MS)
+    return klines.history_range(klines.decode_kline_pages(pages), RANGE_START_MS, RANGE_END_MS)
 
 
 def decode_market_chart_job(spark: SparkSession, folder: str) -> DataFrame:

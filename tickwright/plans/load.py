@@ -24,6 +24,7 @@ from tickwright.functions.timeconv import local_literal
 from tickwright.operators.joins import broadcast_if_small
 from tickwright.plans.store import TableStore
 from tickwright.schemas import COIN_BARS
+from tickwright.session import work_root
 from tickwright.sources import klines
 from tickwright.sources.equity import normalize_equity_daily, normalize_equity_hourly
 from tickwright.sources.market_chart import (
@@ -61,6 +62,26 @@ def high_water_mark(stored: DataFrame, pages: DataFrame, default_ms: int = HISTO
     )
 
 
+def pages_after_marks(stored: DataFrame | None, pages: DataFrame, default_ms: int = HISTORY_START_MS) -> DataFrame:
+    """Pages that can hold a new bar, each with its series' ``mark``.
+
+    A kept bar opens at or after the mark and closed before its page was
+    fetched, so a page fetched at or before the mark holds none and is not
+    parsed. The marks (one row per series) are checkpointed to the shared
+    folder, so the stored table is aggregated once, and broadcast only when
+    the series count is checked to be small.
+    """
+    if stored is None:
+        marked = pages.withColumn("mark", F.lit(default_ms))
+    else:
+        work_root(stored.sparkSession)
+        marks = broadcast_if_small(high_water_marks(stored).checkpoint())
+        marked = pages.join(marks, ["venue", "symbol"], "left").withColumn(
+            "mark", F.coalesce(F.col("mark"), F.lit(default_ms))
+        )
+    return marked.where(F.col("fetched_ms") > F.col("mark"))
+
+
 def new_bars(
     stored: DataFrame | None,
     pages: DataFrame,
@@ -72,13 +93,13 @@ def new_bars(
     ``stored`` of ``None`` means an empty target: every series starts at
     ``default_ms``. ``load_datetime_est`` is ``as_of``.
     """
-    decoded = klines.closed_when_fetched(klines.decode_kline_pages(pages))
-    if stored is None:
-        beyond = decoded.where(F.col("open_ms") >= F.lit(default_ms))
-    else:
-        marks = broadcast_if_small(high_water_marks(stored))
-        with_mark = decoded.join(marks, ["venue", "symbol"], "left")
-        beyond = with_mark.where(F.col("open_ms") >= F.coalesce(F.col("mark"), F.lit(default_ms))).drop("mark")
+    return bars_beyond_marks(pages_after_marks(stored, pages, default_ms), as_of)
+
+
+def bars_beyond_marks(marked_pages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Closed bars at or after their page's ``mark``, once per bar from the latest page."""
+    decoded = klines.closed_when_fetched(klines.decode_kline_pages(marked_pages, carry=("mark",)))
+    beyond = decoded.where(F.col("open_ms") >= F.col("mark")).drop("mark")
     bars = klines.latest_per_bar(beyond)
     return bars.withColumn("load_datetime_est", local_literal(as_of)).select(*COIN_BARS.fieldNames())
 
@@ -115,9 +136,9 @@ def incremental_load(
     Invalid pages go to ``{table}_quarantine``. Nothing is written when no
     bar is new.
     """
-    quarantine(store, f"{table}_quarantine", klines.invalid_kline_pages(pages))
-    stored = store.read(table, COIN_BARS)
-    return store.append(table, new_bars(stored, pages, as_of), sort_by=list(BAR_ORDER))
+    marked = pages_after_marks(store.read(table, COIN_BARS), pages)
+    quarantine(store, f"{table}_quarantine", klines.invalid_kline_pages(marked.drop("mark")))
+    return store.append(table, bars_beyond_marks(marked, as_of), sort_by=list(BAR_ORDER))
 
 
 def full_load(

@@ -15,6 +15,8 @@ is decoded where it is read, with no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,13 +91,13 @@ def with_validity(pages: DataFrame) -> DataFrame:
     )
 
 
-def decode_kline_pages(pages: DataFrame, tz: str = NEW_YORK) -> DataFrame:
+def decode_kline_pages(pages: DataFrame, tz: str = NEW_YORK, carry: Sequence[str] = ()) -> DataFrame:
     """One typed bar per element of every valid page.
 
     Columns: page_id, position (0-based), venue, symbol, fetched_ms, open_ms,
     close_ms, open_time_est, close_time_est (wall-clock time in ``tz``), the
-    eight measures as double and trades as bigint. Repeats across pages and
-    bars still open when fetched are kept.
+    eight measures as double and trades as bigint, then the page columns named
+    in ``carry``. Repeats across pages and bars still open when fetched are kept.
     """
     valid = with_validity(pages).where(F.col("reason").isNull())
     exploded = valid.select(
@@ -103,6 +105,7 @@ def decode_kline_pages(pages: DataFrame, tz: str = NEW_YORK) -> DataFrame:
         "venue",
         "symbol",
         "fetched_ms",
+        *carry,
         F.posexplode(F.col(_PARSED)).alias("position", "_k"),
     )
     k = F.col("_k")
@@ -118,6 +121,7 @@ def decode_kline_pages(pages: DataFrame, tz: str = NEW_YORK) -> DataFrame:
         _as_long(k[POSITIONS["trades"]]).alias("trades"),
         _numeric(k[POSITIONS["taker_buy_base"]]).alias("taker_buy_base"),
         _numeric(k[POSITIONS["taker_buy_quote"]]).alias("taker_buy_quote"),
+        *carry,
     )
     return typed.select(
         "page_id",
@@ -138,6 +142,7 @@ def decode_kline_pages(pages: DataFrame, tz: str = NEW_YORK) -> DataFrame:
         "trades",
         "taker_buy_base",
         "taker_buy_quote",
+        *carry,
     )
 
 
@@ -192,6 +197,15 @@ def latest_per_bar(decoded: DataFrame) -> DataFrame:
     ).select(*BAR_COLUMNS)
 
 
+def pages_fetched_after(pages: DataFrame, start_ms: int) -> DataFrame:
+    """Pages that can hold a bar opening at or after ``start_ms`` and closed when fetched.
+
+    A bar closed when fetched has ``open_ms < close_ms < fetched_ms``, so a page
+    fetched at or before ``start_ms`` holds none; the bound reaches the scan.
+    """
+    return pages.where(F.col("fetched_ms") > F.lit(start_ms))
+
+
 def history_range(decoded: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
     """Closed bars with ``start_ms <= open_ms < end_ms``, once per series and open time."""
     in_range = decoded.where((F.col("open_ms") >= F.lit(start_ms)) & (F.col("open_ms") < F.lit(end_ms)))

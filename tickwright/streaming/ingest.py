@@ -62,8 +62,7 @@ def ingest_pages_stream(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         store.append(f"{table}_quarantine", invalid_kline_pages(batch))
-        stored = store.read(table, COIN_BARS)
-        rows = new_bars(stored, batch, clock())
+        rows = new_bars(store.read(table, COIN_BARS), batch, clock())
         if rows.isEmpty():
             return
         logged = f"{log_path(store, table)}/batch_id={batch_id}"
