@@ -61,13 +61,18 @@ class TableStore:
     ) -> DataFrame:
         """Replace the table in full with ``df``.
 
-        The batch is staged first; unless ``allow_empty``, a batch with no rows
-        leaves the old table as it was and raises ``EmptyReplacementError``.
+        Unless ``allow_empty``, the batch is staged first and a batch with no
+        rows leaves the old table as it was and raises ``EmptyReplacementError``;
+        ``df`` must never read the table it replaces when ``allow_empty`` is set.
         ``sort_by`` orders the written files (a range-partitioned sort).
         """
-        staged = self.stage(name, df)
-        if not allow_empty and staged.isEmpty():
-            raise EmptyReplacementError(f"refusing to replace {name!r} with an empty batch")
+        if allow_empty:
+            # Nothing to refuse: write straight from the plan, which never reads this table.
+            staged = df
+        else:
+            staged = self.stage(name, df)
+            if staged.isEmpty():
+                raise EmptyReplacementError(f"refusing to replace {name!r} with an empty batch")
         out = staged.orderBy(*sort_by) if sort_by else staged
         out.write.mode("overwrite").parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
