@@ -62,6 +62,27 @@ def high_water_mark(stored: DataFrame, pages: DataFrame, default_ms: int = HISTO
     )
 
 
+# Largest number of page series whose names are pushed into the stored-table scan.
+SERIES_FILTER_MAX = 1000
+
+
+def stored_for_pages(stored: DataFrame, pages: DataFrame, max_series: int = SERIES_FILTER_MAX) -> DataFrame:
+    """Stored rows of the series the pages name, pruned at the scan when few.
+
+    The distinct series of the pages are read (venue and symbol only, at most
+    ``max_series + 1`` of them); when they fit, their names become ``IN``
+    filters that reach the Parquet scan, so row groups of other series are
+    skipped in a table written in series order. A semi-join keeps it exact.
+    """
+    series = pages.select("venue", "symbol").distinct()
+    few = series.limit(max_series + 1).collect()
+    if len(few) <= max_series:
+        venues = sorted({r["venue"] for r in few if r["venue"] is not None})
+        symbols = sorted({r["symbol"] for r in few if r["symbol"] is not None})
+        stored = stored.where(F.col("venue").isin(venues) & F.col("symbol").isin(symbols))
+    return stored.join(broadcast_if_small(series), ["venue", "symbol"], "left_semi")
+
+
 def pages_after_marks(stored: DataFrame | None, pages: DataFrame, default_ms: int = HISTORY_START_MS) -> DataFrame:
     """Pages that can hold a new bar, each with its series' ``mark``.
 
@@ -75,7 +96,7 @@ def pages_after_marks(stored: DataFrame | None, pages: DataFrame, default_ms: in
         marked = pages.withColumn("mark", F.lit(default_ms))
     else:
         work_root(stored.sparkSession)
-        marks = broadcast_if_small(high_water_marks(stored).checkpoint())
+        marks = broadcast_if_small(high_water_marks(stored_for_pages(stored, pages)).checkpoint())
         marked = pages.join(marks, ["venue", "symbol"], "left").withColumn(
             "mark", F.coalesce(F.col("mark"), F.lit(default_ms))
         )
