@@ -20,7 +20,7 @@ from tickwright.session import fresh_dir
 from tickwright.sources import klines, market_chart
 from tickwright.sources.equity import normalize_equity_daily, normalize_equity_hourly
 from tickwright.schemas import COIN_BARS
-from tickwright.sources.tables import read_if_exists, read_source, source_path
+from tickwright.sources.tables import landed_files, read_if_exists, read_source, source_path
 from tickwright.streaming.ingest import ingest_pages_stream, stream_appended
 
 AS_OF = load.DEFAULT_AS_OF
@@ -225,8 +225,7 @@ def crypto_full_load_job(spark: SparkSession, folder: str) -> DataFrame:
 def crypto_stream_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the streaming ingest over the landed pages; returns the appended rows."""
     store = _seeded_store(spark, folder, "stream-ingest")
-    landing = source_path(folder, "kline_pages").replace("kline_pages.parquet", "kline_pages*.parquet")
-    query = ingest_pages_stream(spark, landing, store, checkpoint=f"{store.root}/_checkpoint")
+    query = ingest_pages_stream(spark, landed_files(folder, "kline_pages"), store, checkpoint=f"{store.root}/_checkpoint")
     query.awaitTermination()
     return stream_appended(spark, store)
 

@@ -40,6 +40,15 @@ def source_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def landed_files(folder: str, name: str) -> str:
+    """A path pattern matching landed table ``name`` in ``folder``.
+
+    A file stream source needs a folder or a pattern rather than one file;
+    the single-alternative pattern matches exactly the landed file.
+    """
+    return f"{folder.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read landed table ``name`` (one of ``schemas.SOURCES``) from ``folder``."""
     return read_parquet(spark, source_path(folder, name), schemas.SOURCES[name])
