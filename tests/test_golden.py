@@ -149,3 +149,20 @@ def test_gaps_between_bars(spark):
         (t0 + 6 * hour, t0 + 29 * hour, 24),
     ]
     assert gaps[0]["first_missing_est"] == dt.datetime(2024, 7, 3, 2)
+
+
+def test_open_bars_never_closed_and_freshness(spark):
+    from tickwright.operators.checks import open_bars_never_closed, series_freshness
+
+    t0 = ms_of_local(dt.datetime(2024, 7, 3, 18))
+    hour = 3_600_000
+    early = dt.datetime(2024, 7, 3, 18, 0, 30)  # stored 30 s after the bar opened
+    rows = [
+        bar("V", "S", t0, 1, 1, 1, 1, 1, loaded=early),
+        bar("V", "S", t0, 1, 2, 1, 2, 5),  # the closed row stored later
+        bar("V", "S", t0 + hour, 1, 1, 1, 1, 1, loaded=dt.datetime(2024, 7, 3, 19, 0, 30)),
+    ]
+    never = open_bars_never_closed(coin_bars(spark, rows)).collect()
+    assert [(r["open_ms"], r["stored_rows"]) for r in never] == [(t0 + hour, 1)]
+    fresh = series_freshness(dedupe_coin_bars(coin_bars(spark, rows), ()), t0 + 10 * hour).collect()
+    assert [(r["bars"], r["last_open_ms"], r["hours_behind"]) for r in fresh] == [(1, t0, 9)]

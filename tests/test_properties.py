@@ -87,3 +87,19 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
     assert "PushedFilters: [IsNotNull(date_est), GreaterThanOrEqual(date_est,2017-01-01)]" in plan
     session = plan_text(jobs.coin_session_bars_job(spark, sf001))
     assert "taker_buy_base" not in session.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_results_ignore_session_time_zone(spark, odd):
+    def snapshot():
+        return {
+            name: sorted(tuple(r) for r in getattr(jobs, f"{name}_job")(spark, odd).collect())
+            for name in ("coin_session_bars", "coin_daily_bars", "stage_equity_hourly", "decode_market_chart", "bar_time_checks")
+        }
+
+    base = snapshot()
+    for zone in ("Asia/Tokyo", "America/Los_Angeles"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            assert snapshot() == base, zone
+        finally:
+            spark.conf.unset("spark.sql.session.timeZone")

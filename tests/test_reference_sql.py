@@ -28,6 +28,8 @@ CASES = {
     "bar_time_checks": (jobs.bar_time_checks_job, checks.BAR_TIME_CHECKS_SQL),
     "repeated_local_hours": (jobs.repeated_local_hours_job, checks.REPEATED_LOCAL_HOURS_SQL),
     "coin_bar_gaps": (jobs.coin_bar_gaps_job, checks.COIN_BAR_GAPS_SQL),
+    "open_bars_never_closed": (jobs.open_bars_never_closed_job, checks.OPEN_BARS_NEVER_CLOSED_SQL),
+    "series_freshness": (jobs.series_freshness_job, checks.series_freshness_sql(jobs.AS_OF_MS)),
     "decode_kline_pages": (jobs.decode_kline_pages_job, klines.DECODE_KLINE_PAGES_SQL),
     "invalid_kline_pages": (jobs.invalid_kline_pages_job, klines.INVALID_KLINE_PAGES_SQL),
     "kline_history_range": (jobs.kline_history_range_job, klines.KLINE_HISTORY_RANGE_SQL),

@@ -24,6 +24,8 @@ from tickwright.sources.tables import landed_files, read_if_exists, read_source,
 from tickwright.streaming.ingest import ingest_pages_stream, stream_appended
 
 AS_OF = load.DEFAULT_AS_OF
+# AS_OF (2026-03-31 19:00 New York, daylight saving) in epoch milliseconds.
+AS_OF_MS = 1774998000000
 # Default range of the history read: 2026-03-01 00:00 to 2026-03-31 19:00 New York.
 RANGE_START_MS = 1772341200000
 RANGE_END_MS = 1774998000000
@@ -166,6 +168,16 @@ def coin_bar_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
     return checks.coin_bar_gaps(dedupe_coin_bars(_src(spark, folder, "coin_bars"), ()))
 
 
+def open_bars_never_closed_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored bars that were only ever stored while still open."""
+    return checks.open_bars_never_closed(_src(spark, folder, "coin_bars"))
+
+
+def series_freshness_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per series: bars held and how many hours the last one lags the run time."""
+    return checks.series_freshness(dedupe_coin_bars(_src(spark, folder, "coin_bars"), ()), AS_OF_MS)
+
+
 # Decoding landed payloads
 
 

@@ -99,3 +99,59 @@ COIN_BAR_GAPS_SQL = (
     f"CAST((next_open_ms - open_ms) // {HOUR_MS} - 1 AS BIGINT) AS missing_hours "
     f"FROM nxt WHERE next_open_ms - open_ms > {HOUR_MS}"
 )
+
+
+def open_bars_never_closed(bars: DataFrame) -> DataFrame:
+    """Bars whose every stored row was stored while the bar was still open.
+
+    The dedupe drops such rows (their values are partial), so these bars are
+    missing from every model until a later page supplies the closed bar; the
+    list is what a re-fetch must cover. Keyed by the bar identity.
+    """
+    stored_open = F.col("load_datetime_est") <= F.col("close_time_est")
+    per_bar = bars.groupBy("venue", "symbol", "open_ms").agg(
+        F.count(F.lit(1)).alias("stored_rows"),
+        F.bool_and(F.coalesce(stored_open, F.lit(True))).alias("_all_open"),
+        F.max("load_datetime_est").alias("last_load_datetime_est"),
+        F.min("open_time_est").alias("open_time_est"),
+    )
+    return per_bar.where(F.col("_all_open")).select(
+        "venue", "symbol", "open_ms", "open_time_est", "stored_rows", "last_load_datetime_est"
+    )
+
+
+def series_freshness(canonical: DataFrame, as_of_ms: int, tz: str = NEW_YORK) -> DataFrame:
+    """Per series: canonical bar count, first and last open, and whole hours the
+    last bar's close lags ``as_of_ms`` (negative when it closes later)."""
+    per_series = canonical.groupBy("venue", "symbol").agg(
+        F.count(F.lit(1)).alias("bars"),
+        F.min("open_ms").alias("first_open_ms"),
+        F.max("open_ms").alias("last_open_ms"),
+    )
+    return per_series.select(
+        "venue",
+        "symbol",
+        "bars",
+        "first_open_ms",
+        "last_open_ms",
+        local_from_epoch_ms("last_open_ms", tz).alias("last_open_time_est"),
+        F.floor((F.lit(as_of_ms) - (F.col("last_open_ms") + F.lit(HOUR_MS))) / F.lit(HOUR_MS)).cast("long").alias("hours_behind"),
+    )
+
+
+# Reference SQL (DuckDB) for open_bars_never_closed.
+OPEN_BARS_NEVER_CLOSED_SQL = (
+    "SELECT venue, symbol, open_ms, min(open_time_est) AS open_time_est, count(*) AS stored_rows, "
+    "max(load_datetime_est) AS last_load_datetime_est FROM coin_bars GROUP BY venue, symbol, open_ms "
+    "HAVING bool_and(coalesce(load_datetime_est <= close_time_est, true))"
+)
+
+
+def series_freshness_sql(as_of_ms: int) -> str:
+    """Reference SQL (DuckDB) for series_freshness at ``as_of_ms``."""
+    return (
+        f"WITH {canonical_bars_cte(columns=())}, s AS (SELECT venue, symbol, count(*) AS bars, "
+        "min(open_ms) AS first_open_ms, max(open_ms) AS last_open_ms FROM canonical GROUP BY venue, symbol) "
+        f"SELECT venue, symbol, bars, first_open_ms, last_open_ms, {sqltext.local_from_ms('last_open_ms')} AS last_open_time_est, "
+        f"CAST(floor(({as_of_ms} - (last_open_ms + {HOUR_MS})) / {HOUR_MS}) AS BIGINT) AS hours_behind FROM s"
+    )
