@@ -19,17 +19,18 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder under which jobs stage their own writes.
 
     Uses ``spark.checkpoint.dir``. When the session has none, one is derived
-    from the warehouse folder (shared storage on a cluster) and registered
-    as the checkpoint folder, so ``DataFrame.checkpoint`` works too.
+    from the warehouse folder (shared storage on a cluster). The folder is
+    also registered as the checkpoint folder when none is, so
+    ``DataFrame.checkpoint`` writes there.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_tickwright_work"
         spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
