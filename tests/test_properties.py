@@ -103,3 +103,12 @@ def test_results_ignore_session_time_zone(spark, odd):
             assert snapshot() == base, zone
         finally:
             spark.conf.unset("spark.sql.session.timeZone")
+
+
+def test_double_totals_agree_with_exact_ones(spark, odd):
+    canonical = dedupe_coin_bars(read_source(spark, odd, "coin_bars"), resample.DAILY_COLUMNS)
+    exact = resample.daily_bars(canonical).select("venue", "symbol", "date_est", F.col("volume").alias("a"))
+    fast = resample.daily_bars(canonical, exact=False).select("venue", "symbol", "date_est", F.col("volume").alias("b"))
+    joined = exact.join(fast, ["venue", "symbol", "date_est"])
+    assert joined.count() == exact.count()
+    assert joined.where(F.abs(F.col("a") - F.col("b")) > 1e-9 * F.abs(F.col("a")) + 1e-12).count() == 0

@@ -27,15 +27,21 @@ SESSION_FIRST_HOUR = 9
 SESSION_LAST_HOUR = 15
 
 
-def ohlcv_aggregates(order_col: str = "open_ms", totals: Sequence[str] = ("volume", "quote_volume")) -> list[Column]:
-    """First open, high, low, last close and exact totals; trades summed when asked."""
+def ohlcv_aggregates(
+    order_col: str = "open_ms", totals: Sequence[str] = ("volume", "quote_volume"), exact: bool = True
+) -> list[Column]:
+    """First open, high, low, last close and totals.
+
+    ``exact`` sums totals as decimals (independent of row order, about twice
+    the aggregation cost); ``exact=False`` sums doubles directly.
+    """
     aggs = [
         F.min_by("open", order_col).alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
         F.max_by("close", order_col).alias("close"),
     ]
-    aggs += [exact_sum(t).alias(t) for t in totals]
+    aggs += [(exact_sum(t) if exact else F.sum(t)).alias(t) for t in totals]
     return aggs
 
 
@@ -47,18 +53,21 @@ def resample(
     totals: Sequence[str] = ("volume", "quote_volume"),
     with_trades: bool = True,
     return_name: str = "return_pct",
+    exact: bool = True,
 ) -> DataFrame:
     """One bar per (keys, bucket) with OHLC, totals and the open-to-close return."""
-    aggs = ohlcv_aggregates(totals=totals)
+    aggs = ohlcv_aggregates(totals=totals, exact=exact)
     if with_trades:
         aggs.append(F.sum("trades").alias("trades"))
     out = bars.withColumn(bucket_name, bucket).groupBy(*keys, bucket_name).agg(*aggs)
     return out.withColumn(return_name, return_pct(F.col("open"), F.col("close")))
 
 
-def daily_bars(canonical: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+def daily_bars(canonical: DataFrame, keys: Sequence[str] = SERIES_KEYS, exact: bool = True) -> DataFrame:
     """Daily bars from canonical hourly bars: one row per series and New York date."""
-    day = resample(canonical, F.to_date("open_time_est"), "date_est", keys, return_name="daily_return_pct")
+    day = resample(
+        canonical, F.to_date("open_time_est"), "date_est", keys, return_name="daily_return_pct", exact=exact
+    )
     return day.select(
         *keys,
         "date_est",
@@ -87,10 +96,15 @@ def coin_daily_bars(bars: DataFrame) -> DataFrame:
     return daily_bars(dedupe_coin_bars(bars, DAILY_COLUMNS))
 
 
-def weekly_bars(canonical: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+def weekly_bars(canonical: DataFrame, keys: Sequence[str] = SERIES_KEYS, exact: bool = True) -> DataFrame:
     """Weekly (Monday-based) bars from canonical hourly bars."""
     week = resample(
-        canonical, week_start(F.to_date("open_time_est")), "week_start", keys, return_name="weekly_return_pct"
+        canonical,
+        week_start(F.to_date("open_time_est")),
+        "week_start",
+        keys,
+        return_name="weekly_return_pct",
+        exact=exact,
     )
     return week.select(
         *keys,
@@ -122,6 +136,7 @@ def session_bars(
     first_hour: int = SESSION_FIRST_HOUR,
     last_hour: int = SESSION_LAST_HOUR,
     return_name: str = "session_return_pct",
+    exact: bool = True,
 ) -> DataFrame:
     """One bar per series and date over the session hours, any day of the week."""
     sess = resample(
@@ -132,6 +147,7 @@ def session_bars(
         totals=("volume",),
         with_trades=False,
         return_name=return_name,
+        exact=exact,
     )
     return sess.select(*keys, "date_est", "open", "high", "low", "close", "volume", return_name)
 
