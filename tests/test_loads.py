@@ -104,3 +104,11 @@ def test_missing_target_is_a_full_load_but_broken_one_fails(spark, store, tmp_pa
     (broken / "part-0.parquet").write_text("not parquet")
     with pytest.raises(Exception):
         TableStore(spark, str(tmp_path)).read("broken", schemas.COIN_BARS).count()
+
+
+def test_conform_binds_by_name_and_fills_missing(spark):
+    df = spark.createDataFrame([(2.0, "S", "V")], "close double, symbol string, venue string")
+    out = schemas.conform(df, schemas.COIN_BARS)
+    assert out.schema == schemas.COIN_BARS
+    r = out.first()
+    assert (r["venue"], r["symbol"], r["close"], r["open"]) == ("V", "S", 2.0, None)

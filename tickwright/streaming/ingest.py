@@ -47,13 +47,14 @@ def ingest_pages_stream(
     store: TableStore,
     checkpoint: str,
     table: str = "coin_bars",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1000,
     clock: Callable[[], dt.datetime] = new_york_now,
 ) -> StreamingQuery:
     """Start the stream over ``landing`` (a folder or glob of page files).
 
     Returns the running query; with ``availableNow`` it stops by itself
-    once every landed page is processed.
+    once every landed page is processed. ``max_files_per_trigger`` bounds
+    each micro-batch (``None`` takes everything landed in one batch).
     """
     reader = spark.readStream.schema(KLINE_PAGES)
     if max_files_per_trigger:
