@@ -20,13 +20,13 @@ def duckdb_connection(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, places: int):
+def _norm(v, places: int | None):
     if v is None:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, places) + 0.0
+        return v + 0.0 if places is None else round(v, places) + 0.0
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.datetime):
@@ -36,19 +36,23 @@ def _norm(v, places: int):
     return v
 
 
-def rows_of_spark(df: DataFrame, places: int) -> list[tuple]:
+def rows_of_spark(df: DataFrame, places: int | None) -> list[tuple]:
     return sorted((tuple(_norm(v, places) for v in r) for r in df.collect()), key=repr)
 
 
-def rows_of_duckdb(con: duckdb.DuckDBPyConnection, sql: str, places: int) -> tuple[list[str], list[tuple]]:
+def rows_of_duckdb(con: duckdb.DuckDBPyConnection, sql: str, places: int | None) -> tuple[list[str], list[tuple]]:
     rel = con.sql(sql)
     cols = rel.columns
     rows = rel.fetchall()
     return cols, sorted((tuple(_norm(v, places) for v in r) for r in rows), key=repr)
 
 
-def compare(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str, places: int = 9) -> list[str]:
-    """Differences between the Spark frame and the SQL result (empty when equal)."""
+def compare(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str, places: int | None = 9) -> list[str]:
+    """Differences between the Spark frame and the SQL result (empty when equal).
+
+    Doubles are compared after rounding to ``places`` decimals, or exactly
+    when ``places`` is None.
+    """
     problems = []
     cols, expected = rows_of_duckdb(con, sql, places)
     if list(df.columns) != list(cols):

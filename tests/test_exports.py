@@ -50,3 +50,24 @@ def test_publish_table_in_catalog(spark, run_dir):
     name = store.publish_table("coin_bars", "market_test")
     assert spark.table(name).count() == 1
     assert spark.table(name).schema == schemas.COIN_BARS
+
+
+def test_rebuild_marts_registers_tables(spark, run_dir, sf001):
+    from tickwright.plans import marts
+    from tickwright.sources.equity import normalize_equity_daily, normalize_equity_hourly
+    from tickwright.sources.tables import read_source
+
+    as_of = dt.datetime(2026, 3, 31, 19)
+    store = TableStore(spark, run_dir)
+    models = marts.rebuild_marts(
+        store,
+        read_source(spark, sf001, "coin_bars"),
+        normalize_equity_daily(read_source(spark, sf001, "equity_daily"), as_of),
+        normalize_equity_hourly(read_source(spark, sf001, "equity_hourly"), as_of),
+        read_source(spark, sf001, "coin_equity_pairs"),
+        database="marts_test",
+    )
+    assert spark.table("marts_test.coin_daily_bars").count() == models["coin_daily_bars"].count()
+    assert spark.table("stage_coin_bars").count() == models["stage_coin_bars"].count()
+    first = [tuple(r) for r in spark.table("marts_test.coin_daily_bars").limit(50).select("venue", "symbol", "date_est").collect()]
+    assert first == sorted(first)

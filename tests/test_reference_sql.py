@@ -60,7 +60,7 @@ def con(folder):
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql(spark, folder, con, name):
     job, sql = CASES[name]
-    assert compare(job(spark, folder), con, sql, places=15) == []
+    assert compare(job(spark, folder), con, sql, places=None) == []
 
 
 def test_stream_job_appends_what_the_batch_load_appends(spark, folder):

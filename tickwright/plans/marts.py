@@ -54,12 +54,14 @@ def rebuild_marts(
     equity_daily: DataFrame,
     equity_hourly: DataFrame,
     pairs: DataFrame,
+    database: str | None = None,
 ) -> dict[str, DataFrame]:
     """Publish the staging views and replace the six marts; returns every model.
 
     ``equity_daily`` and ``equity_hourly`` are the typed equity tables (as
     written by the reloads). The returned frames read the views and the
-    stored marts.
+    stored marts. With ``database``, each mart is also registered in the
+    catalog as ``database.<mart>``.
     """
     canonical = dedupe_coin_bars(coin_bars)
     paired = dedupe_coin_bars(align.paired_only(coin_bars, pairs), OHLCV_COLUMNS)
@@ -88,6 +90,9 @@ def rebuild_marts(
             "coin_equity_session", align.coin_equity_session(paired, views["stage_equity_daily"], pairs)
         ),
     }
+    if database:
+        for name in marts:
+            store.publish_table(name, database)
     return {**views, **marts}
 
 
