@@ -69,5 +69,12 @@ def test_rebuild_marts_registers_tables(spark, run_dir, sf001):
     )
     assert spark.table("marts_test.coin_daily_bars").count() == models["coin_daily_bars"].count()
     assert spark.table("stage_coin_bars").count() == models["stage_coin_bars"].count()
-    first = [tuple(r) for r in spark.table("marts_test.coin_daily_bars").limit(50).select("venue", "symbol", "date_est").collect()]
-    assert first == sorted(first)
+    per_file = (
+        spark.table("marts_test.coin_daily_bars")
+        .withColumn("f", F.input_file_name())
+        .groupBy("f")
+        .agg(F.min(F.struct("venue", "symbol", "date_est")).alias("lo"), F.max(F.struct("venue", "symbol", "date_est")).alias("hi"))
+        .orderBy("lo")
+        .collect()
+    )
+    assert all(tuple(a["hi"]) <= tuple(b["lo"]) for a, b in zip(per_file, per_file[1:]))
