@@ -1,9 +1,11 @@
 """A folder of named Parquet tables that the loaders append to and replace.
 
-Writes go through a staged copy under the store, so a replacement is never
-read while it is overwritten, an empty replacement is refused before the old
-table is touched, and the staged copy cuts the lineage of what follows.
-Appends add files only; readers see whole committed batches.
+Loads and reloads go through a staged copy under the store, so a replacement
+is never read while it is overwritten, an empty replacement is refused before
+the old table is touched, and the staged copy cuts the lineage of what
+follows. Appends add files only; readers see whole committed batches. Marts,
+which may be empty and never read themselves, are written straight from
+their plans.
 """
 
 from __future__ import annotations
