@@ -45,8 +45,8 @@ def test_incremental_load_appends_closed_new_bars_once(spark, store):
     assert sorted((r["venue"], r["open_ms"]) for r in appended) == [("N", T0), ("N", T0 + H), ("V", T0 + H), ("V", T0 + 2 * H)]
     assert {r["load_datetime_est"] for r in appended} == {AS_OF}
     assert store.read("coin_bars", schemas.COIN_BARS).count() == 5
-    quarantined = store.read("coin_bars_quarantine", schemas.COIN_BARS).collect()
-    assert quarantined  # the error page is kept for re-fetch
+    quarantined = store.read("coin_bars_quarantine", schemas.KLINE_QUARANTINE).collect()
+    assert [(r["page_id"], r["error_code"]) for r in quarantined] == [(3, -1)]  # kept for re-fetch
     again = load.incremental_load(store, pg, AS_OF)
     assert again.count() == 0
     assert store.read("coin_bars", schemas.COIN_BARS).count() == 5

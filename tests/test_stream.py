@@ -76,7 +76,8 @@ def test_stream_resumes_and_matches_batch(spark, run_dir, seeded):
     assert appended.groupBy(*KEY).count().where("count > 1").count() == 0
     table = seeded.read("coin_bars", schemas.COIN_BARS)
     assert table.count() == 1 + len(got)
-    assert seeded.read("coin_bars_quarantine", schemas.KLINE_PAGES).count() >= 1
+    quarantined = seeded.read("coin_bars_quarantine", schemas.KLINE_QUARANTINE).collect()
+    assert [(r["page_id"], r["error_code"]) for r in quarantined] == [(4, -1003)]
 
 
 def test_stream_survives_a_failed_batch(spark, run_dir, seeded):

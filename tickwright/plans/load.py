@@ -145,7 +145,8 @@ def load_summary(stored: DataFrame, appended: DataFrame) -> DataFrame:
 
 
 def quarantine(store: TableStore, name: str, invalid: DataFrame) -> DataFrame:
-    """Append invalid inputs to the quarantine table ``name``."""
+    """Append invalid inputs to the quarantine table ``name``
+    (``schemas.KLINE_QUARANTINE`` or ``schemas.CHART_QUARANTINE`` rows)."""
     return store.append(name, invalid)
 
 

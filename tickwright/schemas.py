@@ -140,6 +140,28 @@ DAILY_MARKET_CAP = T.StructType(
     ]
 )
 
+# Quarantine listings of landed payloads that cannot be decoded.
+KLINE_QUARANTINE = T.StructType(
+    [
+        T.StructField("page_id", T.LongType()),
+        T.StructField("venue", T.StringType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("request_start_ms", T.LongType()),
+        T.StructField("fetched_ms", T.LongType()),
+        T.StructField("error_code", T.LongType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+CHART_QUARANTINE = T.StructType(
+    [
+        T.StructField("fetch_id", T.LongType()),
+        T.StructField("coin_id", T.StringType()),
+        T.StructField("fetched_ms", T.LongType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
 SOURCES = {
     "coin_bars": COIN_BARS,
     "kline_pages": KLINE_PAGES,

@@ -49,12 +49,15 @@ def ingest_pages_stream(
     table: str = "coin_bars",
     max_files_per_trigger: int | None = 1000,
     clock: Callable[[], dt.datetime] = new_york_now,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Start the stream over ``landing`` (a folder or glob of page files).
 
     Returns the running query; with ``availableNow`` it stops by itself
-    once every landed page is processed. ``max_files_per_trigger`` bounds
-    each micro-batch (``None`` takes everything landed in one batch).
+    once every landed page is processed. ``every`` (such as ``"5 minutes"``)
+    keeps the stream running with that processing-time trigger instead.
+    ``max_files_per_trigger`` bounds each micro-batch (``None`` takes
+    everything landed in one batch).
     """
     reader = spark.readStream.schema(KLINE_PAGES)
     if max_files_per_trigger:
@@ -70,12 +73,9 @@ def ingest_pages_stream(
         rows.write.mode("overwrite").parquet(logged)
         spark.read.schema(COIN_BARS).parquet(logged).write.mode("append").parquet(store.path(table))
 
-    return (
-        pages.writeStream.foreachBatch(per_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = pages.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def stream_appended(spark: SparkSession, store: TableStore, table: str = "coin_bars") -> DataFrame:
