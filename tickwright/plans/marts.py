@@ -18,6 +18,7 @@ from tickwright.operators.dedupe import DAILY_COLUMNS, OHLCV_COLUMNS, canonical_
 from tickwright.operators.resample import daily_bars_cte, session_bars_cte
 from tickwright.operators.staging import stage_equity_daily_cte, stage_equity_hourly_cte, staged_bars_cte
 from tickwright.plans.store import TableStore
+from tickwright.session import work_root
 from tickwright.sources.equity import typed_equity_daily_cte, typed_equity_hourly_cte
 
 STAGING_MODELS = ("stage_coin_bars", "stage_equity_daily", "stage_equity_hourly")
@@ -64,7 +65,10 @@ def rebuild_marts(
     catalog as ``database.<mart>``.
     """
     canonical = dedupe_coin_bars(coin_bars)
-    paired = dedupe_coin_bars(align.paired_only(coin_bars, pairs), OHLCV_COLUMNS)
+    # Bars of paired series feed two marts: deduplicate them once and keep the
+    # result in the shared checkpoint folder rather than recomputing it.
+    work_root(store.spark)
+    paired = dedupe_coin_bars(align.paired_only(coin_bars, pairs), OHLCV_COLUMNS).checkpoint()
     views = {
         "stage_coin_bars": store.publish_view("stage_coin_bars", staging.with_calendar(canonical)),
         "stage_equity_daily": store.publish_view("stage_equity_daily", staging.stage_equity_daily(equity_daily)),
