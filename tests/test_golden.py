@@ -166,3 +166,23 @@ def test_open_bars_never_closed_and_freshness(spark):
     assert [(r["open_ms"], r["stored_rows"]) for r in never] == [(t0 + hour, 1)]
     fresh = series_freshness(dedupe_coin_bars(coin_bars(spark, rows), ()), t0 + 10 * hour).collect()
     assert [(r["bars"], r["last_open_ms"], r["hours_behind"]) for r in fresh] == [(1, t0, 9)]
+
+
+def test_local_cursor_mismatches_brute_force(spark):
+    from zoneinfo import ZoneInfo
+
+    from tickwright.operators.checks import local_cursor_mismatches
+
+    hour = 3_600_000
+    start = 1730599200000  # 2024-11-02 22:00 New York, three hours before clocks fall back
+    stored = dt.datetime(2024, 11, 10)
+    rows = [bar("V", "S", start + i * hour, 1, 1, 1, 1, 1, loaded=stored) for i in range(12)]
+    canonical = dedupe_coin_bars(coin_bars(spark, rows))
+    got = sorted((r["open_ms"], r["difference_ms"]) for r in local_cursor_mismatches(canonical).collect())
+    ny = ZoneInfo("America/New_York")
+    expected = []
+    for r in canonical.collect():
+        back = int(r["open_time_est"].replace(tzinfo=ny, fold=0).timestamp() * 1000)
+        if back != r["open_ms"]:
+            expected.append((r["open_ms"], back - r["open_ms"]))
+    assert got == sorted(expected) == [(1730613600000, -hour)]

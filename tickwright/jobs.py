@@ -168,6 +168,11 @@ def coin_bar_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
     return checks.coin_bar_gaps(dedupe_coin_bars(_src(spark, folder, "coin_bars"), ()))
 
 
+def local_cursor_mismatches_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical bars whose local open time does not map back to their epoch open."""
+    return checks.local_cursor_mismatches(dedupe_coin_bars(_src(spark, folder, "coin_bars"), TIME_COLUMNS))
+
+
 def open_bars_never_closed_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stored bars that were only ever stored while still open."""
     return checks.open_bars_never_closed(_src(spark, folder, "coin_bars"))

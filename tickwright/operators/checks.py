@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwright.functions import sqltext
-from tickwright.functions.timeconv import local_from_epoch_ms
+from tickwright.functions.timeconv import epoch_ms_from_local, local_from_epoch_ms
 from tickwright.operators.dedupe import TIME_COLUMNS, canonical_bars_cte
 from tickwright.session import NEW_YORK
 
@@ -101,6 +101,26 @@ COIN_BAR_GAPS_SQL = (
 )
 
 
+def local_cursor_mismatches(canonical: DataFrame, tz: str = NEW_YORK) -> DataFrame:
+    """Bars whose wall-clock open time does not convert back to their epoch open.
+
+    Converting a zone-less local time back to an instant is ambiguous in the
+    repeated autumn hour (the earlier offset is taken) and undefined in the
+    skipped spring hour, so a load cursor derived from local time would
+    re-read or skip bars there. Listing those bars shows why the loads use
+    epoch milliseconds as cursors.
+    """
+    back = epoch_ms_from_local(F.col("open_time_est"), tz)
+    return canonical.select(
+        "venue",
+        "symbol",
+        "open_ms",
+        "open_time_est",
+        back.alias("local_open_ms"),
+        (back - F.col("open_ms")).alias("difference_ms"),
+    ).where(F.col("local_open_ms") != F.col("open_ms"))
+
+
 def open_bars_never_closed(bars: DataFrame) -> DataFrame:
     """Bars whose every stored row was stored while the bar was still open.
 
