@@ -112,3 +112,13 @@ def test_conform_binds_by_name_and_fills_missing(spark):
     assert out.schema == schemas.COIN_BARS
     r = out.first()
     assert (r["venue"], r["symbol"], r["close"], r["open"]) == ("V", "S", 2.0, None)
+
+
+def test_load_bars_rebuilds_an_empty_target_then_appends(spark, store):
+    first = pages(spark, [page(1, "V", "S", T0 + 3 * H, hours(3))])
+    assert load.load_bars(store, first, AS_OF).count() == 3
+    later = pages(spark, [page(2, "V", "S", T0 + 5 * H, hours(5))])
+    assert sorted(r["open_ms"] for r in load.load_bars(store, later, AS_OF).collect()) == [T0 + 3 * H, T0 + 4 * H]
+    assert store.read("coin_bars", schemas.COIN_BARS).count() == 5
+    with pytest.raises(EmptyReplacementError):
+        load.load_bars(TableStore(spark, store.root + "-empty"), pages(spark, [page(3, "V", "S", T0, "[]")]), AS_OF)

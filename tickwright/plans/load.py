@@ -175,6 +175,20 @@ def full_load(
     return store.replace(table, new_bars(None, pages, as_of), sort_by=list(BAR_ORDER))
 
 
+def load_bars(
+    store: TableStore, pages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, table: str = "coin_bars"
+) -> DataFrame:
+    """Load bars the way the refresh does: a full rebuild when ``table`` is
+    missing or empty (refusing an empty result), else an incremental append.
+
+    Only a missing or empty table selects the full load; a table that fails
+    to read raises instead of being rebuilt.
+    """
+    if store.read(table, COIN_BARS).isEmpty():
+        return full_load(store, pages, as_of, table)
+    return incremental_load(store, pages, as_of, table)
+
+
 def reload_equity_daily(
     store: TableStore, export: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, table: str = "equity_daily"
 ) -> DataFrame:
