@@ -122,3 +122,23 @@ def test_load_bars_rebuilds_an_empty_target_then_appends(spark, store):
     assert store.read("coin_bars", schemas.COIN_BARS).count() == 5
     with pytest.raises(EmptyReplacementError):
         load.load_bars(TableStore(spark, store.root + "-empty"), pages(spark, [page(3, "V", "S", T0, "[]")]), AS_OF)
+
+
+def test_refresh_stops_at_first_failing_step_and_keeps_earlier_writes(spark, store, sf001):
+    from tickwright.plans.refresh import scheduled_refresh
+    from tickwright.sources.tables import read_source
+
+    store.seed("coin_bars", read_source(spark, sf001, "coin_bars"))
+    before = store.read("coin_bars", schemas.COIN_BARS).count()
+    empty_daily = read_source(spark, sf001, "equity_daily").where("false")
+    with pytest.raises(EmptyReplacementError):
+        scheduled_refresh(
+            store,
+            read_source(spark, sf001, "kline_pages"),
+            empty_daily,
+            read_source(spark, sf001, "equity_hourly"),
+            read_source(spark, sf001, "coin_equity_pairs"),
+            dt.datetime(2026, 3, 31, 19),
+        )
+    assert store.read("coin_bars", schemas.COIN_BARS).count() > before
+    assert store.read("equity_hourly", schemas.EQUITY_HOURLY).count() == 0
