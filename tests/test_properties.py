@@ -112,3 +112,21 @@ def test_double_totals_agree_with_exact_ones(spark, odd):
     joined = exact.join(fast, ["venue", "symbol", "date_est"])
     assert joined.count() == exact.count()
     assert joined.where(F.abs(F.col("a") - F.col("b")) > 1e-9 * F.abs(F.col("a")) + 1e-12).count() == 0
+
+
+def test_close_only_jobs_read_only_what_they_need(spark, sf001):
+    for name in ("coin_200w_moving_average", "coin_market_cap", "coin_weekly_close"):
+        plan = plan_text(getattr(jobs, f"{name}_job")(spark, sf001))
+        schema = plan.split("ReadSchema: ")[1].split("\n")[0]
+        for unused in ("taker_buy_base", "taker_buy_quote", "quote_volume", "trades", "high", "low"):
+            assert f"{unused}:" not in schema, (name, unused)
+
+
+def test_load_skips_pages_before_marks_in_the_plan(spark, sf001):
+    from tickwright.plans import load as load_plan
+
+    stored = read_source(spark, sf001, "coin_bars")
+    pages = read_source(spark, sf001, "kline_pages")
+    plan = plan_text(load_plan.new_bars(stored, pages))
+    assert "(fetched_ms" in plan and "mark" in plan
+    assert "BroadcastHashJoin" in plan
