@@ -120,34 +120,38 @@ def coin_market_cap_job(spark: SparkSession, folder: str) -> DataFrame:
 def coin_equity_daily_job(spark: SparkSession, folder: str) -> DataFrame:
     """Daily coin and equity bars per pair on shared dates."""
     pairs = _src(spark, folder, "coin_equity_pairs")
-    paired = align.paired_only(_src(spark, folder, "coin_bars"), pairs)
+    small = align.pairs_are_small(pairs)
+    paired = align.paired_only(_src(spark, folder, "coin_bars"), pairs, small)
     daily = resample.daily_bars(dedupe_coin_bars(paired, DAILY_COLUMNS))
     equity = staging.stage_equity_daily(_equity_daily(spark, folder))
-    return align.coin_equity_daily(daily, equity, pairs)
+    return align.coin_equity_daily(daily, equity, pairs, small)
 
 
 def coin_equity_hourly_job(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly coin and equity bars per pair on exactly equal open times."""
     pairs = _src(spark, folder, "coin_equity_pairs")
-    coin = dedupe_coin_bars(align.paired_only(_src(spark, folder, "coin_bars"), pairs), OHLCV_COLUMNS)
+    small = align.pairs_are_small(pairs)
+    coin = dedupe_coin_bars(align.paired_only(_src(spark, folder, "coin_bars"), pairs, small), OHLCV_COLUMNS)
     equity = staging.stage_equity_hourly(_equity_hourly(spark, folder))
-    return align.coin_equity_hourly(coin, equity, pairs, align="exact")
+    return align.coin_equity_hourly(coin, equity, pairs, align="exact", small=small)
 
 
 def coin_equity_hourly_floor_job(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly coin and equity bars per pair, equity times floored to the hour."""
     pairs = _src(spark, folder, "coin_equity_pairs")
-    coin = dedupe_coin_bars(align.paired_only(_src(spark, folder, "coin_bars"), pairs), OHLCV_COLUMNS)
+    small = align.pairs_are_small(pairs)
+    coin = dedupe_coin_bars(align.paired_only(_src(spark, folder, "coin_bars"), pairs, small), OHLCV_COLUMNS)
     equity = staging.stage_equity_hourly(_equity_hourly(spark, folder))
-    return align.coin_equity_hourly(coin, equity, pairs, align="hour")
+    return align.coin_equity_hourly(coin, equity, pairs, align="hour", small=small)
 
 
 def coin_equity_session_job(spark: SparkSession, folder: str) -> DataFrame:
     """Coin session bars on equity trading days beside the equity day."""
     pairs = _src(spark, folder, "coin_equity_pairs")
-    coin = dedupe_coin_bars(align.paired_only(_src(spark, folder, "coin_bars"), pairs), OHLCV_COLUMNS)
+    small = align.pairs_are_small(pairs)
+    coin = dedupe_coin_bars(align.paired_only(_src(spark, folder, "coin_bars"), pairs, small), OHLCV_COLUMNS)
     equity = staging.stage_equity_daily(_equity_daily(spark, folder))
-    return align.coin_equity_session(coin, equity, pairs)
+    return align.coin_equity_session(coin, equity, pairs, small)
 
 
 # Checks

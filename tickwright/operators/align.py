@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickwright.functions import sqltext
 from tickwright.functions.numeric import return_pct
 from tickwright.operators.dedupe import DAILY_COLUMNS, OHLCV_COLUMNS, canonical_bars_cte
-from tickwright.operators.joins import broadcast_if_small
+from tickwright.operators.joins import broadcast_if, is_small
 from tickwright.operators.resample import daily_bars_cte, session_bars, session_bars_cte
 from tickwright.operators.staging import (
     MEASURES,
@@ -35,13 +35,28 @@ def distinct_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.select(*PAIR_COLUMNS).distinct()
 
 
-def paired_only(coin: DataFrame, pairs: DataFrame) -> DataFrame:
+def pairs_are_small(pairs: DataFrame) -> bool:
+    """Whether the distinct pairs are few enough to broadcast (one bounded count).
+
+    The paired series are a projection of the pairs, so the same answer
+    bounds them too; compute it once and pass it to the functions below.
+    """
+    return is_small(distinct_pairs(pairs))
+
+
+def _small(pairs: DataFrame, small: bool | None) -> bool:
+    return pairs_are_small(pairs) if small is None else small
+
+
+def paired_only(coin: DataFrame, pairs: DataFrame, small: bool | None = None) -> DataFrame:
     """Coin rows of series that appear in ``pairs``."""
-    series = broadcast_if_small(pairs.select("venue", "symbol").distinct())
+    series = broadcast_if(pairs.select("venue", "symbol").distinct(), _small(pairs, small))
     return coin.join(series, ["venue", "symbol"], "left_semi")
 
 
-def coin_equity_daily(coin_daily: DataFrame, equity_daily: DataFrame, pairs: DataFrame) -> DataFrame:
+def coin_equity_daily(
+    coin_daily: DataFrame, equity_daily: DataFrame, pairs: DataFrame, small: bool | None = None
+) -> DataFrame:
     """Daily coin and equity bars side by side on the dates both have.
 
     ``coin_daily`` holds daily coin bars, ``equity_daily`` staged daily
@@ -55,7 +70,7 @@ def coin_equity_daily(coin_daily: DataFrame, equity_daily: DataFrame, pairs: Dat
         ),
         "coin",
     )
-    with_pairs = coin.join(broadcast_if_small(p), ["venue", "symbol"])
+    with_pairs = coin.join(broadcast_if(p, _small(pairs, small)), ["venue", "symbol"])
     joined = with_pairs.join(equity_daily, ["ticker", "date_est"])
     return joined.select(
         *PAIR_COLUMNS,
@@ -68,7 +83,11 @@ def coin_equity_daily(coin_daily: DataFrame, equity_daily: DataFrame, pairs: Dat
 
 
 def coin_equity_hourly(
-    coin_hourly: DataFrame, equity_hourly: DataFrame, pairs: DataFrame, align: str = "exact"
+    coin_hourly: DataFrame,
+    equity_hourly: DataFrame,
+    pairs: DataFrame,
+    align: str = "exact",
+    small: bool | None = None,
 ) -> DataFrame:
     """Hourly coin and equity bars side by side where open times match.
 
@@ -84,7 +103,7 @@ def coin_equity_hourly(
     equity = equity_hourly
     if align == "hour":
         equity = equity.withColumn("open_time_est", F.date_trunc("hour", F.col("open_time_est")))
-    with_pairs = coin.join(broadcast_if_small(p), ["venue", "symbol"])
+    with_pairs = coin.join(broadcast_if(p, _small(pairs, small)), ["venue", "symbol"])
     joined = with_pairs.join(equity, ["ticker", "open_time_est"])
     return joined.select(
         *PAIR_COLUMNS,
@@ -94,7 +113,9 @@ def coin_equity_hourly(
     )
 
 
-def coin_equity_session(canonical_coin: DataFrame, equity_daily: DataFrame, pairs: DataFrame) -> DataFrame:
+def coin_equity_session(
+    canonical_coin: DataFrame, equity_daily: DataFrame, pairs: DataFrame, small: bool | None = None
+) -> DataFrame:
     """Coin bars resampled over session hours on each equity trading day.
 
     A session bar opens at hour 9 to 15 on a date that is a trading day of
@@ -104,7 +125,7 @@ def coin_equity_session(canonical_coin: DataFrame, equity_daily: DataFrame, pair
     """
     p = distinct_pairs(pairs)
     sessions = prefix_measures(session_bars(canonical_coin, return_name="coin_return_pct"), "coin")
-    with_pairs = sessions.join(broadcast_if_small(p), ["venue", "symbol"])
+    with_pairs = sessions.join(broadcast_if(p, _small(pairs, small)), ["venue", "symbol"])
     joined = with_pairs.join(equity_daily, ["ticker", "date_est"])
     return joined.select(
         *PAIR_COLUMNS,

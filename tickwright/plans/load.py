@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickwright.functions import sqltext
 from tickwright.functions.timeconv import local_literal
-from tickwright.operators.joins import broadcast_if_small
+from tickwright.operators.joins import broadcast_if, broadcast_if_small
 from tickwright.plans.store import TableStore
 from tickwright.schemas import COIN_BARS
 from tickwright.session import work_root
@@ -80,6 +80,7 @@ def stored_for_pages(stored: DataFrame, pages: DataFrame, max_series: int = SERI
         venues = sorted({r["venue"] for r in few if r["venue"] is not None})
         symbols = sorted({r["symbol"] for r in few if r["symbol"] is not None})
         stored = stored.where(F.col("venue").isin(venues) & F.col("symbol").isin(symbols))
+        return stored.join(broadcast_if(series, True), ["venue", "symbol"], "left_semi")
     return stored.join(broadcast_if_small(series), ["venue", "symbol"], "left_semi")
 
 

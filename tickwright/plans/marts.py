@@ -68,7 +68,8 @@ def rebuild_marts(
     # Bars of paired series feed two marts: deduplicate them once and keep the
     # result in the shared checkpoint folder rather than recomputing it.
     work_root(store.spark)
-    paired = dedupe_coin_bars(align.paired_only(coin_bars, pairs), OHLCV_COLUMNS).checkpoint()
+    small = align.pairs_are_small(pairs)
+    paired = dedupe_coin_bars(align.paired_only(coin_bars, pairs, small), OHLCV_COLUMNS).checkpoint()
     views = {
         "stage_coin_bars": store.publish_view("stage_coin_bars", staging.with_calendar(canonical)),
         "stage_equity_daily": store.publish_view("stage_equity_daily", staging.stage_equity_daily(equity_daily)),
@@ -84,14 +85,14 @@ def rebuild_marts(
         "coin_200w_moving_average": put("coin_200w_moving_average", indicators.moving_average_200w(daily)),
         "coin_market_cap": put("coin_market_cap", indicators.market_cap(daily)),
         "coin_equity_daily": put(
-            "coin_equity_daily", align.coin_equity_daily(daily, views["stage_equity_daily"], pairs)
+            "coin_equity_daily", align.coin_equity_daily(daily, views["stage_equity_daily"], pairs, small)
         ),
         "coin_equity_hourly": put(
             "coin_equity_hourly",
-            align.coin_equity_hourly(paired, views["stage_equity_hourly"], pairs),
+            align.coin_equity_hourly(paired, views["stage_equity_hourly"], pairs, small=small),
         ),
         "coin_equity_session": put(
-            "coin_equity_session", align.coin_equity_session(paired, views["stage_equity_daily"], pairs)
+            "coin_equity_session", align.coin_equity_session(paired, views["stage_equity_daily"], pairs, small)
         ),
     }
     if database:
