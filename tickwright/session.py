@@ -2,8 +2,8 @@
 
 The jobs never depend on the session time zone: every wall-clock conversion
 names its zone explicitly. Working folders for staged writes and stream
-checkpoints live under the shared folder the cluster names in
-``spark.checkpoint.dir``; a default is set only where that is unset.
+checkpoints live under the session's checkpoint folder, which every executor
+must be able to reach.
 """
 
 from __future__ import annotations
@@ -16,19 +16,16 @@ NEW_YORK = "America/New_York"
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder under which jobs stage their own writes.
+    """The shared folder under which jobs stage their own writes: the session's checkpoint folder.
 
-    Uses ``spark.checkpoint.dir``. When the session has none, one is derived
-    from the warehouse folder (shared storage on a cluster). The folder is
-    also registered as the checkpoint folder when none is, so
-    ``DataFrame.checkpoint`` writes there.
+    That is ``spark.checkpoint.dir``, or else what ``SparkContext.setCheckpointDir``
+    was given. Without either there is no folder known to be shared by all
+    executors, so this raises instead of choosing one on a single machine.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_tickwright_work"
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise ValueError("no checkpoint folder: set spark.checkpoint.dir or call SparkContext.setCheckpointDir with a folder that all executors share")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
