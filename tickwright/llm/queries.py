@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickwright.llm import fertility
+from tickwright.llm import fertility, secrets, toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,3 +25,16 @@ def tokenizer_fertility(spark: SparkSession, folder: str) -> DataFrame:
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     more = ["n_tokens", "letters_per_token", "byte_share", "token_entropy"]
     return judged.select("doc_id", *(f"measures.{c}" for c in base), "base_failed", "kept", *(f"measures.{c}" for c in more))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials and keys in every document, found by one automaton pass over its text."""
+    return secrets.find_secrets(documents(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score; a fifth of the documents, by a checksum of the id, is held out from training."""
+    docs, labels = documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = toxicity.score(docs, toxicity.fit(docs, labels.where(~held_out)), ["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
