@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import fertility, secrets, toxicity
+from tickwright.llm import fertility, secrets, suffix_arrays, super_kmers, toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,3 +38,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     scored = toxicity.score(docs, toxicity.fit(docs, labels.where(~held_out)), ["doc_id"])
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_word_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 35-word passages that occur anywhere else."""
+    cut = super_kmers.drop_repeated_passages(documents(spark, folder))
+    return cut.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"), "n_spans")
+
+
+def repeated_byte_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 100-byte passages that occur earlier."""
+    cut = suffix_arrays.drop_repeated_bytes(documents(spark, folder))
+    return cut.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
