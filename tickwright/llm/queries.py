@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import fertility, secrets, suffix_arrays, super_kmers, toxicity
+from tickwright.llm import fertility, secrets, signature_trees, suffix_arrays, super_kmers, toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +50,8 @@ def repeated_byte_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 100-byte passages that occur earlier."""
     cut = suffix_arrays.drop_repeated_bytes(documents(spark, folder))
     return cut.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of texts that share nine tenths of their three-word shingles, directly or through others."""
+    return signature_trees.groups(documents(spark, folder), 3, 90).select("doc_id", "n_shingles", "component_id")

@@ -11,6 +11,7 @@ import xxhash
 
 #: Text handled at once inside a task, in bytes; one longer text is handled alone.
 SLICE_BYTES = 4 << 20
+SLICE_ROWS = 1 << 15
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -20,7 +21,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
         at = 0
         while at < batch.num_rows:
             before = ends[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
+            to = min(max(at + 1, int(np.searchsorted(ends, before + size, "right"))), at + SLICE_ROWS)
             yield batch.slice(at, to - at)
             at = to
 
