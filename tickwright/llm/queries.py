@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import fertility, secrets, signature_trees, suffix_arrays, super_kmers, toxicity
+from tickwright.llm import fertility, grammar, merkle, secrets, signature_trees, suffix_arrays, super_kmers, toxicity
+from tickwright.session import fresh_dir
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,3 +56,15 @@ def repeated_byte_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of texts that share nine tenths of their three-word shingles, directly or through others."""
     return signature_trees.groups(documents(spark, folder), 3, 90).select("doc_id", "n_shingles", "component_id")
+
+
+def grammar_compressed_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place, length and checksum in the compressed id files, as read back from them."""
+    path = fresh_dir(spark, "token-ids")
+    grammar.write_ids(documents(spark, folder), path, tokenizer_file("word_bpe_49k.json"), end=2)
+    return grammar.read_ids(spark, path, with_ids=False)
+
+
+def merkle_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's hash tree, that of an edited text, and how alike they and the next document's are."""
+    return merkle.compare_with_edits(documents(spark, folder))
