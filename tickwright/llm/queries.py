@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import fertility, grammar, merkle, secrets, signature_trees, suffix_arrays, super_kmers, toxicity
+from tickwright.llm import fertility, grammar, merkle, mixing, pieces, secrets, signature_trees, suffix_arrays, super_kmers, toxicity
 from tickwright.session import fresh_dir
 
 
@@ -68,3 +68,18 @@ def grammar_compressed_ids(spark: SparkSession, folder: str) -> DataFrame:
 def merkle_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's hash tree, that of an edited text, and how alike they and the next document's are."""
     return merkle.compare_with_edits(documents(spark, folder))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's slot when sources are mixed by the square roots of their sizes."""
+    docs = documents(spark, folder)
+    if not docs.head(1):
+        return docs.select("doc_id", "source", F.lit(0).cast("long").alias("mix_slot"), F.lit(0).cast("long").alias("mix_offset"))
+    return mixing.place(docs, mixing.natural_weights(docs)).select("doc_id", "source", "mix_slot", "mix_offset")
+
+
+def piece_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's best segmentations into pieces, and the digest of what the best decodes to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    decoded = pieces.decode(pieces.encode(documents(spark, folder), model, keep=["doc_id"]), model)
+    return decoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", "alternatives", F.sha2("decoded", 256).alias("decoded_sha256"))
