@@ -60,14 +60,13 @@ def test_market_chart_round_trip_aligns_like_a_join(spark, p, m, v):
 
     body = json.dumps({"prices": as_list(p), "market_caps": as_list(m), "total_volumes": as_list(v)})
     df = spark.createDataFrame([(1, "coin", "usd", T0, body)], schemas.CHART_PAYLOADS)
-    got = sorted(
-        tuple(r) for r in market_chart.decode_market_chart(df).select("ts_ms", "price_usd", "market_cap_usd", "volume_usd").collect()
-    )
-    expected = sorted(
+    columns = ("ts_ms", "price_usd", "market_cap_usd", "volume_usd")
+    got = [tuple(r) for r in market_chart.decode_market_chart(df).select(*columns).collect()]
+    expected = [
         (T0 + a * 86_400_000, pa, mb, vc)
         for a, pa in p
         for b, mb in m
         for c, vc in v
         if a == b == c
-    )
-    assert got == expected
+    ]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)

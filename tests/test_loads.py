@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 
-from builders import bar, coin_bars, kline, page, pages
+from builders import bar, coin_bars, kline, local_of_ms, page, pages
 from tickwright import schemas
 from tickwright.plans import load
 from tickwright.plans.store import EmptyReplacementError, TableStore
@@ -114,14 +115,49 @@ def test_conform_binds_by_name_and_fills_missing(spark):
     assert (r["venue"], r["symbol"], r["close"], r["open"]) == ("V", "S", 2.0, None)
 
 
-def test_load_bars_rebuilds_an_empty_target_then_appends(spark, store):
+def test_empty_target_loads_from_history_start_and_nothing_new_writes_nothing(spark, store):
+    assert load.incremental_load(store, pages(spark, [page(3, "V", "S", T0, "[]")]), AS_OF).count() == 0
+    assert not store.has("coin_bars")
     first = pages(spark, [page(1, "V", "S", T0 + 3 * H, hours(3))])
-    assert load.load_bars(store, first, AS_OF).count() == 3
+    assert load.incremental_load(store, first, AS_OF).count() == 3
     later = pages(spark, [page(2, "V", "S", T0 + 5 * H, hours(5))])
-    assert sorted(r["open_ms"] for r in load.load_bars(store, later, AS_OF).collect()) == [T0 + 3 * H, T0 + 4 * H]
+    assert sorted(r["open_ms"] for r in load.incremental_load(store, later, AS_OF).collect()) == [T0 + 3 * H, T0 + 4 * H]
     assert store.read("coin_bars", schemas.COIN_BARS).count() == 5
-    with pytest.raises(EmptyReplacementError):
-        load.load_bars(TableStore(spark, store.root + "-empty"), pages(spark, [page(3, "V", "S", T0, "[]")]), AS_OF)
+
+
+def test_one_bad_page_is_quarantined_once_and_stops_no_load(spark, store):
+    good = hours(1)[0]
+    wrong = {10: "[null]", 11: json.dumps([good, None]), 12: "[] xyz", 13: json.dumps([[*good[:1], "NaN", *good[2:]]])}
+    wrong |= {14: json.dumps([[*good[:8], "1e30", *good[9:]]]), 15: json.dumps([[*good[:1], "3d", *good[2:]]]), 16: "[],[]", 17: "[]]"}
+    landed = pages(spark, [page(i, "BAD", "S", T0 + 9 * H, body) for i, body in wrong.items()] + [page(1, "V", "S", T0 + 3 * H, hours(3)), page(18, "V", "S", T0 - 9 * H, "[null]")])
+    assert {r["venue"] for r in load.incremental_load(store, landed, AS_OF).collect()} == {"V"}
+    assert load.incremental_load(store, landed, AS_OF).count() == 0
+    listed = sorted(r["page_id"] for r in store.read("coin_bars_quarantine", schemas.KLINE_QUARANTINE).collect())
+    assert listed == [*wrong, 18]
+
+
+def test_interrupted_append_leaves_no_rows(spark, store):
+    first = pages(spark, [page(1, "V", "S", T0 + 3 * H, hours(3))])
+    load.incremental_load(store, first, AS_OF)
+    rows = store.read("coin_bars", schemas.COIN_BARS)
+    rows.write.parquet(f"{store.root}/_staging/half")  # as if the process had ended before publishing
+    later = pages(spark, [page(2, "V", "S", T0 + 5 * H, hours(5))])
+    load.incremental_load(store, later, AS_OF)
+    assert sorted(r["open_ms"] for r in store.read("coin_bars", schemas.COIN_BARS).collect()) == [T0 + i * H for i in range(5)]
+
+
+def test_attached_rows_are_read_in_place(spark, store):
+    store.attach("coin_bars", coin_bars(spark, [bar("V", "S", T0, 1, 1, 1, 1, 1)]))
+    added = load.incremental_load(store, pages(spark, [page(1, "V", "S", T0 + 3 * H, hours(3))]), AS_OF)
+    assert added.count() == 2 and store.read("coin_bars", schemas.COIN_BARS).count() == 3
+
+
+def test_backfill_appends_what_is_lacking_before_the_mark(spark, store):
+    while_open = bar("V", "S", T0 + H, 9, 9, 9, 9, 9, loaded=local_of_ms(T0 + H + 60_000))
+    store.seed("coin_bars", coin_bars(spark, [while_open, bar("V", "S", T0 + 3 * H, 1, 1, 1, 1, 1)]))
+    landed = pages(spark, [page(1, "V", "S", T0 + 6 * H, hours(6)), page(2, "NEW", "S", T0 + 6 * H, hours(6))])
+    assert sorted(r["open_ms"] for r in load.backfill(store, landed, AS_OF).collect()) == [T0, T0 + H, T0 + 2 * H]
+    assert load.backfill(store, landed, AS_OF).count() == 0
 
 
 def test_refresh_stops_at_first_failing_step_and_keeps_earlier_writes(spark, store, sf001):

@@ -70,7 +70,7 @@ def test_stream_resumes_and_matches_batch(spark, run_dir, seeded):
     land(spark, landing, 2, batches[2])
     ingest_pages_stream(spark, landing, seeded, checkpoint, max_files_per_trigger=1).awaitTermination()
 
-    appended = stream_appended(spark, seeded)
+    appended = stream_appended(seeded)
     got = sorted(tuple(r) for r in appended.drop("load_datetime_est").collect())
     assert got == batch_result(spark, run_dir + "/batch")
     assert appended.groupBy(*KEY).count().where("count > 1").count() == 0
@@ -97,6 +97,16 @@ def test_stream_survives_a_failed_batch(spark, run_dir, seeded):
     with pytest.raises(Exception):
         ingest_pages_stream(spark, landing, seeded, checkpoint, max_files_per_trigger=1, clock=failing_clock).awaitTermination()
     ingest_pages_stream(spark, landing, seeded, checkpoint, max_files_per_trigger=1, clock=lambda: AS_OF).awaitTermination()
-    got = sorted(tuple(r) for r in stream_appended(spark, seeded).drop("load_datetime_est").collect())
+    got = sorted(tuple(r) for r in stream_appended(seeded).drop("load_datetime_est").collect())
     assert got == batch_result(spark, run_dir + "/batch")
     assert seeded.read("coin_bars", schemas.COIN_BARS).groupBy(*KEY).count().where("count > 1").count() == 0
+
+
+def test_order_and_number_of_files_do_not_matter(spark, run_dir, seeded):
+    landing = run_dir + "/landing"
+    os.makedirs(landing)
+    for i, rows in enumerate(reversed(landed_pages())):
+        land(spark, landing, i, rows)
+    ingest_pages_stream(spark, landing, seeded, run_dir + "/checkpoint", max_files_per_trigger=1).awaitTermination()
+    got = sorted(tuple(r) for r in stream_appended(seeded).drop("load_datetime_est").collect())
+    assert got == batch_result(spark, run_dir + "/batch")

@@ -4,8 +4,8 @@ Each function takes a ``SparkSession`` and the folder holding the landed
 tables (``coin_bars``, ``kline_pages``, ``equity_daily``, ``equity_hourly``,
 ``chart_payloads``, ``coin_equity_pairs`` as Parquet) and returns the job's
 result as a DataFrame. Jobs that write do so into a fresh table store under
-the session's shared work folder (``spark.checkpoint.dir``), seeded from the
-landed tables, and return what they wrote.
+the session's shared work folder (``spark.checkpoint.dir``), where stored rows
+are read in place, and return what they wrote.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def _store(spark: SparkSession, label: str) -> TableStore:
 
 def _seeded_store(spark: SparkSession, folder: str, label: str) -> TableStore:
     store = _store(spark, label)
-    store.seed("coin_bars", _src(spark, folder, "coin_bars"))
+    store.attach("coin_bars", _stored_bars(spark, folder))
     return store
 
 
@@ -191,8 +191,10 @@ def series_freshness_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_kline_pages_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed bars of every valid landed exchange page."""
-    return klines.decode_kline_pages(_src(spark, folder, "kline_pages"))
+    """Typed bars of every valid landed exchange page; the others go to quarantine."""
+    pages = _src(spark, folder, "kline_pages")
+    load.quarantine(_store(spark, "decode-pages"), "kline_quarantine", klines.invalid_kline_pages(pages))
+    return klines.decode_kline_pages(pages)
 
 
 def invalid_kline_pages_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,8 +209,10 @@ def kline_history_range_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_market_chart_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Price, cap and volume rows of every valid market-chart payload."""
-    return market_chart.decode_market_chart(_src(spark, folder, "chart_payloads"))
+    """Price, cap and volume rows of every valid market-chart payload; the others go to quarantine."""
+    payloads = _src(spark, folder, "chart_payloads")
+    load.quarantine(_store(spark, "decode-charts"), "chart_quarantine", market_chart.invalid_chart_payloads(payloads))
+    return market_chart.decode_market_chart(payloads)
 
 
 def invalid_chart_payloads_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,11 +236,16 @@ def load_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crypto_incremental_load_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Append new closed bars to a copy of the stored table; returns the appended rows."""
+    """Append new closed bars beside the stored table; returns the appended rows."""
     store = _seeded_store(spark, folder, "incremental-load")
     return load.incremental_load(store, _src(spark, folder, "kline_pages"), AS_OF)
 
 
+def coin_bar_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Append bars that the stored table lacks before its marks; returns the appended rows."""
+    return load.backfill(_seeded_store(spark, folder, "backfill"), _src(spark, folder, "kline_pages"), AS_OF)
+
+
 def crypto_full_load_job(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the stored bar table from all landed pages; returns the new table."""
     store = _store(spark, "full-load")
@@ -248,7 +257,7 @@ def crypto_stream_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     store = _seeded_store(spark, folder, "stream-ingest")
     query = ingest_pages_stream(spark, landed_files(folder, "kline_pages"), store, checkpoint=f"{store.root}/_checkpoint")
     query.awaitTermination()
-    return stream_appended(spark, store)
+    return stream_appended(store)
 
 
 def equity_daily_reload_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,7 +289,7 @@ def rebuild_marts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scheduled_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the weekday refresh on a copy of the stored bars; returns rows per table."""
+    """Run the weekday refresh with new bars beside the stored ones; returns rows per table."""
     store = _seeded_store(spark, folder, "refresh")
     return refresh.scheduled_refresh(
         store,

@@ -66,7 +66,7 @@ REPEATED_LOCAL_HOURS_SQL = (
 def coin_bar_gaps(canonical: DataFrame, tz: str = NEW_YORK) -> DataFrame:
     """Runs of missing hours between consecutive canonical bars of each series.
 
-    One row per pair of consecutive bars more than an hour apart: the open
+    One row per pair of consecutive bars at least two hours apart: the open
     times around the gap, the first and last missing hour (epoch and New
     York time) and how many whole hours are missing. The window is
     partitioned by series over deduplicated bars, which the calendar bounds
@@ -74,30 +74,33 @@ def coin_bar_gaps(canonical: DataFrame, tz: str = NEW_YORK) -> DataFrame:
     """
     by_time = Window.partitionBy("venue", "symbol").orderBy("open_ms")
     with_next = canonical.select("venue", "symbol", "open_ms", F.lead("open_ms").over(by_time).alias("next_open_ms"))
-    gaps = with_next.where(F.col("next_open_ms") - F.col("open_ms") > F.lit(HOUR_MS))
+    gaps = with_next.where(F.col("next_open_ms") - F.col("open_ms") >= F.lit(2 * HOUR_MS))
+    missing = (F.floor((F.col("next_open_ms") - F.col("open_ms")) / F.lit(HOUR_MS)) - F.lit(1)).cast("long")
+    last = F.col("open_ms") + missing * F.lit(HOUR_MS)
     return gaps.select(
         "venue",
         "symbol",
         F.col("open_ms").alias("before_open_ms"),
         F.col("next_open_ms").alias("after_open_ms"),
         (F.col("open_ms") + F.lit(HOUR_MS)).alias("first_missing_ms"),
-        (F.col("next_open_ms") - F.lit(HOUR_MS)).alias("last_missing_ms"),
+        last.alias("last_missing_ms"),
         local_from_epoch_ms(F.col("open_ms") + F.lit(HOUR_MS), tz).alias("first_missing_est"),
-        local_from_epoch_ms(F.col("next_open_ms") - F.lit(HOUR_MS), tz).alias("last_missing_est"),
-        (F.floor((F.col("next_open_ms") - F.col("open_ms")) / F.lit(HOUR_MS)) - F.lit(1)).cast("long").alias("missing_hours"),
+        local_from_epoch_ms(last, tz).alias("last_missing_est"),
+        missing.alias("missing_hours"),
     )
 
 
+_LAST_MISSING = f"(open_ms + ((next_open_ms - open_ms) // {HOUR_MS} - 1) * {HOUR_MS})"
 # Reference SQL (DuckDB) for coin_bar_gaps.
 COIN_BAR_GAPS_SQL = (
     f"WITH {canonical_bars_cte(columns=())}, nxt AS (SELECT venue, symbol, open_ms, "
     "lead(open_ms) OVER (PARTITION BY venue, symbol ORDER BY open_ms) AS next_open_ms FROM canonical) "
     "SELECT venue, symbol, open_ms AS before_open_ms, next_open_ms AS after_open_ms, "
-    f"open_ms + {HOUR_MS} AS first_missing_ms, next_open_ms - {HOUR_MS} AS last_missing_ms, "
+    f"open_ms + {HOUR_MS} AS first_missing_ms, {_LAST_MISSING} AS last_missing_ms, "
     f"{sqltext.local_from_ms(f'open_ms + {HOUR_MS}')} AS first_missing_est, "
-    f"{sqltext.local_from_ms(f'next_open_ms - {HOUR_MS}')} AS last_missing_est, "
+    f"{sqltext.local_from_ms(_LAST_MISSING)} AS last_missing_est, "
     f"CAST((next_open_ms - open_ms) // {HOUR_MS} - 1 AS BIGINT) AS missing_hours "
-    f"FROM nxt WHERE next_open_ms - open_ms > {HOUR_MS}"
+    f"FROM nxt WHERE next_open_ms - open_ms >= {2 * HOUR_MS}"
 )
 
 

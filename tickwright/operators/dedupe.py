@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from tickwright.schemas import COIN_BARS
 
 BAR_KEY = ("venue", "symbol", "open_ms")
-_TIE_ORDER = ("load_datetime_est", "volume") + tuple(
-    f.name for f in COIN_BARS.fields if f.name not in BAR_KEY + ("load_datetime_est", "volume")
-)
+# Columns that most callers keep come first, so that they all choose the same values.
+_FIRST = ("load_datetime_est", "volume", "open_time_est", "close")
+_TIE_ORDER = _FIRST + tuple(f.name for f in COIN_BARS.fields if f.name not in BAR_KEY + _FIRST)
 
 
 def closed_rows(bars: DataFrame) -> DataFrame:

@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 
 from tickwright.functions import sqltext
 from tickwright.functions.timeconv import local_literal
-from tickwright.operators.joins import broadcast_if, broadcast_if_small
+from tickwright.operators.dedupe import closed_rows
+from tickwright.operators.joins import broadcast_if_small
 from tickwright.plans.store import TableStore
-from tickwright.schemas import COIN_BARS
+from tickwright.schemas import COIN_BARS, DAILY_MARKET_CAP, EQUITY_DAILY, EQUITY_HOURLY, conform
 from tickwright.session import work_root
 from tickwright.sources import klines
-from tickwright.sources.equity import normalize_equity_daily, normalize_equity_hourly
+from tickwright.sources.equity import normalize_equity_daily, normalize_equity_hourly, normalize_headers
 from tickwright.sources.market_chart import (
     CHART_CHECKED_CTE,
     chart_decoded_cte,
@@ -62,46 +63,32 @@ def high_water_mark(stored: DataFrame, pages: DataFrame, default_ms: int = HISTO
     )
 
 
-# Largest number of page series whose names are pushed into the stored-table scan.
-SERIES_FILTER_MAX = 1000
+def stored_for_pages(stored: DataFrame, pages: DataFrame) -> DataFrame:
+    """Stored rows of the series that the pages name."""
+    return stored.join(broadcast_if_small(pages.select("venue", "symbol").distinct()), ["venue", "symbol"], "left_semi")
 
 
-def stored_for_pages(stored: DataFrame, pages: DataFrame, max_series: int = SERIES_FILTER_MAX) -> DataFrame:
-    """Stored rows of the series the pages name, pruned at the scan when few.
+def pages_after_marks(stored: DataFrame | None, pages: DataFrame, default_ms: int = HISTORY_START_MS) -> DataFrame:
+    """Pages that can hold a new bar, each with its series' ``mark``.
 
-    The distinct series of the pages are read (venue and symbol only, at most
-    ``max_series + 1`` of them); when they fit, their names become ``IN``
-    filters that reach the Parquet scan, so row groups of other series are
-    skipped in a table written in series order. A semi-join keeps it exact.
+    The marks (one row per series) are checkpointed to the shared folder, so
+    the stored table is aggregated once.
     """
-    series = pages.select("venue", "symbol").distinct()
-    few = series.limit(max_series + 1).collect()
-    if len(few) <= max_series:
-        venues = sorted({r["venue"] for r in few if r["venue"] is not None})
-        symbols = sorted({r["symbol"] for r in few if r["symbol"] is not None})
-        stored = stored.where(F.col("venue").isin(venues) & F.col("symbol").isin(symbols))
-        return stored.join(broadcast_if(series, True), ["venue", "symbol"], "left_semi")
-    return stored.join(broadcast_if_small(series), ["venue", "symbol"], "left_semi")
+    if stored is None:
+        return pages.withColumn("mark", F.lit(default_ms)).where(F.col("fetched_ms") > F.lit(default_ms))
+    work_root(stored.sparkSession)
+    return with_marks(pages, high_water_marks(stored_for_pages(stored, pages)).checkpoint(), default_ms)
 
 
-def pages_after_marks(stored: DataFrame | None, pages: DataFrame, default_ms: int = HISTORY_START_MS) -> DataFrame:
-    """Pages that can hold a new bar, each with its series' ``mark``.
+def with_marks(pages: DataFrame, marks: DataFrame, default_ms: int = HISTORY_START_MS) -> DataFrame:
+    """Pages that can hold a bar from their series' mark on, each with that ``mark``.
 
     A kept bar opens at or after the mark and closed before its page was
     fetched, so a page fetched at or before the mark holds none and is not
-    parsed. The marks (one row per series) are checkpointed to the shared
-    folder, so the stored table is aggregated once, and broadcast only when
-    the series count is checked to be small.
+    parsed. The marks are broadcast only when the series are checked to be few.
     """
-    if stored is None:
-        marked = pages.withColumn("mark", F.lit(default_ms))
-    else:
-        work_root(stored.sparkSession)
-        marks = broadcast_if_small(high_water_marks(stored_for_pages(stored, pages)).checkpoint())
-        marked = pages.join(marks, ["venue", "symbol"], "left").withColumn(
-            "mark", F.coalesce(F.col("mark"), F.lit(default_ms))
-        )
-    return marked.where(F.col("fetched_ms") > F.col("mark"))
+    marked = pages.join(broadcast_if_small(marks), ["venue", "symbol"], "left")
+    return marked.withColumn("mark", F.coalesce("mark", F.lit(default_ms))).where(F.col("fetched_ms") > F.col("mark"))
 
 
 def new_bars(
@@ -145,10 +132,14 @@ def load_summary(stored: DataFrame, appended: DataFrame) -> DataFrame:
     )
 
 
-def quarantine(store: TableStore, name: str, invalid: DataFrame) -> DataFrame:
-    """Append invalid inputs to the quarantine table ``name``
-    (``schemas.KLINE_QUARANTINE`` or ``schemas.CHART_QUARANTINE`` rows)."""
-    return store.append(name, invalid)
+def quarantine(store: TableStore, name: str, invalid: DataFrame, batch: str | None = None) -> DataFrame:
+    """Append invalid inputs to the quarantine table ``name``, each once however often it is met.
+
+    The first column of ``invalid`` (``schemas.KLINE_QUARANTINE`` or
+    ``schemas.CHART_QUARANTINE`` rows) identifies an input.
+    """
+    known = store.read(name, invalid.schema).select(invalid.columns[0])
+    return store.append(name, invalid.join(known, invalid.columns[0], "left_anti").select(*invalid.columns), batch=batch)
 
 
 def incremental_load(
@@ -156,12 +147,12 @@ def incremental_load(
 ) -> DataFrame:
     """Append newly closed bars to ``table``; returns the appended rows.
 
-    Invalid pages go to ``{table}_quarantine``. Nothing is written when no
-    bar is new.
+    A missing or empty table starts at the history start. Invalid pages go to
+    ``{table}_quarantine``. Nothing is written when no bar is new.
     """
-    marked = pages_after_marks(store.read(table, COIN_BARS), pages)
-    quarantine(store, f"{table}_quarantine", klines.invalid_kline_pages(marked.drop("mark")))
-    return store.append(table, bars_beyond_marks(marked, as_of), sort_by=list(BAR_ORDER))
+    quarantine(store, f"{table}_quarantine", klines.invalid_kline_pages(pages))
+    bars = new_bars(store.read(table, COIN_BARS), pages, as_of)
+    return store.append(table, conform(bars, COIN_BARS), sort_by=list(BAR_ORDER))
 
 
 def full_load(
@@ -173,35 +164,40 @@ def full_load(
     qualifies.
     """
     quarantine(store, f"{table}_quarantine", klines.invalid_kline_pages(pages))
-    return store.replace(table, new_bars(None, pages, as_of), sort_by=list(BAR_ORDER))
+    return store.replace(table, conform(new_bars(None, pages, as_of), COIN_BARS), sort_by=list(BAR_ORDER))
 
 
-def load_bars(
-    store: TableStore, pages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, table: str = "coin_bars"
-) -> DataFrame:
-    """Load bars the way the refresh does: a full rebuild when ``table`` is
-    missing or empty (refusing an empty result), else an incremental append.
+def lacking_bars(stored: DataFrame, pages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Closed bars that the pages hold before their series' mark but the stored table lacks.
 
-    Only a missing or empty table selects the full load; a table that fails
-    to read raises instead of being rebuilt.
+    A bar that was stored only while still open counts as lacking. Series
+    without stored rows and bars from the mark on are left to the incremental
+    load.
     """
-    if store.read(table, COIN_BARS).isEmpty():
-        return full_load(store, pages, as_of, table)
-    return incremental_load(store, pages, as_of, table)
+    marks = high_water_marks(stored_for_pages(stored, pages)).withColumnRenamed("mark", "next")
+    candidates = new_bars(None, pages, as_of).where(F.col("close_time_est") < F.col("load_datetime_est"))
+    before = candidates.join(broadcast_if_small(marks), ["venue", "symbol"]).where(F.col("open_ms") < F.col("next")).drop("next")
+    held = closed_rows(stored_for_pages(stored, pages)).select(*BAR_ORDER)
+    return before.join(held, list(BAR_ORDER), "left_anti").select(*COIN_BARS.fieldNames())
+
+
+def backfill(store: TableStore, pages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, table: str = "coin_bars") -> DataFrame:
+    """Append the bars that ``table`` lacks before its marks; returns them. A repeated run appends nothing."""
+    return store.append(table, conform(lacking_bars(store.read(table, COIN_BARS), pages, as_of), COIN_BARS), sort_by=list(BAR_ORDER))
 
 
 def reload_equity_daily(
     store: TableStore, export: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, table: str = "equity_daily"
 ) -> DataFrame:
-    """Replace the typed daily equity table from the landed export."""
-    return store.replace(table, normalize_equity_daily(export, as_of), sort_by=["ticker", "date_est"])
+    """Replace the typed daily equity table from the landed export, whose headers may be raw."""
+    return store.replace(table, conform(normalize_equity_daily(normalize_headers(export), as_of), EQUITY_DAILY), sort_by=["ticker", "date_est"])
 
 
 def reload_equity_hourly(
     store: TableStore, export: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, table: str = "equity_hourly"
 ) -> DataFrame:
-    """Replace the typed hourly equity table from the landed export."""
-    return store.replace(table, normalize_equity_hourly(export, as_of), sort_by=["ticker", "open_time_est"])
+    """Replace the typed hourly equity table from the landed export, whose headers may be raw."""
+    return store.replace(table, conform(normalize_equity_hourly(normalize_headers(export), as_of), EQUITY_HOURLY), sort_by=["ticker", "open_time_est"])
 
 
 def market_chart_rows(payloads: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -222,7 +218,7 @@ def reload_market_chart(
 ) -> DataFrame:
     """Replace the daily market-cap table; error payloads go to quarantine."""
     quarantine(store, f"{table}_quarantine", invalid_chart_payloads(payloads))
-    return store.replace(table, market_chart_rows(payloads, as_of), sort_by=["coin_id", "date_est"])
+    return store.replace(table, conform(market_chart_rows(payloads, as_of), DAILY_MARKET_CAP), sort_by=["coin_id", "date_est"])
 
 
 def new_bars_cte(stored: str | None = "coin_bars", as_of_sql: str = sqltext.AS_OF_SQL) -> str:

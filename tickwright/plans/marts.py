@@ -18,7 +18,6 @@ from tickwright.operators.dedupe import DAILY_COLUMNS, OHLCV_COLUMNS, canonical_
 from tickwright.operators.resample import daily_bars_cte, session_bars_cte
 from tickwright.operators.staging import stage_equity_daily_cte, stage_equity_hourly_cte, staged_bars_cte
 from tickwright.plans.store import TableStore
-from tickwright.session import work_root
 from tickwright.sources.equity import typed_equity_daily_cte, typed_equity_hourly_cte
 
 STAGING_MODELS = ("stage_coin_bars", "stage_equity_daily", "stage_equity_hourly")
@@ -65,11 +64,10 @@ def rebuild_marts(
     catalog as ``database.<mart>``.
     """
     canonical = dedupe_coin_bars(coin_bars)
-    # Bars of paired series feed two marts: deduplicate them once and keep the
-    # result in the shared checkpoint folder rather than recomputing it.
-    work_root(store.spark)
+    # Deduplicated once for all marts; the staging view stays over the raw table.
+    bars = store.replace("_canonical_bars", dedupe_coin_bars(coin_bars, DAILY_COLUMNS), allow_empty=True)
     small = align.pairs_are_small(pairs)
-    paired = dedupe_coin_bars(align.paired_only(coin_bars, pairs, small), OHLCV_COLUMNS).checkpoint()
+    paired = align.paired_only(bars, pairs, small)
     views = {
         "stage_coin_bars": store.publish_view("stage_coin_bars", staging.with_calendar(canonical)),
         "stage_equity_daily": store.publish_view("stage_equity_daily", staging.stage_equity_daily(equity_daily)),
@@ -79,7 +77,7 @@ def rebuild_marts(
     def put(name: str, df: DataFrame) -> DataFrame:
         return store.replace(name, df, sort_by=MART_ORDER[name], allow_empty=True)
 
-    daily = put("coin_daily_bars", resample.daily_bars(dedupe_coin_bars(coin_bars, DAILY_COLUMNS)))
+    daily = put("coin_daily_bars", resample.daily_bars(bars))
     marts = {
         "coin_daily_bars": daily,
         "coin_200w_moving_average": put("coin_200w_moving_average", indicators.moving_average_200w(daily)),

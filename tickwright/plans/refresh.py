@@ -1,7 +1,7 @@
 """The weekday evening refresh as one Spark job.
 
-In order: load new closed coin bars from the landed pages (a full rebuild
-when the bar table is missing or empty, else an append), replace both
+In order: append new closed coin bars from the landed pages (nothing when
+there are none), replace both
 typed equity tables from their exports, then rebuild every staging view and
 mart over the updated tables. A failing step raises and stops the job;
 tables already written stay written. The market-chart table is refreshed by
@@ -28,7 +28,7 @@ def scheduled_refresh(
     as_of: dt.datetime = load.DEFAULT_AS_OF,
 ) -> DataFrame:
     """Run the refresh against ``store``; returns (name, rows) per written table."""
-    load.load_bars(store, pages, as_of)
+    load.incremental_load(store, pages, as_of)
     equity_daily = load.reload_equity_daily(store, equity_daily_export, as_of)
     equity_hourly = load.reload_equity_hourly(store, equity_hourly_export, as_of)
     coin_bars = store.read("coin_bars", COIN_BARS)

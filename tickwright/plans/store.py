@@ -1,11 +1,12 @@
 """A folder of named Parquet tables that the loaders append to and replace.
 
-Loads and reloads go through a staged copy under the store, so a replacement
-is never read while it is overwritten, an empty replacement is refused before
-the old table is touched, and the staged copy cuts the lineage of what
-follows. Appends add files only; readers see whole committed batches. Marts,
-which may be empty and never read themselves, are written straight from
-their plans.
+A table is a folder of generations, and a generation a folder of batches. Every
+write goes to a staging folder first and appears by one rename: an append as a
+new batch of the current generation, a replacement as a new generation, of
+which the last counts. So an interrupted write leaves the table as it was, and
+rows are written once. Rows that lie elsewhere can be attached and are then
+read in place. Generations that this store object wrote are removed once
+replaced; older ones stay until whoever owns the folder removes them.
 """
 
 from __future__ import annotations
@@ -15,8 +16,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tickwright.sources.tables import read_if_exists
-
 
 class EmptyReplacementError(RuntimeError):
     """Raised when a replacement batch holds no rows; the old table is kept."""
@@ -28,76 +27,111 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.attached: dict[str, DataFrame] = {}
+        self._made: set[str] = set()
+
+    def _at(self, path: str):
+        """The folder's file system and its path there."""
+        there = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return there.getFileSystem(self.spark._jsc.hadoopConfiguration()), there
+
+    def _folders(self, path: str) -> list[str]:
+        files, there = self._at(path)
+        return sorted(f.getPath().getName() for f in files.listStatus(there)) if files.exists(there) else []
+
+    def _publish(self, staged: str, path: str) -> None:
+        files, there = self._at(path)
+        files.mkdirs(there.getParent())
+        if not files.rename(self._at(staged)[1], there):
+            raise OSError(f"cannot publish {path}")
+
+    def _remove(self, path: str) -> None:
+        files, there = self._at(path)
+        files.delete(there, True)
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """The table's current generation."""
+        generations = self._folders(f"{self.root}/{name}")
+        return f"{self.root}/{name}/{generations[-1] if generations else 'g000000'}"
 
-    def _staging_path(self, name: str) -> str:
-        return f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+    def has(self, name: str) -> bool:
+        """Whether the table was ever written here."""
+        return bool(self._folders(f"{self.root}/{name}"))
 
-    def read(self, name: str, schema: T.StructType) -> DataFrame:
-        """The table, or an empty one with ``schema`` if it was never written."""
-        return read_if_exists(self.spark, self.path(name), schema)
+    def _files(self, path: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
-    def stage(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` once to a fresh staging folder and read it back."""
-        path = self._staging_path(name)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+    def attach(self, name: str, df: DataFrame) -> None:
+        """Takes ``df`` as the table's first rows, read where they are; the next replacement drops them."""
+        self.attached[name] = df
 
-    def append(self, name: str, df: DataFrame, sort_by: list[str] | None = None) -> DataFrame:
-        """Append ``df`` to the table; returns the appended rows as staged.
+    def read(self, name: str, schema: T.StructType, batches: str = "") -> DataFrame:
+        """The table, or an empty one with ``schema`` if it was never written.
 
-        Nothing is written when ``df`` is empty. ``sort_by`` orders rows
-        within each appended file, which keeps Parquet statistics selective.
+        With ``batches``, only the rows of appended batches whose name begins so.
+        """
+        path = self.path(name)
+        found = [f"{path}/{batch}" for batch in self._folders(path) if batch.startswith(batches)]
+        parts = [self._files(path if not batches else f"{path}/{batches}*", schema)] if found else []
+        if name in self.attached and not batches:
+            parts.insert(0, self.attached[name].select(*schema.fieldNames()))
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def append(self, name: str, df: DataFrame, sort_by: list[str] | None = None, batch: str | None = None) -> DataFrame:
+        """Appends ``df`` to the table in one step; returns the appended rows. Without rows nothing is written.
+
+        ``sort_by`` orders rows within each file, which keeps Parquet statistics
+        selective. A named ``batch`` that is already there is not written again.
         """
-        staged = self.stage(name, df)
-        if staged.isEmpty():
-            return staged
-        out = staged.sortWithinPartitions(*sort_by) if sort_by else staged
-        out.write.mode("append").parquet(self.path(name))
-        return staged
-
-    def replace(
-        self, name: str, df: DataFrame, sort_by: list[str] | None = None, allow_empty: bool = False
-    ) -> DataFrame:
-        """Replace the table in full with ``df``.
-
-        Unless ``allow_empty``, the batch is staged first and a batch with no
-        rows leaves the old table as it was and raises ``EmptyReplacementError``;
-        ``df`` must never read the table it replaces when ``allow_empty`` is set.
-        ``sort_by`` orders the written files (a range-partitioned sort).
+        target = f"{self.path(name)}/{batch or 'batch-' + uuid.uuid4().hex}"
+        files, there = self._at(target)
+        if not files.exists(there):
+            staged = f"{self.root}/_staging/{uuid.uuid4().hex}"
+            (df.sortWithinPartitions(*sort_by) if sort_by else df).write.parquet(staged)
+            if self._files(staged, df.schema).isEmpty():
+                self._remove(staged)
+                return self.spark.createDataFrame([], df.schema)
+            self._publish(staged, target)
+        return self._files(target, df.schema)
+
+    def replace(self, name: str, df: DataFrame, sort_by: list[str] | None = None, allow_empty: bool = False) -> DataFrame:
+        """Replaces the table in full with ``df``, which may read the old one; returns the new table.
+
+        Unless ``allow_empty``, a batch without rows leaves the old table as it
+        was and raises ``EmptyReplacementError``. ``sort_by`` orders the written
+        files (a range-partitioned sort).
         """
-        if allow_empty:
-            # Nothing to refuse: write straight from the plan, which never reads this table.
-            staged = df
-        else:
-            staged = self.stage(name, df)
-            if staged.isEmpty():
-                raise EmptyReplacementError(f"refusing to replace {name!r} with an empty batch")
-        out = staged.orderBy(*sort_by) if sort_by else staged
-        out.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.schema(df.schema).parquet(self.path(name))
+        staged = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        (df.orderBy(*sort_by) if sort_by else df).write.parquet(f"{staged}/rows")
+        if not allow_empty and self._files(staged, df.schema).isEmpty():
+            self._remove(staged)
+            raise EmptyReplacementError(f"refusing to replace {name!r} with an empty batch")
+        old = self.path(name)
+        new = f"{self.root}/{name}/g{int(old[-6:]) + 1:06d}"
+        self._publish(staged, new)
+        self.attached.pop(name, None)
+        if old in self._made:
+            self._remove(old)
+        self._made.add(new)
+        return self._files(new, df.schema)
 
     def seed(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the initial content of table ``name``."""
-        df.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.schema(df.schema).parquet(self.path(name))
-
-    def read_log(self, path: str, schema: T.StructType) -> DataFrame:
-        """Rows of a folder of per-batch subfolders, without the batch column."""
-        return read_if_exists(self.spark, path, schema).select(*schema.fieldNames())
+        return self.replace(name, df, allow_empty=True)
 
     def publish_table(self, name: str, database: str) -> str:
-        """Register table ``name`` in the catalog as ``database.name`` over its folder.
+        """Register table ``name`` in the catalog as ``database.name`` over its current generation.
 
         Creates the database if it does not exist; the table is external, so
-        dropping it from the catalog leaves the files.
+        dropping it from the catalog leaves the files. Publish again after a
+        replacement.
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         qualified = f"`{database}`.`{name}`"
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{self.path(name)}'")
+        self.spark.sql(f"CREATE TABLE {qualified} USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{self.path(name)}'")
         return f"{database}.{name}"
 
     def publish_view(self, name: str, df: DataFrame) -> DataFrame:

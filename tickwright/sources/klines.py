@@ -64,33 +64,46 @@ BAR_COLUMNS = (
 _PARSED = "_klines"
 
 
+# A plain decimal number, as text.
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+# Follows the body inside one outer array: where it does not come second, the body holds more than one JSON value.
+_END = '[["end of body"]]'
+
+
 def _numeric(v: Column) -> Column:
     return v.try_cast("double")
 
 
 def _as_long(v: Column) -> Column:
-    return F.coalesce(v.try_cast("long"), _numeric(v).cast("long"))
+    return F.coalesce(v.try_cast("long"), _numeric(v).try_cast("long"))
 
 
 def with_validity(pages: DataFrame) -> DataFrame:
     """Add the parsed body and a ``reason`` column (NULL for a valid page)."""
-    parsed = F.from_json(F.col("body"), "array<array<string>>")
+    whole = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(f",{_END}]")), "array<array<array<string>>>")
+    parsed = pages.withColumn("_whole", whole).withColumn(_PARSED, F.when(_alone(F.col("_whole")), F.col("_whole")[0])).drop("_whole")
 
-    def all_numeric(e: Column) -> Column:
-        return F.forall(e, lambda v: v.isNotNull() & _numeric(v).isNotNull())
+    def is_number(v: Column) -> Column:
+        return F.coalesce(v.rlike(NUMBER) & (F.abs(_numeric(v)) < float("inf")), F.lit(False))
 
-    return pages.withColumn(_PARSED, parsed).withColumn(
+    def whole_numbers(e: Column) -> Column:
+        return F.array(*[_as_long(e[POSITIONS[name]]) for name in LONG_FIELDS])
+
+    elements = F.col(_PARSED)
+    return parsed.withColumn(
         "reason",
         F.when(F.col("body").isNull(), F.lit("empty body"))
-        .when(F.col(_PARSED).isNull(), F.lit("body is not a JSON array of arrays"))
-        .when(
-            ~F.forall(F.col(_PARSED), lambda e: F.size(e) == F.lit(KLINE_WIDTH)),
-            F.lit("element is not a 12-element array"),
-        )
-        .when(~F.forall(F.col(_PARSED), all_numeric), F.lit("value is not a number")),
+        .when(elements.isNull(), F.lit("body is not a JSON array of arrays"))
+        .when(~F.forall(elements, lambda e: F.coalesce(F.size(e) == KLINE_WIDTH, F.lit(False))), F.lit("element is not a 12-element array"))
+        .when(~F.forall(elements, lambda e: F.forall(e, is_number)), F.lit("value is not a number"))
+        .when(~F.forall(elements, lambda e: F.forall(whole_numbers(e), lambda v: v.isNotNull())), F.lit("time or count is out of range")),
     )
 
 
+def _alone(whole: Column) -> Column:
+    return (F.size(whole) == 2) & F.coalesce(F.get(F.get(F.get(whole, F.lit(1)), F.lit(0)), F.lit(0)) == "end of body", F.lit(False))
+
+
 def decode_kline_pages(pages: DataFrame, tz: str = NEW_YORK, carry: Sequence[str] = ()) -> DataFrame:
     """One typed bar per element of every valid page.
 
@@ -99,15 +112,15 @@ def decode_kline_pages(pages: DataFrame, tz: str = NEW_YORK, carry: Sequence[str
     eight measures as double and trades as bigint, then the page columns named
     in ``carry``. Repeats across pages and bars still open when fetched are kept.
     """
-    valid = with_validity(pages).where(F.col("reason").isNull())
-    exploded = valid.select(
+    # Pages are dropped after the explode: a filter on the reason would be pushed down and parse every body again.
+    exploded = with_validity(pages).select(
         "page_id",
         "venue",
         "symbol",
         "fetched_ms",
         *carry,
-        F.posexplode(F.col(_PARSED)).alias("position", "_k"),
-    )
+        F.posexplode_outer(F.when(F.col("reason").isNull(), F.col(_PARSED))).alias("position", "_k"),
+    ).where(F.col("position").isNotNull())
     k = F.col("_k")
     typed = exploded.select(
         "page_id",
@@ -217,7 +230,7 @@ def _all(list_sql: str, var: str, cond: str) -> str:
 
 
 _ELEMS = "json_extract(body, '$[*]')"
-_VALUE_OK = "v IS NOT NULL AND TRY_CAST(v AS DOUBLE) IS NOT NULL"
+_VALUE_OK = f"coalesce(regexp_matches(v, '{NUMBER}') AND isfinite(TRY_CAST(v AS DOUBLE)), false)"
 
 # DuckDB CTE ``kline_checked``: every page with its reason (NULL when valid).
 KLINE_CHECKED_CTE = (

@@ -2,9 +2,9 @@
 
 A body is a JSON object with three lists of ``[ts_ms, value]`` points:
 ``prices``, ``market_caps`` and ``total_volumes``. The lists are aligned on
-their timestamps (never by position): each list is exploded and the three are
-equi-joined on (fetch_id, ts_ms), so a timestamp missing from any list gives
-no row and repeated timestamps multiply. Values may be NULL and stay so.
+their timestamps (never by position): all points are unpacked once and grouped
+by fetch and timestamp, so a timestamp missing from any list gives no row and
+repeated timestamps multiply. Values may be NULL and stay so.
 """
 
 from __future__ import annotations
@@ -17,22 +17,26 @@ from tickwright.functions.timeconv import local_from_epoch_ms
 from tickwright.session import NEW_YORK
 
 LISTS = {"prices": "price_usd", "market_caps": "market_cap_usd", "total_volumes": "volume_usd"}
-_SCHEMA = "struct<prices: array<array<double>>, market_caps: array<array<double>>, total_volumes: array<array<double>>>"
+_SCHEMA = "array<struct<prices: array<array<double>>, market_caps: array<array<double>>, total_volumes: array<array<double>>, end_of_body: boolean>>"
 _PARSED = "_chart"
+# Follows the body inside one outer array: where it does not come second, the body holds more than one JSON value.
+_END = '{"end_of_body":true}'
 
 
 def _points_ok(points: Column) -> Column:
-    return F.forall(points, lambda p: (F.size(p) == F.lit(2)) & p[0].isNotNull())
+    return F.forall(points, lambda p: F.coalesce((F.size(p) == 2) & F.get(p, F.lit(0)).isNotNull(), F.lit(False)))
 
 
 def with_validity(payloads: DataFrame) -> DataFrame:
     """Add the parsed body and a ``reason`` column (NULL for a valid payload)."""
-    parsed = F.from_json(F.col("body"), _SCHEMA)
+    whole = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(f",{_END}]")), _SCHEMA)
+    alone = (F.size("_whole") == 2) & F.coalesce(F.get(F.col("_whole"), F.lit(1))["end_of_body"], F.lit(False))
     lists = [F.col(_PARSED)[name] for name in LISTS]
     missing = lists[0].isNull() | lists[1].isNull() | lists[2].isNull()
     malformed = ~(_points_ok(lists[0]) & _points_ok(lists[1]) & _points_ok(lists[2]))
     error_status = F.get_json_object("body", "$.status.error_code")
-    return payloads.withColumn(_PARSED, parsed).withColumn(
+    parsed = payloads.withColumn("_whole", whole).withColumn(_PARSED, F.when(alone, F.col("_whole")[0])).drop("_whole")
+    return parsed.withColumn(
         "reason",
         F.when(F.col("body").isNull(), F.lit("empty body"))
         .when(F.col(_PARSED).isNull(), F.lit("body is not a JSON object"))
@@ -51,17 +55,6 @@ def invalid_chart_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-def _points(valid: DataFrame, name: str) -> DataFrame:
-    return valid.select(
-        "fetch_id",
-        F.explode(F.col(_PARSED)[name]).alias("_p"),
-    ).select(
-        "fetch_id",
-        F.col("_p")[0].cast("long").alias("ts_ms"),
-        F.col("_p")[1].alias(LISTS[name]),
-    )
-
-
 def decode_market_chart(payloads: DataFrame, tz: str = NEW_YORK) -> DataFrame:
     """Rows of price, market cap and volume aligned on shared timestamps.
 
@@ -69,20 +62,18 @@ def decode_market_chart(payloads: DataFrame, tz: str = NEW_YORK) -> DataFrame:
     date of ts_ms in ``tz``, so a 00:00 UTC point lands on the previous New
     York day), price_usd, market_cap_usd, volume_usd.
     """
-    valid = with_validity(payloads).where(F.col("reason").isNull())
-    meta = valid.select("fetch_id", "coin_id", "fetched_ms")
-    prices, caps, volumes = (_points(valid, name) for name in LISTS)
-    aligned = prices.join(caps, ["fetch_id", "ts_ms"]).join(volumes, ["fetch_id", "ts_ms"])
-    return aligned.join(meta, "fetch_id").select(
-        "fetch_id",
-        "coin_id",
-        "fetched_ms",
-        "ts_ms",
-        F.to_date(local_from_epoch_ms("ts_ms", tz)).alias("date_est"),
-        "price_usd",
-        "market_cap_usd",
-        "volume_usd",
-    )
+
+    def tagged(name: str) -> Column:
+        return F.transform(F.col(_PARSED)[name], lambda p: F.struct(F.lit(name).alias("list"), p[0].cast("long").alias("ts_ms"), p[1].alias("value")))
+
+    fetch = ("fetch_id", "coin_id", "fetched_ms")
+    points = F.when(F.col("reason").isNull(), F.concat(*map(tagged, LISTS)))
+    unpacked = with_validity(payloads).select(*fetch, F.explode_outer(points).alias("_p")).where(F.col("_p").isNotNull())
+    of_list = [F.collect_list(F.when(F.col("_p.list") == name, F.struct(F.col("_p.value").alias("value")))).alias(name) for name in LISTS]
+    aligned = unpacked.groupBy(*fetch, F.col("_p.ts_ms").alias("ts_ms")).agg(*of_list)
+    for name, column in LISTS.items():
+        aligned = aligned.withColumn(name, F.explode(name)).withColumn(column, F.col(name)["value"])
+    return aligned.select(*fetch, "ts_ms", F.to_date(local_from_epoch_ms("ts_ms", tz)).alias("date_est"), *LISTS.values())
 
 
 def latest_valid_fetch(payloads: DataFrame) -> DataFrame:

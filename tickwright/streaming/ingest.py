@@ -1,33 +1,33 @@
 """Resumable ingest of landed exchange pages with Structured Streaming.
 
-Pages are read from a landing folder as a file stream (in landing order)
-and each micro-batch runs the incremental load against the stored table:
-bars beyond each series' high-water mark that had closed when fetched are
-appended, stamped with the micro-batch's processing time (New York wall
-clock). The marks are read from the target on every micro-batch, so a
-micro-batch replayed after a failure appends nothing already stored, and the
-stream needs no state beyond its checkpoint. Invalid pages are quarantined
-and never stop the stream. With ``availableNow`` the query processes the
-pages already landed and stops.
-
-Each micro-batch's rows are written to a per-batch log folder first and
-appended to the target from there, so the log records what the stream
-appended and the target append reads a materialised batch.
+Pages are read from a landing folder as a file stream, in whatever order they
+land. Each series' high-water mark is taken once, when the stream first starts.
+Every micro-batch then appends the closed bars from that mark on that the target
+does not hold yet, stamped with its processing time (New York wall clock). So
+neither the order of files nor their number in a micro-batch decides which bars
+are stored. Invalid pages are quarantined and never stop the stream.
+
+A micro-batch appears in the target in one step and under its own name, so one
+that is replayed after a stop appends nothing twice. With ``availableNow`` the
+query processes the pages already landed and stops.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 from collections.abc import Callable
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwright.plans.load import new_bars
+from tickwright.plans.load import BAR_ORDER, bars_beyond_marks, high_water_marks, quarantine, with_marks
 from tickwright.plans.store import TableStore
 from tickwright.schemas import COIN_BARS, KLINE_PAGES
-from tickwright.session import NEW_YORK
+from tickwright.session import NEW_YORK, work_root
 from tickwright.sources.klines import invalid_kline_pages
 
 
@@ -36,9 +36,16 @@ def new_york_now() -> dt.datetime:
     return dt.datetime.now(ZoneInfo(NEW_YORK)).replace(tzinfo=None)
 
 
-def log_path(store: TableStore, table: str) -> str:
-    """Folder holding the rows each micro-batch appended to ``table``."""
-    return f"{store.root}/_stream_log/{table}"
+STREAMED = "stream-"
+
+
+def first_marks(store: TableStore, table: str, checkpoint: str) -> DataFrame:
+    """The series' marks as they were when the stream of this checkpoint first started."""
+    name = f"_marks/{table}-{zlib.crc32(checkpoint.encode()):08x}"
+    schema = "venue string, symbol string, mark long"
+    if not store.has(name):
+        store.replace(name, high_water_marks(store.read(table, COIN_BARS)), allow_empty=True)
+    return store.read(name, T.StructType.fromDDL(schema))
 
 
 def ingest_pages_stream(
@@ -64,20 +71,24 @@ def ingest_pages_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     pages = reader.parquet(landing)
 
+    marks = first_marks(store, table, checkpoint)
+    prefix = f"{STREAMED}{zlib.crc32(checkpoint.encode()):08x}"
+    work_root(spark)
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        store.append(f"{table}_quarantine", invalid_kline_pages(batch))
-        rows = new_bars(store.read(table, COIN_BARS), batch, clock())
-        if rows.isEmpty():
-            return
-        logged = f"{log_path(store, table)}/batch_id={batch_id}"
-        rows.write.mode("overwrite").parquet(logged)
-        spark.read.schema(COIN_BARS).parquet(logged).write.mode("append").parquet(store.path(table))
+        name = f"{prefix}-{batch_id:09d}"
+        quarantine(store, f"{table}_quarantine", invalid_kline_pages(batch), batch=name)
+        rows = bars_beyond_marks(with_marks(batch, marks), clock()).checkpoint()
+        low, high = rows.agg(F.min("open_ms"), F.max("open_ms")).first()
+        if low is not None:
+            held = store.read(table, COIN_BARS).where(F.col("open_ms").between(low, high)).select(*BAR_ORDER)
+            store.append(table, rows.join(held, list(BAR_ORDER), "left_anti").select(*rows.columns), sort_by=list(BAR_ORDER), batch=name)
 
     writer = pages.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start()
 
 
-def stream_appended(spark: SparkSession, store: TableStore, table: str = "coin_bars") -> DataFrame:
-    """Every row the stream has appended to ``table``, across micro-batches."""
-    return store.read_log(log_path(store, table), COIN_BARS)
+def stream_appended(store: TableStore, table: str = "coin_bars") -> DataFrame:
+    """Every row that streams have appended to ``table``, across micro-batches."""
+    return store.read(table, COIN_BARS, batches=STREAMED)
