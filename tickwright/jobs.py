@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwright.operators import align, checks, indicators, resample, staging
-from tickwright.operators.dedupe import DAILY_COLUMNS, OHLCV_COLUMNS, TIME_COLUMNS, dedupe_coin_bars
-from tickwright.plans import load, marts, refresh
+from tickwright.operators import align, checks, comparison, indicators, resample, staging
+from tickwright.operators.dedupe import DAILY_COLUMNS, OHLCV_COLUMNS, SPAN_COLUMNS, TIME_COLUMNS, dedupe_coin_bars
+from tickwright.plans import load, marts, refresh, warehouse
 from tickwright.plans.store import TableStore
 from tickwright.schemas import COIN_BARS
 from tickwright.session import fresh_dir
@@ -154,6 +154,26 @@ def coin_equity_session_job(spark: SparkSession, folder: str) -> DataFrame:
     return align.coin_equity_session(coin, equity, pairs, small)
 
 
+def coin_equity_beta_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rolling correlation and beta of each equity's session return against its coin's."""
+    return comparison.coin_equity_beta(coin_equity_session_job(spark, folder))
+
+
+def coin_equity_session_split_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Returns while the exchange is open and since it last closed, per pair and session."""
+    pairs = _src(spark, folder, "coin_equity_pairs")
+    bars = dedupe_coin_bars(align.paired_only(_src(spark, folder, "coin_bars"), pairs), SPAN_COLUMNS)
+    equity = staging.stage_equity_daily(_equity_daily(spark, folder))
+    return comparison.coin_equity_session_split(bars, equity, pairs, _src(spark, folder, "equity_calendar"))
+
+
+def market_cap_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Modelled market caps beside those that the market-chart provider reports."""
+    payloads = _src(spark, folder, "chart_payloads").where("vs_currency = 'usd'")
+    reported = market_chart.decode_market_chart(market_chart.latest_valid_fetch(payloads))
+    return comparison.market_cap_comparison(coin_market_cap_job(spark, folder), reported, _src(spark, folder, "coin_ids"))
+
+
 # Checks
 
 
@@ -275,6 +295,12 @@ def market_chart_reload_job(spark: SparkSession, folder: str) -> DataFrame:
     return load.reload_market_chart(_store(spark, "market-chart"), _src(spark, folder, "chart_payloads"), AS_OF)
 
 
+def warehouse_setup_job(spark: SparkSession, folder: str, database: str = "market") -> DataFrame:
+    """Load the four raw tables into a database; returns their columns and sizes."""
+    landed = [_src(spark, folder, name) for name in ("kline_pages", "equity_daily", "equity_hourly", "chart_payloads")]
+    return warehouse.set_up(_store(spark, "warehouse"), *landed, database, AS_OF)
+
+
 def rebuild_marts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the staging views and replace the marts; returns rows per model."""
     store = _store(spark, "marts")

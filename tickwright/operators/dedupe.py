@@ -33,6 +33,7 @@ DAILY_COLUMNS = ("open_time_est", "open", "high", "low", "close", "volume", "quo
 OHLCV_COLUMNS = ("open_time_est", "open", "high", "low", "close", "volume")
 CLOSE_COLUMNS = ("open_time_est", "close")
 TIME_COLUMNS = ("open_time_est",)
+SPAN_COLUMNS = ("open_time_est", "close_time_est", "open", "close")
 
 
 def _kept(columns: Sequence[str] | None) -> list[str]:

@@ -93,6 +93,25 @@ CHART_PAYLOADS = T.StructType(
     ]
 )
 
+COIN_IDS = T.StructType(
+    [
+        T.StructField("map_id", T.LongType()),
+        T.StructField("venue", T.StringType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("coin_id", T.StringType()),
+    ]
+)
+
+EQUITY_CALENDAR = T.StructType(
+    [
+        T.StructField("session_id", T.LongType()),
+        T.StructField("ticker", T.StringType()),
+        T.StructField("date_est", T.DateType()),
+        T.StructField("open_time_est", T.TimestampNTZType()),
+        T.StructField("close_time_est", T.TimestampNTZType()),
+    ]
+)
+
 COIN_EQUITY_PAIRS = T.StructType(
     [
         T.StructField("pair_id", T.LongType()),
@@ -169,6 +188,8 @@ SOURCES = {
     "equity_hourly": EQUITY_HOURLY_EXPORT,
     "chart_payloads": CHART_PAYLOADS,
     "coin_equity_pairs": COIN_EQUITY_PAIRS,
+    "coin_ids": COIN_IDS,
+    "equity_calendar": EQUITY_CALENDAR,
 }
 
 
