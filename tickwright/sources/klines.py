@@ -168,6 +168,8 @@ def invalid_kline_pages(pages: DataFrame) -> DataFrame:
     """
     return (
         with_validity(pages)
+        # Through an array, so that the filter is not pushed down, where it would parse every body again.
+        .withColumn("reason", F.explode_outer(F.array("reason")))
         .where(F.col("reason").isNotNull())
         .select(
             "page_id",

@@ -50,6 +50,8 @@ def invalid_chart_payloads(payloads: DataFrame) -> DataFrame:
     """Payloads that cannot be decoded: fetch_id, coin_id, fetched_ms, reason."""
     return (
         with_validity(payloads)
+        # Through an array, so that the filter is not pushed down, where it would parse every body again.
+        .withColumn("reason", F.explode_outer(F.array("reason")))
         .where(F.col("reason").isNotNull())
         .select("fetch_id", "coin_id", "fetched_ms", "reason")
     )
