@@ -16,11 +16,13 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 def every_path(segmenter, text):
     """Scores and ids of all segmentations of a text, best first."""
 
+    into, forward = segmenter.lattice(text)
+
     @cache
     def upto(end):
         if not end:
-            return [(0.0, ())]
-        return [(s + gain, (*ids, *more)) for begin, gain, more in segmenter._steps(text, end) for s, ids in upto(begin)]
+            return [(0, ())]
+        return [(s + total - forward[begin], (*ids, *more)) for total, begin, more in into[end] for s, ids in upto(begin)]
 
     return sorted(upto(len(text)), reverse=True)
 

@@ -90,31 +90,29 @@ def measure(docs: DataFrame, model_file: str, keep: list[str] | None = None) ->
 
     A null or empty text measures zero in everything.
     """
-    rows = docs.select(*(docs.columns if keep is None else keep), F.struct(F.col("text")).alias("measured"))
-    kept = [c for c in rows.columns if c != "measured"]
+    kept = docs.columns if keep is None else keep
+    rows = docs.select(*kept, F.col("text").alias("_text"))
     names = [part.split()[0] for part in MEASURES.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         is_byte = np.array([model.is_byte(i) for i in range(model.get_piece_size())])
-        for whole in batches:
-            flat = pa.RecordBatch.from_arrays([*whole.columns[:-1], whole.column(whole.num_columns - 1).field(0)], [str(i) for i in range(len(kept))] + ["text"])
-            for batch in texts.slices([flat]):
-                column = batch.column(len(kept))
-                data, at = texts.utf8(column)
-                words = texts.Words(column)
-                n_tokens, n_bytes, entropy = _token_measures(words, model, is_byte)
-                chars = texts.totals(_BEGINS_CHAR[data] & ~_IS_SPACE[data], at)
-                wide = texts.totals(data >= 0xD0, at)  # lead bytes of letters beyond the Latin blocks
-                values = [
-                    np.diff(words.offsets), chars, texts.totals(_IS_SYMBOL[data], at),
-                    np.array([_repeated_lines(text) for text in column.to_pylist()], np.int64), _repeated_words(words),
-                    n_tokens, texts.totals(_IS_LETTER[data], at) / np.maximum(n_tokens, 1), n_bytes / np.maximum(n_tokens, 1), entropy, 2 * wide <= chars,
-                ]
-                yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], pa.StructArray.from_arrays(list(map(pa.array, values)), names)], [*kept, "measures"])
-
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "measured"] + [f"measures struct<{MEASURES.replace(' ', ':').replace(',:', ',')}>"])
-    return rows.mapInArrow(run, schema)
+        for batch in texts.slices(batches, "_text"):
+            column = batch["_text"]
+            data, at = texts.utf8(column)
+            words = texts.Words(column)
+            n_tokens, n_bytes, entropy = _token_measures(words, model, is_byte)
+            chars = texts.totals(_BEGINS_CHAR[data] & ~_IS_SPACE[data], at)
+            wide = texts.totals(data >= 0xD0, at)  # first bytes of letters beyond the Latin blocks
+            values = [
+                np.diff(words.offsets), chars, texts.totals(_IS_SYMBOL[data], at),
+                np.array([_repeated_lines(text) for text in column.to_pylist()], np.int64), _repeated_words(words),
+                n_tokens, texts.totals(_IS_LETTER[data], at) / np.maximum(n_tokens, 1), n_bytes / np.maximum(n_tokens, 1), entropy, 2 * wide <= chars,
+            ]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.StructArray.from_arrays(list(map(pa.array, values)), names)], [*kept, "measures"])
+
+    fields = ",".join(part.replace(" ", ":") for part in MEASURES.split(", "))
+    return rows.mapInArrow(run, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[:-1]) + f", measures struct<{fields}>")
 
 
 def base_failed() -> F.Column:
