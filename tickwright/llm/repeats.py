@@ -2,18 +2,19 @@
 
 Every window of consecutive units (words or bytes) has an anchor: the leftmost
 of its short grams with the least hash. Equal windows have equal anchors, so
-only windows whose anchor's gram occurs more than once need comparing, and
-consecutive windows with one anchor travel together as one packed string:
+only windows whose anchors' grams are equal need comparing, and consecutive
+windows with one anchor travel together as one packed string:
 
-1. Each anchor's gram is counted over all documents (hashes only).
-2. Strings whose gram repeats go to the partition of that gram. Identical ones
-   are merged before they travel. Grams that occur very often are divided
+1. All strings of a gram meet by their digests. Identical ones are merged there,
+   so however often a passage is copied, its text travels at most once.
+2. Where a gram has different strings, one occurrence of each sends its text to
+   the partition of that gram. Grams with very many different strings are divided
    further by a second anchor, so that no common phrase fills one partition.
 3. There an exact comparison tells which windows of different strings are equal.
-4. What it found returns to the documents, which are cut in one pass.
+4. What both steps found returns to the documents, which are cut in one pass.
 
-A document is a row; its internal key is a hash of id and text, so repeated
-rows, repeated ids and null ids are all allowed. A null text has no units.
+Ids are whole numbers. Rows may repeat, share an id or have none: a place holds a
+checksum of its text, so equal ids are told apart. A null text has no units.
 """
 
 from __future__ import annotations
@@ -23,22 +24,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm import texts
+from tickwright.llm.storage import stored
 
 #: Windows whose anchors are found at once.
 BLOCK = 1 << 21
 PLACE_BITS = np.uint64(24)
 #: Text bytes handled at once in a task.
 SLICE = 2 << 20
-#: A gram with more occurrences is divided by a second anchor.
+#: A gram with more different strings is divided by a second anchor.
 OFTEN = 1000
 #: Bytes of packed strings compared at once; the strings of one gram stay together.
 COMPARED = 1 << 20
+#: Stands for a missing id, before all others.
+NO_ID = -(1 << 63)
 
 
 @dataclass
@@ -144,6 +147,18 @@ def window_runs(units: Units, window: int, gram: int, often: Callable[[np.ndarra
     return Runs(*columns)
 
 
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+
+
+def range_digests(hashes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit digest of each range of units, from running totals of a polynomial over all of them."""
+    powers = np.cumprod(np.full(len(hashes) + 1, _BASE, np.uint64))
+    totals = texts.starts(hashes * powers[:-1])
+    back = np.cumprod(np.full(len(hashes) + 1, _INVERSE, np.uint64))
+    return texts.mixed((totals[ends] - totals[begins]) * back[begins] + (ends - begins).astype(np.uint64))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, size: int) -> Iterator[pa.Table]:
     """Rows that arrive sorted by ``key`` in tables of about ``size`` bytes that never divide a key."""
     held: list[pa.RecordBatch] = []
@@ -169,80 +184,112 @@ def _divided(table: pa.Table, keys: np.ndarray, size: int) -> Iterator[pa.Table]
         at = to
 
 
-def _from_binary(column: pa.Array, kind: type) -> np.ndarray:
+def dealt(buckets: int, by: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each bucket of the values ``by``, with its part of every column packed into bytes."""
+    bucket = (by % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    filled, first = np.unique(bucket[order], return_index=True)
+    ends = np.r_[first[1:], len(order)].astype(np.int64)
+    packed = [pa.array([column[order[i:j]].tobytes() for i, j in zip(first, ends)], pa.binary()) for column in columns.values()]
+    return pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), *packed], ["bucket", *columns])
+
+
+def from_binary(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def _repeated_grams(docs: DataFrame, units: Callable[[pa.Array], Units], window: int, gram: int) -> DataFrame:
-    """Per document key the anchors' grams that occur more than once in the corpus; ``often`` holds the very frequent ones among them."""
+def places(column: pa.Array, runs: Runs, offsets: np.ndarray) -> np.ndarray:
+    """Each run as one number: 24 bits of its text's checksum, 32 of its first unit's place there, 8 of its number of windows."""
+    checksums = np.array([xxhash.xxh32_intdigest(text or "") & 0xFFFFFF for text in column.to_pylist()], np.uint64)
+    begins = (runs.begins - offsets[runs.owners]).astype(np.uint64)
+    return (checksums[runs.owners] << np.uint64(40)) | (begins << np.uint64(8)) | runs.counts.astype(np.uint64)
+
+
+def located(column: pa.Array, lists: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The runs that the lists of places name in their own texts: first units, windows, texts, and positions in the joined lists."""
+    joined = [b"".join(row or ()) for row in lists.to_pylist()]
+    found = np.frombuffer(b"".join(joined), np.uint64)
+    owners = np.repeat(np.arange(len(joined)), [len(j) // 8 for j in joined])
+    checksums = np.array([xxhash.xxh32_intdigest(text or "") & 0xFFFFFF if j else 0 for text, j in zip(column.to_pylist(), joined)], np.uint64)
+    own = np.flatnonzero(checksums[owners] == found >> np.uint64(40))
+    found, owners = found[own], owners[own]
+    begins = ((found >> np.uint64(8)) & np.uint64(0xFFFFFFFF)).astype(np.int64) + offsets[owners]
+    return begins, (found & np.uint64(0xFF)).astype(np.int64), owners, own
+
+
+def _met(docs: DataFrame, units: Callable[[pa.Array], Units], window: int, gram: int, keep_first: bool) -> DataFrame:
+    """Per id the places of runs that repeat whole (``whole``), and of those that have to send their string (``sends``, ``grams``, ``often``)."""
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.slices(batches, "text", SLICE):
-            runs = window_runs(units(batch["text"]), window, gram)
-            keys = batch["_key"].to_numpy()[runs.owners]
-            bucket = (runs.grams % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            filled, first = np.unique(bucket[order], return_index=True)
-            ends = np.r_[first[1:], len(order)]
-            rows = [(int(b), keys[order[i:j]].tobytes(), runs.grams[order[i:j]].tobytes()) for b, i, j in zip(filled, first, ends)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[], [], []], [pa.int32(), pa.binary(), pa.binary()])], ["bucket", "keys", "grams"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = units(batch["text"])
+            runs = window_runs(own, window, gram)
+            digests = range_digests(own.hashes, runs.begins, runs.begins + runs.counts + window - 1)
+            yield dealt(buckets, runs.grams, ids=batch["_id"].to_numpy()[runs.owners], places=places(batch["text"], runs, own.offsets), grams=runs.grams, digests=digests)
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = {"ids": np.int64, "places": np.uint64, "grams": np.uint64, "digests": np.uint64}
         for table in whole_groups(batches, "bucket", 1):
-            keys, grams = (_from_binary(table[c].combine_chunks(), kind) for c, kind in (("keys", np.int64), ("grams", np.uint64)))
-            _, place, counts = np.unique(grams, return_inverse=True, return_counts=True)
-            times = counts[place]
-            again = np.flatnonzero(times > 1)
-            again = again[np.argsort(keys[again], kind="stable")]
-            owners, first = np.unique(keys[again], return_index=True)
-            ends = np.r_[first[1:], len(again)]
-            found = [grams[again[i:j]].tobytes() for i, j in zip(first, ends)]
-            often = [grams[again[i:j]][times[again[i:j]] > OFTEN].tobytes() for i, j in zip(first, ends)]
-            yield pa.RecordBatch.from_arrays([pa.array(owners, pa.int64()), pa.array(found, pa.binary()), pa.array(often, pa.binary())], ["_key", "grams", "often"])
-
-    sent = docs.select("_key", "text").mapInArrow(emit, "bucket int, keys binary, grams binary")
-    found = sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(count, "_key long, grams binary, often binary")
-    return found.groupBy("_key").agg(F.collect_list("grams").alias("grams"), F.collect_list("often").alias("often"))
-
-
-def _members(lists: pa.Array) -> np.ndarray:
-    """Keys of all (gram, text) pairs in the lists."""
-    joined = [b"".join(row or ()) for row in lists.to_pylist()]
-    grams = np.frombuffer(b"".join(joined), np.uint64)
-    return np.unique(texts.mixed(grams + texts.mixed(np.repeat(np.arange(1, len(joined) + 1), [len(j) // 8 for j in joined]))))
+            ids, at, grams, digests = (from_binary(table[name], kind) for name, kind in kinds.items())
+            begins = at & np.uint64(0xFFFFFFFFFF)
+            order = np.lexsort((begins, ids, digests, grams))
+            ids, at, grams, digests, begins = (c[order] for c in (ids, at, grams, digests, begins))
+            new_gram = np.r_[True, grams[1:] != grams[:-1]][: len(grams)]
+            new_string = new_gram | np.r_[True, digests[1:] != digests[:-1]][: len(grams)]
+            first = np.flatnonzero(new_string)
+            string = np.cumsum(new_string) - 1
+            copies = np.bincount(string, minlength=len(first))[string]
+            strings = np.add.reduceat(new_string, np.flatnonzero(new_gram), dtype=np.int64)[np.cumsum(new_gram) - 1] if len(grams) else copies
+            whole = copies > 1
+            if keep_first:
+                whole &= (ids != ids[first][string]) | (begins != begins[first][string])
+            sends = new_string & (strings > 1)
+            used = np.flatnonzero(whole | sends)
+            used = used[np.argsort(ids[used], kind="stable")]
+            cuts = np.flatnonzero(np.r_[True, ids[used][1:] != ids[used][:-1]]) if len(used) else np.zeros(0, np.int64)
+            groups = np.split(used, cuts[1:]) if len(used) else []
+            lists = [[at[g[whole[g]]].tobytes() for g in groups], *([c[g[sends[g]]].tobytes() for g in groups] for c in (at, grams, (strings > OFTEN).astype(np.uint8)))]
+            yield pa.RecordBatch.from_arrays([pa.array(ids[used][cuts]), *(pa.array(x, pa.binary()) for x in lists)], ["_id", "whole", "sends", "grams", "often"])
+
+    sent = docs.select("_id", "text").mapInArrow(emit, "bucket int, ids binary, places binary, grams binary, digests binary")
+    found = sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(meet, "_id long, whole binary, sends binary, grams binary, often binary")
+    lists = F.collect_list(F.struct("whole", "sends", "grams", "often")).alias("found")
+    return found.groupBy("_id").agg(lists)
+
+
+def _strings(listed: DataFrame, units: Callable[[pa.Array], Units], window: int, gram: int) -> DataFrame:
+    """The strings that have to be sent, with the gram that decides where to."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in texts.slices(batches, "text", SLICE):
+            own = units(batch["text"])
+            begins, counts, owners, at = located(batch["text"], batch["sends"], own.offsets)
+            grams, often = (np.frombuffer(b"".join(b"".join(row or ()) for row in batch[c].to_pylist()), kind)[at] for c, kind in (("grams", np.uint64), ("often", np.uint8)))
+            runs = Runs(begins, counts, grams, owners)
+            if often.any():
+                runs = _divided_runs(runs, often > 0, own, window, gram)
+            packed = own.packed(runs.begins, runs.begins + runs.counts + window - 1).cast(pa.binary())
+            columns = [pa.array(runs.grams.view(np.int64)), batch["_id"].take(pa.array(runs.owners)), pa.array(places(batch["text"], runs, own.offsets).view(np.int64)), packed]
+            yield pa.RecordBatch.from_arrays(columns, ["gram", "_id", "place", "string"])
 
-def _is_member(members: np.ndarray, grams: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    if not len(members):
-        return np.zeros(len(grams), bool)
-    keys = texts.mixed(grams + texts.mixed(owners + 1))
-    return members[np.minimum(np.searchsorted(members, keys), len(members) - 1)] == keys
+    return listed.mapInArrow(run, "gram long, _id long, place long, string binary")
 
 
-def _strings(listed: DataFrame, units: Callable[[pa.Array], Units], window: int, gram: int, packed: bool) -> DataFrame:
-    """The runs whose gram repeats, with their packed strings or only digests of these."""
+def _divided_runs(runs: Runs, often: np.ndarray, own: Units, window: int, gram: int) -> Runs:
+    """The runs, with those marked divided where their windows' second anchor changes."""
+    pairs = np.unique(texts.mixed(runs.grams[often] + texts.mixed(runs.owners[often] + 1)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in texts.slices(batches, "text", SLICE):
-            own, members, often = units(batch["text"]), _members(batch["grams"]), _members(batch["often"])
-            # The first pass tells which runs are wanted; only in texts with very frequent grams does the second differ.
-            runs = window_runs(own, window, gram, lambda grams, owners: _is_member(often, grams, owners) if len(often) else np.zeros(len(grams), bool))
-            plain = runs if not len(often) else window_runs(own, window, gram)
-            wanted = _is_member(members, plain.grams, plain.owners)
-            if len(often):
-                wanted = wanted[np.searchsorted(plain.begins, runs.begins, "right") - 1]
-            begins, counts, owners = runs.begins[wanted], runs.counts[wanted], runs.owners[wanted]
-            strings = own.packed(begins, begins + counts + window - 1)
-            digests = np.fromiter(map(xxhash.xxh3_64_intdigest, strings.to_pylist()), np.uint64, len(strings))
-            rest = [strings.cast(pa.binary())] if packed else [batch["_key"].take(pa.array(owners)), pa.array(counts, pa.int32())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(runs.grams[wanted].view(np.int64)), pa.array(digests.view(np.int64)), batch["doc_id"].take(pa.array(owners)), pa.array(begins - own.offsets[owners]), *rest],
-                ["gram", "digest", "doc_id", "begin", *(["string"] if packed else ["_key", "windows"])],
-            )
-
-    kind = listed.schema["doc_id"].dataType.simpleString()
-    return listed.mapInArrow(run, f"gram long, digest long, doc_id {kind}, begin long, " + ("string binary" if packed else "_key long, windows int"))
+    def is_often(grams: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        keys = texts.mixed(grams + texts.mixed(owners + 1))
+        return pairs[np.minimum(np.searchsorted(pairs, keys), len(pairs) - 1)] == keys
+
+    finer = window_runs(own, window, gram, is_often)
+    order = np.argsort(runs.begins[often])
+    begins, ends = runs.begins[often][order], (runs.begins + runs.counts)[often][order]
+    place = np.searchsorted(begins, finer.begins, "right") - 1
+    inside = (place >= 0) & (finer.begins < ends[np.maximum(place, 0)])
+    return Runs(*(np.r_[getattr(runs, f)[~often], getattr(finer, f)[inside]] for f in ("begins", "counts", "grams", "owners")))
 
 
 def cut_repeats(
@@ -257,53 +304,44 @@ def cut_repeats(
     their first occurrences; it returns a flag for each window of each string, end
     to end, and the number of windows of each.
     """
-    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("_key"))
-    listed = keyed.join(_repeated_grams(keyed, units, window, gram), "_key", "left")
-    listed = listed.select("_key", "doc_id", "text", "grams", "often")
+    if window - gram >= 255:
+        raise ValueError("a window may have at most 255 grams")
+    keyed = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_id"))
+    met = stored(_met(keyed, units, window, gram, keep_first))
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "gram", COMPARED):
-            table = table.combine_chunks()
-            grams, strings = table["gram"].to_numpy(), table["string"].chunk(0)
+            grams = table["gram"].to_numpy()
             several = np.diff(np.flatnonzero(np.r_[True, grams[1:] != grams[:-1], True]))
-            alone = np.repeat(several == 1, several)
-            flags: list[bytes | None] = [None] * len(grams)
-            rivals = np.flatnonzero(~alone)
-            if len(rivals):
-                chosen = table.take(pa.array(rivals)).combine_chunks()
-                found, sizes = compare(chosen["string"].chunk(0), _order(chosen["first"].chunk(0)))
-                ends = texts.starts(sizes)
-                for i, (a, b) in zip(rivals, zip(ends[:-1], ends[1:])):
-                    if found[a:b].any():
-                        flags[i] = np.packbits(found[a:b]).tobytes()
-            copies = table["copies"].to_numpy()
-            told = np.array([f is not None for f in flags]) | (copies > 1)
-            at = pa.array(np.flatnonzero(told))
-            yield pa.RecordBatch.from_arrays(
-                [table["gram"].chunk(0).take(at), table["digest"].chunk(0).take(at), table["copies"].chunk(0).take(at), table["first"].chunk(0).take(at), pa.array(flags, pa.binary()).take(at)],
-                ["gram", "digest", "copies", "first", "flags"],
-            )
-
-    place = f"struct<doc_id:{docs.schema['doc_id'].dataType.simpleString()},begin:bigint>"
-    distinct = _strings(listed, units, window, gram, packed=True).groupBy("gram", "digest", "string").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "begin")).alias("first"))
-    settled = distinct.repartition("gram").sortWithinPartitions("gram").mapInArrow(settle, f"gram long, digest long, copies long, first {place}, flags binary")
-    found = _strings(listed, units, window, gram, packed=False).join(settled, ["gram", "digest"])
-    first = F.struct("doc_id", "begin").eqNullSafe(F.col("first"))
-    everywhere = (F.col("copies") > 1) & ~first if keep_first else F.col("copies") > 1
-    flags = F.when(~everywhere, F.col("flags"))  # null: all windows of the run
-    cuts = found.where(everywhere | F.col("flags").isNotNull()).select("_key", F.struct("begin", "windows", flags.alias("flags")).alias("cut"))
-    cut = keyed.join(cuts.groupBy("_key").agg(F.collect_list("cut").alias("cuts")), "_key", "left").select("doc_id", "text", "cuts")
+            rivals = table.take(pa.array(np.flatnonzero(np.repeat(several > 1, several)))).combine_chunks()
+            if not rivals.num_rows:
+                continue
+            at = rivals["place"].to_numpy().view(np.uint64)
+            ranks = np.unique(rivals["_id"].to_numpy(), return_inverse=True)[1].astype(np.int64)
+            begins = ((at >> np.uint64(8)) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            found, sizes = compare(rivals["string"].chunk(0), (ranks << 33) + begins)
+            ends = texts.starts(sizes)
+            some = np.flatnonzero(texts.totals(found, ends))
+            flags = [np.packbits(found[ends[i] : ends[i + 1]]).tobytes() for i in some]
+            yield pa.RecordBatch.from_arrays([rivals["_id"].chunk(0).take(pa.array(some)), pa.array([at[i : i + 1].tobytes() for i in some], pa.binary()), pa.array(flags, pa.binary())], ["_id", "place", "flags"])
+
+    sending = met.select("_id", *(F.col("found")[c].alias(c) for c in ("sends", "grams", "often")))
+    strings = _strings(keyed.join(sending.where(F.exists("sends", lambda s: F.length(s) > 0)), "_id"), units, window, gram)
+    settled = strings.repartition("gram").sortWithinPartitions("gram").mapInArrow(settle, "_id long, place binary, flags binary")
+    parts = settled.groupBy("_id").agg(F.collect_list("place").alias("parts"), F.collect_list("flags").alias("flags"))
+    whole = met.select("_id", F.col("found")["whole"].alias("whole"))
+    cut = keyed.join(whole, "_id", "left").join(parts, "_id", "left").select("doc_id", "text", "whole", "parts", "flags")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.slices(batches, "text", SLICE):
             own = units(batch["text"])
-            begins = [np.zeros(0, np.int64)]
-            for offset, cuts in zip(own.offsets.tolist(), batch["cuts"].to_pylist()):
-                for c in cuts or ():
-                    inner = np.arange(c["windows"]) if c["flags"] is None else np.flatnonzero(np.unpackbits(np.frombuffer(c["flags"], np.uint8), count=c["windows"]))
-                    begins.append(inner + (offset + c["begin"]))
-            at = np.concatenate(begins)
-            removed = texts.covered(at, at + window, len(own.hashes))
+            begins, counts, _, _ = located(batch["text"], batch["whole"], own.offsets)
+            removed = texts.covered(begins, begins + counts + window - 1, len(own.hashes))
+            begins, counts, _, at = located(batch["text"], batch["parts"], own.offsets)
+            if len(begins):
+                flags = [flag for row in batch["flags"].to_pylist() for flag in row or ()]
+                single = np.concatenate([b + np.flatnonzero(np.unpackbits(np.frombuffer(flags[i], np.uint8), count=n)) for b, n, i in zip(begins, counts, at)])
+                removed |= texts.covered(single, single + window, len(own.hashes))
             inner = np.ones(len(removed), bool)
             inner[own.offsets[:-1][np.diff(own.offsets) > 0]] = False
             spans = removed & ~(np.r_[False, removed[:-1]] & inner)
@@ -311,9 +349,3 @@ def cut_repeats(
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, values), own.without(removed).cast(pa.binary())], ["doc_id", "n_units", "n_removed", "n_spans", "kept"])
 
     return cut.mapInArrow(apply, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_units long, n_removed long, n_spans long, kept binary")
-
-
-def _order(first: pa.StructArray) -> np.ndarray:
-    """Where each string first occurs, as one number that grows with document and place."""
-    ranks = pc.rank(first.field("doc_id"), sort_keys="ascending", null_placement="at_start", tiebreaker="dense")
-    return (ranks.to_numpy().astype(np.int64) << 40) + first.field("begin").to_numpy()

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tickwright.llm import texts
 from tickwright.llm.components import components
-from tickwright.llm.repeats import _from_binary, whole_groups
+from tickwright.llm.repeats import dealt, from_binary, whole_groups
 from tickwright.llm.storage import stored
 
 SHINGLE = 5
@@ -176,17 +176,12 @@ def _blocks(sets: DataFrame, similarity: int) -> DataFrame:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.array([len(s) // 8 for s in batch["segments"].to_pylist()], np.int64)
-            segments, nodes = _from_binary(batch["segments"], np.uint64), np.repeat(batch["node"].to_numpy(), sizes)
-            bucket = (segments % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            filled, first = np.unique(bucket[order], return_index=True)
-            ends = np.r_[first[1:], len(order)]
-            rows = [(int(b), nodes[order[i:j]].tobytes(), segments[order[i:j]].tobytes()) for b, i, j in zip(filled, first, ends)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[], [], []], [pa.int32(), pa.binary(), pa.binary()])], ["bucket", "nodes", "segments"])
+            segments = from_binary(batch["segments"], np.uint64)
+            yield dealt(buckets, segments, nodes=np.repeat(batch["node"].to_numpy(), sizes), segments=segments)
 
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "bucket", 1):
-            nodes, segments = (_from_binary(table[c].combine_chunks(), kind) for c, kind in (("nodes", np.int64), ("segments", np.uint64)))
+            nodes, segments = (from_binary(table[c], kind) for c, kind in (("nodes", np.int64), ("segments", np.uint64)))
             order = np.lexsort((nodes, segments))
             nodes, segments = nodes[order], segments[order]
             first = np.flatnonzero(np.r_[True, segments[1:] != segments[:-1]]) if len(nodes) else np.zeros(0, np.int64)
