@@ -187,10 +187,20 @@ def _blocks(sets: DataFrame, similarity: int) -> DataFrame:
             first = np.flatnonzero(np.r_[True, segments[1:] != segments[:-1]]) if len(nodes) else np.zeros(0, np.int64)
             least = np.repeat(nodes[first], np.diff(np.r_[first, len(nodes)]))
             pairs = np.unique(np.column_stack([nodes, least])[nodes != least], axis=0)
+            yield dealt(buckets, pairs[:, 0].astype(np.uint64), nodes=pairs[:, 0], least=pairs[:, 1])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "bucket", 1):
+            pairs = np.unique(np.column_stack([from_binary(table[c], np.int64) for c in ("nodes", "least")]), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
+    def meeting(rows: DataFrame) -> DataFrame:
+        return rows.repartition("bucket").sortWithinPartitions("bucket")
+
     sent = sets.select("node", "segments").mapInArrow(emit, "bucket int, nodes binary, segments binary")
-    return components(sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(agree, "a long, b long"))
+    # Copies agree in many segments, so the same pairs come from many buckets and are merged before they become rows.
+    agreed = meeting(sent).mapInArrow(agree, "bucket int, nodes binary, least binary")
+    return components(meeting(agreed).mapInArrow(merge, "a long, b long"))
 
 
 def _parts(members: DataFrame, similarity: int) -> DataFrame:
