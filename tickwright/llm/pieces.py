@@ -7,8 +7,10 @@ segmentations leave the queue in order of their score and nothing else is
 explored.
 
 Where no piece of the vocabulary crosses from one word to the next, the lattice
-of a text is a chain of small lattices, one for each word. Distinct words are
-searched once; a text's list is merged from its words' lists by what they lose.
+of a text is a chain of small lattices, one for each word. The Viterbi passes of
+all new words run together and give each word's best segmentation and what its
+second best loses. Only the few words of a text that lose least can take part in
+its next best segmentations, so only these are searched.
 Pieces are scored by the logarithm of their rank, as frequencies in text fall
 with rank; characters without a piece are written as bytes.
 """
@@ -18,22 +20,28 @@ from __future__ import annotations
 import heapq
 import math
 import re
+from bisect import insort
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm import texts
+from tickwright.llm.repeats import range_digests
 
 BEST = 4
 #: Loss in score of each byte of a character that has no piece.
 BYTE_LOSS = 20.0
 #: Scores are whole numbers of this part, so that equal totals are exactly equal.
 UNIT = 1e-6
+NOTHING = -(1 << 60)
+#: Words up to this length are segmented together, so many at a time.
+SHORT, TOGETHER = 24, 10_000
 #: Distinct words whose lists a worker remembers.
 REMEMBERED = 600_000
 #: Ways to divide a text, finest first; a model uses the first that none of its pieces crosses.
@@ -57,61 +65,147 @@ class Segmenter:
         ranked = sorted(plain, key=lambda i: -model.get_score(i))
         self.scores = {pieces[i]: (round(-math.log(rank + 10) / UNIT), (i,)) for rank, i in enumerate(ranked)}
         self.longest = max(map(len, self.scores))
+        spelt = "".join(self.scores).encode("utf-32-le")
+        ends = np.cumsum([0, *map(len, self.scores)])
+        digests = range_digests(texts.mixed(np.frombuffer(spelt, np.uint32).astype(np.uint64) + np.uint64(1)), ends[:-1], ends[1:])
+        order = np.argsort(digests)
+        #: Digests of the pieces in ascending order, and with each its score and id.
+        self.digests, self.by_digest = digests[order], np.array([(score, ids[0]) for score, ids in self.scores.values()])[order]
         self.divide = next(d.findall for d in DIVISIONS if all(len(d.findall(piece)) == 1 for piece in self.scores))
         self.spelling = [piece.encode() for piece in pieces]
         for byte, i in self.bytes.items():
             self.spelling[i] = bytes([byte])
+        self.spelt = np.frombuffer(b"".join(self.spelling), np.uint8)
+        self.spelt_at = texts.starts(np.array(list(map(len, self.spelling)), np.int64))
+        self.byte_loss = round(BYTE_LOSS / UNIT)
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        #: Per word and rank: the loss against the word's best list, and the offset of its ids.
-        self.losses, self.ids, self.at = np.zeros((0, self.best)), np.zeros(0, np.int32), np.zeros(1, np.int64)
-
-    def _steps(self, word: str, end: int) -> Iterator[tuple[int, int, tuple[int, ...]]]:
-        """The lattice's edges that end at a place: where they begin, their score and ids."""
-        alone = False
-        for begin in range(max(0, end - self.longest), end):
-            if found := self.scores.get(word[begin:end]):
-                alone |= begin == end - 1
-                yield begin, *found
-        if not alone:
-            data = word[end - 1].encode()
-            yield end - 1, round(-BYTE_LOSS / UNIT) * len(data), tuple(self.bytes[b] for b in data)
+        #: Per word the loss of its second best segmentation, and the offset of its best one's ids.
+        self.second, self.ids, self.at = np.zeros(0), np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.searched: dict[str, list[tuple[int, tuple[int, ...]]]] = {}
+
+    def lattice(self, word: str) -> tuple[list[list[tuple[int, int, tuple[int, ...]]]], list[int]]:
+        """For each place the edges that end there (best score of a path through the edge, its begin and ids), and each prefix's best score."""
+        piece, longest = self.scores.get, self.longest
+        into: list[list[tuple[int, int, tuple[int, ...]]]] = [[]]
+        forward = [0]
+        for end in range(1, len(word) + 1):
+            edges, best = [], NOTHING
+            for begin in range(end - longest if end > longest else 0, end):
+                if found := piece(word[begin:end]):
+                    total = forward[begin] + found[0]
+                    edges.append((total, begin, found[1]))
+                    if total > best:
+                        best = total
+            if not edges or edges[-1][1] != end - 1:  # a character without a piece of its own
+                data = word[end - 1].encode()
+                total = forward[-1] - self.byte_loss * len(data)
+                edges.append((total, end - 1, tuple(self.bytes[b] for b in data)))
+                best = max(best, total)
+            into.append(edges)
+            forward.append(best)
+        return into, forward
 
     def search(self, word: str) -> list[tuple[int, tuple[int, ...]]]:
-        """The best segmentations of a word with their scores, best first."""
-        into = [[], *(list(self._steps(word, end)) for end in range(1, len(word) + 1))]
-        forward = [0]
-        for steps in into[1:]:
-            forward.append(max(forward[begin] + gain for begin, gain, _ in steps))
-        # Entries: the negated score of the best whole path through them, their place (of equals the one nearest
-        # the beginning goes first), a running number, the score and the ids from there to the end.
-        queue: list[tuple] = [(-forward[-1], len(word), 0, 0, None)]
+        """The best segmentations of a word with what they lose against the best, best first.
+
+        An open path reaches from some place to the end. As the prefix scores are
+        exact, what it loses is final: some whole path through it loses just that.
+        So no more open paths are kept than segmentations are still wanted.
+        """
+        into, forward = self.lattice(word)
+        queue: list[tuple] = [(0, len(word), 0, None)]
         found: list[tuple[int, tuple[int, ...]]] = []
         pushed = 0
         while queue and len(found) < self.best:
-            _, place, _, score, tail = heapq.heappop(queue)
-            if not place:
-                ids: list[int] = []
-                while tail:
-                    ids += tail[0]
-                    tail = tail[1]
-                found.append((score, tuple(ids)))
-                continue
-            for begin, gain, ids in into[place]:
-                pushed += 1
-                heapq.heappush(queue, (-(forward[begin] + gain + score), begin, pushed, score + gain, (ids, tail)))
+            loss, place, _, tail = queue.pop(0)
+            wanted = self.best - len(found)
+            while place:
+                best = forward[place]
+                follow = None
+                for total, begin, ids in into[place]:
+                    if total == best and follow is None:
+                        follow = begin, (ids, tail)
+                    elif len(queue) < wanted or loss + best - total < queue[-1][0]:
+                        pushed += 1
+                        insort(queue, (loss + best - total, begin, pushed, (ids, tail)))
+                        del queue[wanted:]
+                place, tail = follow
+            path: list[int] = []
+            while tail:
+                path += tail[0]
+                tail = tail[1]
+            found.append((loss, tuple(path)))
         return found
 
     def _learn(self, words: list[str]) -> None:
-        found = [self.search(word) for word in words]
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        padded = [[*lists, *[(-math.inf, ())] * (self.best - len(lists))] for lists in found]
-        self.losses = np.vstack([self.losses, [[(lists[0][0] - score) * UNIT for score, _ in lists] for lists in padded]])
-        sizes = np.array([len(ids) for lists in padded for _, ids in lists], np.int64)
-        self.ids = np.r_[self.ids, np.fromiter((i for lists in padded for _, ids in lists for i in ids), np.int32, int(sizes.sum()))]
-        self.at = np.r_[self.at, self.at[-1] + np.cumsum(sizes)]
+        for low in range(0, len(words), TOGETHER):
+            some = words[low : low + TOGETHER]
+            short = [word for word in some if len(word) <= SHORT]
+            ids, sizes, second, whole = self._viterbi(short)
+            rest = [word for word, fine in zip(short, whole) if not fine] + [word for word in some if len(word) > SHORT]
+            lists = [self.search(word)[:2] for word in rest]  # long words and those with characters to be written as bytes
+            keep = np.repeat(whole, sizes)
+            self.known.update(zip([word for word, fine in zip(short, whole) if fine] + rest, range(len(self.known), len(self.known) + len(some))))
+            self.second = np.concatenate([self.second, second[whole], [found[1][0] if len(found) > 1 else math.inf for found in lists]])
+            self.ids = np.concatenate([self.ids, ids[keep], np.array([i for found in lists for i in found[0][1]], np.int32)])
+            sizes = np.concatenate([sizes[whole], np.array([len(found[0][1]) for found in lists], np.int64)])
+            self.at = np.concatenate([self.at, self.at[-1] + np.cumsum(sizes)])
+
+    def _viterbi(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For many words at once: the ids of their best segmentations, how many, what the second best loses, and whether all characters have pieces."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        at = texts.starts(lengths)
+        units = texts.mixed(np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1))
+        left = np.repeat(at[1:], lengths) - np.arange(len(units))
+        widest = min(self.longest, SHORT)
+        scores = np.full((widest + 1, len(units)), NOTHING)
+        ids = np.zeros((widest + 1, len(units)), np.int32)
+        for size in range(1, widest + 1):
+            begins = np.flatnonzero(left >= size)
+            digests = range_digests(units, begins, begins + size)
+            place = np.minimum(np.searchsorted(self.digests, digests), len(self.digests) - 1)
+            real = self.digests[place] == digests
+            scores[size, begins[real]], ids[size, begins[real]] = self.by_digest[place[real]].T
+        whole = texts.totals(scores[1] == NOTHING, at) == 0
+        scores[1][scores[1] == NOTHING] = -self.byte_loss
+        # Best scores up to and from each place, word by row; of equal ones the longest last piece counts.
+        ahead, behind = np.full((2, len(words), SHORT + widest + 1), NOTHING)
+        step = np.zeros((len(words), SHORT + 1), np.int64)
+        ahead[:, 0] = 0
+        behind[np.arange(len(words)), lengths] = 0
+        for end in range(1, SHORT + 1):
+            rows = np.flatnonzero(lengths >= end)
+            for size in range(min(end, widest), 0, -1):
+                total = ahead[rows, end - size] + scores[size, at[rows] + end - size]
+                more = total > ahead[rows, end]
+                ahead[rows[more], end], step[rows[more], end] = total[more], size
+        for begin in range(SHORT - 1, -1, -1):
+            rows = np.flatnonzero(lengths > begin)
+            for size in range(1, widest + 1):
+                behind[rows, begin] = np.maximum(behind[rows, begin], scores[size, at[rows] + begin] + behind[rows, begin + size])
+        path, rows, ends = [], np.flatnonzero(lengths), lengths.copy()
+        while len(rows):
+            sizes = step[rows, ends[rows]]
+            ends[rows] -= sizes
+            path.append((at[rows] + ends[rows], sizes))
+            rows = rows[ends[rows] > 0]
+        begins, sizes = (np.concatenate(c) for c in zip(*path)) if path else (np.zeros(0, np.int64),) * 2
+        order = np.argsort(begins)
+        begins, sizes = begins[order], sizes[order]
+        best = ahead[np.arange(len(words)), lengths]
+        # Every other path has an edge that the best one lacks; the best path through each such edge is known.
+        row = np.repeat(np.arange(len(words)), lengths)
+        inner = np.arange(len(units)) - at[row]
+        through = np.full(len(units), NOTHING)
+        other = scores.copy()
+        other[sizes, begins] = NOTHING
+        for size in range(1, widest + 1):
+            through = np.maximum(through, ahead[row, inner] + other[size] + behind[row, inner + size])
+        second = best - np.maximum.reduceat(through, at[:-1]) if len(words) else best
+        return ids[sizes, begins], np.diff(np.searchsorted(begins, at)), np.where(second < -NOTHING // 2, second, math.inf), whole
 
     def encode(self, column: pa.Array) -> tuple[pa.ListArray, list[list[dict]]]:
         """Each text's best ids, and its next best segmentations: what they lose, and which of the best ids they replace by which."""
@@ -122,49 +216,66 @@ class Segmenter:
         if unknown := sorted(set(words) - self.known.keys()):
             self._learn(unknown)
         entries = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        first = entries * self.best
-        sizes = self.at[first + 1] - self.at[first]
+        sizes = self.at[entries + 1] - self.at[entries]
         ends = texts.starts(sizes)
-        ids = self.ids[np.repeat(self.at[first] - ends[:-1], sizes) + np.arange(ends[-1])]
+        ids = self.ids[np.repeat(self.at[entries] - ends[:-1], sizes) + np.arange(ends[-1])]
         offsets = texts.starts(np.array([len(found) for found in split], np.int64))
-        second = self.losses[entries, 1] if self.best > 1 else np.full(len(entries), math.inf)
+        second = self.second[entries]
         others = []
         for low, high in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-            # Only the places with the least second-best losses can take part in a text's best few.
-            near = np.arange(low, high)
-            if self.best <= len(near):
-                near = near[np.argpartition(second[low:high], self.best - 2)[: self.best - 1]] if self.best > 1 else near[:0]
-            losses = [(loss, place, rank) for place in near.tolist() for rank, loss in enumerate(self.losses[entries[place]].tolist()) if rank and loss < math.inf]
+            near = np.arange(low, high) if self.best > 1 else np.arange(0)
+            if len(near) >= self.best:
+                near = near[np.argpartition(second[low:high], self.best - 2)[: self.best - 1]]
+            lists = {place: self._searched(words[place]) for place in near.tolist()}
+            losses = [(loss, place, rank) for place, found in lists.items() for rank, (loss, _) in enumerate(found) if rank]
             others.append([
-                {"loss": total, "changes": [{"at": int(ends[p] - ends[low]), "length": int(sizes[p]), "ids": self._alternative(int(first[p]) + rank)} for p, rank in chosen]}
+                {"loss": total * UNIT, "changes": [{"at": int(ends[p] - ends[low]), "length": int(sizes[p]), "ids": list(lists[p][rank][1])} for p, rank in chosen]}
                 for total, chosen in merged(losses, self.best)[1:]
             ])
         return pa.ListArray.from_arrays(pa.array(ends[offsets], pa.int32()), pa.array(ids)), others
 
-    def _alternative(self, entry: int) -> list[int]:
-        return self.ids[self.at[entry] : self.at[entry + 1]].tolist()
+    def _searched(self, word: str) -> list[tuple[int, tuple[int, ...]]]:
+        if word not in self.searched:
+            self.searched[word] = self.search(word)
+        return self.searched[word]
 
     def decode(self, ids: list[int]) -> str:
         """The text that the ids stand for; exact for whatever ``encode`` returned."""
         return b"".join(map(self.spelling.__getitem__, ids)).decode(errors="replace")[1:]
 
 
+    def decode_all(self, column: pa.Array) -> pa.Array:
+        """The texts of many lists of ids; null where a list is."""
+        ids, counts = column.flatten().to_numpy(), column.value_lengths().fill_null(0).to_numpy()
+        sizes = np.diff(self.spelt_at)[ids]
+        inner = texts.starts(sizes)
+        data = self.spelt[np.repeat(self.spelt_at[ids] - inner[:-1], sizes) + np.arange(inner[-1])]
+        ends = inner[texts.starts(counts)]
+        some = np.flatnonzero(np.diff(ends))
+        if (data[ends[some]] != 32).any():  # not lists that encode() made
+            return pa.array([None if row is None else self.decode(row) for row in column.to_pylist()], pa.string())
+        data = np.delete(data, ends[some])
+        ends -= texts.starts(np.diff(ends) > 0)
+        decoded = pa.Array.from_buffers(pa.large_binary(), len(column), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+        return pc.if_else(column.is_valid(), decoded, None).cast(pa.binary()).cast(pa.string())
+
+
 @cache
 def segmenter(model_file: str, best: int = BEST) -> Segmenter:
     """One for each process, so that what it has found serves later tasks."""
     return Segmenter(model_file, best)
 
 
-def merged(losses: list[tuple[float, int, int]], best: int) -> list[tuple[float, tuple[tuple[int, int], ...]]]:
+def merged(losses: list[tuple[int, int, int]], best: int) -> list[tuple[int, tuple[tuple[int, int], ...]]]:
     """The ``best`` least totals of choices in which each place takes at most one loss.
 
     ``losses`` holds (loss, place, rank) for every place that can matter.
     Returned are the totals with the chosen (place, rank) pairs, least first.
     """
-    by_place: dict[int, list[tuple[float, int]]] = {}
+    by_place: dict[int, list[tuple[int, int]]] = {}
     for loss, place, rank in losses:
         by_place.setdefault(place, []).append((loss, rank))
-    totals: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
+    totals: list[tuple[int, tuple[tuple[int, int], ...]]] = [(0, ())]
     for place, options in sorted(by_place.items()):
         more = [(total + loss, (*chosen, (place, rank))) for total, chosen in totals for loss, rank in options]
         totals = heapq.nsmallest(best, [*totals, *more])
@@ -202,7 +313,8 @@ def decode(encoded: DataFrame, model_file: str, name: str = "decoded") -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            decoded = [None if ids is None else segmenter(model_file).decode(ids) for ids in (row.as_py() for row in batch.column(place))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.string())], [*columns, name])
+            for low in range(0, batch.num_rows, 500):
+                part = batch.slice(low, 500)
+                yield pa.RecordBatch.from_arrays([*part.columns, segmenter(model_file).decode_all(part.column(place))], [*columns, name])
 
     return rows.mapInArrow(run, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema) + f", `{name}` string")
