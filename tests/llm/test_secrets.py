@@ -63,3 +63,18 @@ def test_table_of_spans(spark):
     cleaned = {r.doc_id: r.text for r in secrets.redact(docs).collect()}
     assert cleaned == {1: "[assign]'", 2: "é [github]", 3: None, 4: ""}
     assert secrets.find_secrets(docs.limit(0)).count() == 0
+
+
+def test_private_keys_go_with_their_body(spark):
+    # The keys are made up for this test; their last line is shorter than the others.
+    body = ["MIIEmadeUp+/" + "Ab3/" * 13, "q7+Z" * 16, "c2hvcnQ="]
+    encrypted = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0123456789ABCDEF", ""]
+    keys = [
+        newline.join(["-----BEGIN RSA PRIVATE KEY-----", *headers, *body, *end])
+        for newline in ("\n", "\r\n", "\\n", "\n    ") for headers in ([], encrypted) for end in (["-----END RSA PRIVATE KEY-----"], [])
+    ]
+    one = keys[0]
+    rows = [(f"é before {key}\n\nand after",) for key in keys]
+    rows += [(f"{one}\nbetween\n{one}\nA line -----BEGIN PRIVATE KEY----- begins such a key.",)]
+    cleaned = [row.text for row in secrets.redact(spark.createDataFrame(rows, "text string").coalesce(1)).collect()]
+    assert cleaned == ["é before [private_key]\n\nand after"] * len(keys) + ["[private_key]\nbetween\n[private_key]\nA line [private_key] begins such a key."]

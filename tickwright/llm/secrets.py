@@ -8,6 +8,7 @@ to right: the longest match from the first mark, and on from its end.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -21,12 +22,13 @@ from tickwright.llm.automaton import Automaton, mirrored, parse
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: what may precede it, its own form, and its least length in bytes without what precedes it."""
+    """A kind of secret: what may precede it, its own form, its least length in bytes without what precedes it, and a regular expression for what else goes with it where present."""
 
     kind: str
     before: str
     form: str
     least: int
+    after: str = ""
 
 
 #: Assignments of credentials, access key ids and long hexadecimal strings.
@@ -40,14 +42,20 @@ BASE_RULES = (
     Rule("access", "", "AKIA[A-Z0-9]+", 18),
     Rule("hex", "", "[0-9a-f]{16,}", 16),
 )
-#: Published token formats of common services, signed web tokens and private key headers.
+_BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*"
+#: What follows a private key's header: all up to its END line or, where that is missing, the lines of base64.
+KEY_BODY = (
+    r"[^-]*+(?:-[^-]++)*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_BREAK}[A-Za-z-]+: [^\n\\]*+)*+(?:(?:\s|\\[nr])++[A-Za-z0-9+/]{{20,}}+=*+)++(?:{_BREAK}[A-Za-z0-9+/]++=*+(?=[\s\\\"']*(?:[\r\n\\\"']|\Z)))?"
+)
+#: Published token formats of common services, signed web tokens and private keys.
 SERVICE_RULES = (
     Rule("github", "", "gh[pousr]_[A-Za-z0-9]+", 40),
     Rule("slack", "", "xox[abprs]-[A-Za-z0-9-]+", 20),
     Rule("google", "", "AIza[A-Za-z0-9_-]+", 39),
     Rule("stripe", "", "[rs]k_live_[A-Za-z0-9]+", 24),
     Rule("jwt", "", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),
-    Rule("private_key", "", "-----BEGIN [A-Z ]*PRIVATE KEY-----", 27),
+    Rule("private_key", "", "-----BEGIN [A-Z ]*PRIVATE KEY-----", 27, KEY_BODY),
 )
 RULES = BASE_RULES + SERVICE_RULES
 
@@ -61,6 +69,7 @@ class Scanner:
         self.begins = Automaton([mirrored(node) for node in nodes], anywhere=True)
         self.whole = [Automaton([node], anywhere=False) for node in nodes]
         self.before = [Automaton([parse(rule.before)], anywhere=False) for rule in self.rules]
+        self.after = [re.compile(rule.after.encode()) for rule in self.rules]
 
     def spans(self, text: str | None) -> list[tuple[int, int, int]]:
         """Begin, rule's position and end of each match, in order; places count code points, ends are exclusive."""
@@ -72,6 +81,8 @@ class Scanner:
                 if marks[at] >> i & 1 and at >= done[i]:
                     done[i] = self.whole[i].longest(data, at)
                     if done[i] - self.before[i].longest(data, at) >= rule.least:
+                        if more := self.after[i].match(data, done[i]):
+                            done[i] = more.end()
                         found.append((at, i, done[i]))
         if found and len(data) != len(text):
             place = texts.starts((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
