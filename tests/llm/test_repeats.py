@@ -64,6 +64,17 @@ def test_bytes(spark, monkeypatch):
         assert by_id(got) == by_id(bytes_kept(rows, length))
 
 
+def test_phrases_with_very_many_strings(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "OFTEN", 2)
+    monkeypatch.setattr(repeats, "CROWDED", 4)
+    rows = corpus(5)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.n_units, r.n_removed, r.n_spans, bytes(r.kept)) for r in suffix_arrays.drop_repeated_bytes(docs, 30).collect()]
+    assert by_id(got) == by_id(bytes_kept(rows, 30))
+    got = [(r.doc_id, r.n_units, r.n_removed, bytes(r.kept)) for r in super_kmers.drop_repeated_passages(docs, 7).collect()]
+    assert by_id(got) == by_id(words_kept(rows, 7))
+
+
 def test_repeated_rows_and_empty_table(spark):
     text = " ".join(map(str, range(50)))
     docs = spark.createDataFrame([(1, text), (1, text)], "doc_id long, text string")
@@ -73,7 +84,7 @@ def test_repeated_rows_and_empty_table(spark):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.integers(1, 3), max_size=60))
+@given(st.lists(st.integers(1, 3), max_size=60) | st.lists(st.sampled_from([1, 2, 1 << 21, (1 << 21) + 1, 1 << 30]), max_size=60))
 def test_suffix_order(symbols):
     expected = sorted(range(len(symbols)), key=lambda i: symbols[i:])
     assert suffix_arrays.suffix_order(np.array(symbols, np.int64)).tolist() == expected

@@ -8,8 +8,9 @@ windows with one anchor travel together as one packed string:
 1. All strings of a gram meet by their digests. Identical ones are merged there,
    so however often a passage is copied, its text travels at most once.
 2. Where a gram has different strings, one occurrence of each sends its text to
-   the partition of that gram. Grams with very many different strings are divided
-   further by a second anchor, so that no common phrase fills one partition.
+   the partition of that gram. Grams with many different strings are divided
+   further by a second anchor, so that no common phrase fills one partition. Where
+   that could still leave too many, every window goes by its own digest, without text.
 3. There an exact comparison tells which windows of different strings are equal.
 4. What both steps found returns to the documents, which are cut in one pass.
 
@@ -24,6 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +40,8 @@ PLACE_BITS = np.uint64(24)
 SLICE = 2 << 20
 #: A gram with more different strings is divided by a second anchor.
 OFTEN = 1000
+#: A gram with more different strings than this is divided into single windows.
+CROWDED = 20_000
 #: Bytes of packed strings compared at once; the strings of one gram stay together.
 COMPARED = 1 << 20
 #: Stands for a missing id, before all others.
@@ -249,7 +253,7 @@ def _met(docs: DataFrame, units: Callable[[pa.Array], Units], window: int, gram:
             used = used[np.argsort(ids[used], kind="stable")]
             cuts = np.flatnonzero(np.r_[True, ids[used][1:] != ids[used][:-1]]) if len(used) else np.zeros(0, np.int64)
             groups = np.split(used, cuts[1:]) if len(used) else []
-            lists = [[at[g[whole[g]]].tobytes() for g in groups], *([c[g[sends[g]]].tobytes() for g in groups] for c in (at, grams, (strings > OFTEN).astype(np.uint8)))]
+            lists = [[at[g[whole[g]]].tobytes() for g in groups], *([c[g[sends[g]]].tobytes() for g in groups] for c in (at, grams, np.add(strings > OFTEN, strings > CROWDED, dtype=np.uint8)))]
             yield pa.RecordBatch.from_arrays([pa.array(ids[used][cuts]), *(pa.array(x, pa.binary()) for x in lists)], ["_id", "whole", "sends", "grams", "often"])
 
     sent = docs.select("_id", "text").mapInArrow(emit, "bucket int, ids binary, places binary, grams binary, digests binary")
@@ -259,23 +263,44 @@ def _met(docs: DataFrame, units: Callable[[pa.Array], Units], window: int, gram:
 
 
 def _strings(listed: DataFrame, units: Callable[[pa.Array], Units], window: int, gram: int) -> DataFrame:
-    """The strings that have to be sent, with the gram that decides where to."""
+    """The strings that have to be sent, with the gram that decides where to. Single windows have an empty string and their digest as gram."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.slices(batches, "text", SLICE):
             own = units(batch["text"])
             begins, counts, owners, at = located(batch["text"], batch["sends"], own.offsets)
             grams, often = (np.frombuffer(b"".join(b"".join(row or ()) for row in batch[c].to_pylist()), kind)[at] for c, kind in (("grams", np.uint64), ("often", np.uint8)))
-            runs = Runs(begins, counts, grams, owners)
+            crowded = often > 1
+            runs, often = Runs(*(c[~crowded] for c in (begins, counts, grams, owners))), often[~crowded]
             if often.any():
                 runs = _divided_runs(runs, often > 0, own, window, gram)
-            packed = own.packed(runs.begins, runs.begins + runs.counts + window - 1).cast(pa.binary())
+            ends = runs.begins + runs.counts + window - 1
+            if crowded.any():
+                single = _single_windows(begins[crowded], counts[crowded], owners[crowded], own, window)
+                runs, ends = Runs(*(np.r_[getattr(runs, f), getattr(single, f)] for f in ("begins", "counts", "grams", "owners"))), np.r_[ends, single.begins]
+            packed = own.packed(runs.begins, ends).cast(pa.binary())
             columns = [pa.array(runs.grams.view(np.int64)), batch["_id"].take(pa.array(runs.owners)), pa.array(places(batch["text"], runs, own.offsets).view(np.int64)), packed]
             yield pa.RecordBatch.from_arrays(columns, ["gram", "_id", "place", "string"])
 
     return listed.mapInArrow(run, "gram long, _id long, place long, string binary")
 
 
+def _single_windows(begins: np.ndarray, counts: np.ndarray, owners: np.ndarray, own: Units, window: int) -> Runs:
+    """Every window of some runs by itself, with its digest in place of a gram."""
+    first = np.repeat(begins - texts.starts(counts)[:-1], counts) + np.arange(counts.sum())
+    return Runs(first, np.ones(len(first), np.int64), range_digests(own.hashes, first, first + window), np.repeat(owners, counts))
+
+
+def _equal_windows(digests: np.ndarray, order: np.ndarray, keep_first: bool) -> np.ndarray:
+    """Which single windows repeat; each digest occurs at least twice. With ``keep_first`` the earliest of each does not count."""
+    if not keep_first:
+        return np.ones(len(digests), bool)
+    group = np.unique(digests, return_inverse=True)[1].ravel()
+    least = np.full(len(digests), np.iinfo(np.int64).max)
+    np.minimum.at(least, group, order)
+    return order > least[group]
+
+
 def _divided_runs(runs: Runs, often: np.ndarray, own: Units, window: int, gram: int) -> Runs:
     """The runs, with those marked divided where their windows' second anchor changes."""
     pairs = np.unique(texts.mixed(runs.grams[often] + texts.mixed(runs.owners[often] + 1)))
@@ -319,10 +344,17 @@ def cut_repeats(
             at = rivals["place"].to_numpy().view(np.uint64)
             ranks = np.unique(rivals["_id"].to_numpy(), return_inverse=True)[1].astype(np.int64)
             begins = ((at >> np.uint64(8)) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-            found, sizes = compare(rivals["string"].chunk(0), (ranks << 33) + begins)
-            ends = texts.starts(sizes)
-            some = np.flatnonzero(texts.totals(found, ends))
-            flags = [np.packbits(found[ends[i] : ends[i + 1]]).tobytes() for i in some]
+            order, strings = (ranks << 33) + begins, rivals["string"].chunk(0)
+            is_single = pc.binary_length(strings).to_numpy(zero_copy_only=False) == 0
+            single, longer = np.flatnonzero(is_single), np.flatnonzero(~is_single)
+            some = single[_equal_windows(rivals["gram"].to_numpy()[single], order[single], keep_first)]
+            flags = [np.packbits([True]).tobytes()] * len(some)
+            if len(longer):
+                found, sizes = compare(strings.take(pa.array(longer)), order[longer])
+                ends = texts.starts(sizes)
+                repeated = np.flatnonzero(texts.totals(found, ends))
+                flags += [np.packbits(found[ends[i] : ends[i + 1]]).tobytes() for i in repeated]
+                some = np.r_[some, longer[repeated]]
             yield pa.RecordBatch.from_arrays([rivals["_id"].chunk(0).take(pa.array(some)), pa.array([at[i : i + 1].tobytes() for i in some], pa.binary()), pa.array(flags, pa.binary())], ["_id", "place", "flags"])
 
     sending = met.select("_id", *(F.col("found")[c].alias(c) for c in ("sends", "grams", "often")))

@@ -21,8 +21,15 @@ LENGTH = 100
 GRAM = 24
 
 
+def _triples(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+    """A number for each triple, in the order of the triples; their members are below 2**31."""
+    if max(part.max(initial=0) for part in (first, second, third)) < 1 << 21:
+        return (first << 42) | (second << 21) | third
+    return (np.unique((first << 31) | second, return_inverse=True)[1].ravel() << 31) | third
+
+
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
-    """The places of all suffixes in ascending order. Symbols are positive and, like the length, below two million."""
+    """The places of all suffixes in ascending order. Symbols are positive and, like the length, below 2**31."""
     size = len(symbols)
     if size < 3:
         return np.array(sorted(range(size), key=lambda i: symbols[i:].tolist()), np.int64)
@@ -30,7 +37,7 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
     # One empty suffix more where needed keeps the two residues apart in the recursion.
     ones, twos = np.arange(1, size + (size % 3 == 1), 3), np.arange(2, size, 3)
     sampled = np.r_[ones, twos]
-    triples = (padded[sampled] << 42) | (padded[sampled + 1] << 21) | padded[sampled + 2]
+    triples = _triples(padded[sampled], padded[sampled + 1], padded[sampled + 2])
     distinct, named = np.unique(triples, return_inverse=True)
     if len(distinct) < len(sampled):
         order = suffix_order(named.ravel() + 1)
@@ -41,12 +48,13 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
     sample = sampled[order]
     sample = sample[sample < size]
     rest = np.arange(0, size, 3)
-    rest = rest[np.argsort((padded[rest] << 21) | rank[rest + 1])]
+    rest = rest[np.argsort((padded[rest] << 31) | rank[rest + 1])]
     # Each other suffix goes behind the sampled ones that are less; both residues are compared by what is ranked.
     by_one, by_two = sample[sample % 3 == 1], sample[sample % 3 == 2]
-    less = np.searchsorted((padded[by_one] << 21) | rank[by_one + 1], (padded[rest] << 21) | rank[rest + 1])
-    key = lambda at: (padded[at] << 42) | (padded[at + 1] << 21) | rank[at + 2]
-    less += np.searchsorted(key(by_two), key(rest))
+    less = np.searchsorted((padded[by_one] << 31) | rank[by_one + 1], (padded[rest] << 31) | rank[rest + 1])
+    both = np.r_[by_two, rest]
+    keys = _triples(padded[both], padded[both + 1], rank[both + 2])
+    less += np.searchsorted(keys[: len(by_two)], keys[len(by_two) :])
     out = np.empty(size, np.int64)
     taken = np.zeros(size, bool)
     taken[less + np.arange(len(rest))] = True
