@@ -40,8 +40,12 @@ def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def sentence_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encodes every text, with its next best segmentations for sampling."""
-    return pieces.encode(docs, _model(), keep=["doc_id", "lang", "source"])
+    """Encodes every text, with its next best segmentations for sampling; ``place`` orders the rows as the files of ``docs`` do."""
+    file = F.col("_metadata.file_name")
+    part = F.regexp_extract(file, r"^part-(\d+)", 1).try_cast("long")
+    placed = docs.select("*", F.struct(part.alias("part"), file.alias("file"), F.col("_metadata.row_index").alias("row")).alias("place"))
+    placed = placed.repartitionByRange("place").sortWithinPartitions("place")
+    return pieces.encode(placed, _model(), keep=["doc_id", "lang", "source", "place"])
 
 
 STAGES = [

@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from tickwright.llm import mixing
 
 
 def test_stages(spark, tmp_path):
@@ -30,3 +31,20 @@ def test_stages(spark, tmp_path):
     (tmp_path / "none").mkdir()
     spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/none/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_result_keeps_the_mixed_order(spark, tmp_path, monkeypatch):
+    pick = random.Random(4)
+    rows = [(i, "word " * pick.choice([1, 400]) + str(i), "en", "ab"[i % 2], 9) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    placed = mixing.place(docs, mixing.natural_weights(docs)).orderBy("mix_slot", "mix_offset").collect()
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several files
+    try:
+        encoded = corpus_pipeline.run(spark, str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert encoded.select("_metadata.file_name").distinct().count() > 1
+    for order in (["place"], ["_metadata.file_name", "_metadata.row_index"]):
+        assert [r.doc_id for r in encoded.orderBy(*order).collect()] == [r.doc_id for r in placed]
