@@ -46,7 +46,8 @@ HASH_BITS = 48
 
 def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingle hashes in ascending order, end to end, and each text's offset in them."""
-    words = texts.Words(pc.ascii_lower(column.cast(pa.large_string()).fill_null("")))
+    words = texts.Words(column)
+    words.vocabulary = pc.ascii_lower(words.vocabulary)
     hashes, counts = words.hashes(), np.diff(words.offsets)
     owners = words.owners()
     grams = texts.gram_hashes(hashes, size)
@@ -191,7 +192,15 @@ def _blocks(sets: DataFrame, similarity: int) -> DataFrame:
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "bucket", 1):
-            pairs = np.unique(np.column_stack([from_binary(table[c], np.int64) for c in ("nodes", "least")]), axis=0)
+            nodes, least = (from_binary(table[c], np.int64) for c in ("nodes", "least"))
+            order = np.lexsort((least, nodes))
+            nodes, least = nodes[order], least[order]
+            first = np.flatnonzero(np.r_[True, nodes[1:] != nodes[:-1]]) if len(nodes) else np.zeros(0, np.int64)
+            own = np.repeat(least[first], np.diff(np.r_[first, len(nodes)]))
+            # A node keeps the tie to its least partner; that to any other becomes one between the two partners,
+            # which a whole group has in common.
+            pairs = np.column_stack([np.r_[nodes[first], least], np.r_[least[first], own]])
+            pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     def meeting(rows: DataFrame) -> DataFrame:
