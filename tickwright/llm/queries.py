@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwright.llm import fertility, grammar, merkle, mixing, pieces, secrets, signature_trees, suffix_arrays, super_kmers, toxicity
+from tickwright.llm import fertility, grammar, importance, languages, merkle, mixing, phrases, pieces, secrets, signature_trees, suffix_arrays, super_kmers, toxicity
+from tickwright.llm.storage import stored
 from tickwright.session import fresh_dir
 
 
@@ -83,3 +84,24 @@ def piece_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     model = tokenizer_file("piece_bpe_32k.model")
     decoded = pieces.decode(pieces.encode(documents(spark, folder), model, keep=["doc_id"]), model)
     return decoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", "alternatives", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def target_resample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the ``benchmark`` texts by hashed words, and its rank in a draw of a tenth by it."""
+    target = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return importance.resample(documents(spark, folder), target).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language by character models; a quarter of the documents, by a checksum of the id, is held out from training."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = documents(spark, folder).withColumn("held_out", held_out)
+    known = docs.where("not held_out")
+    found = stored(languages.identify(docs, languages.fit(known), ["doc_id", "lang", "held_out"]))
+    judged = languages.with_acceptance(found, ~F.col("held_out") & (F.col("lang") == F.col("lang_pred")))
+    return judged.select("doc_id", "held_out", "lang_pred", "score", "accepted", "bits")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two to four words that hold together most firmly, for each language of the documents."""
+    return phrases.collocations(documents(spark, folder))

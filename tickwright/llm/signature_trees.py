@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.llm import texts
+from tickwright.llm.bitmaps import bit_map, in_map
 from tickwright.llm.components import components
 from tickwright.llm.repeats import dealt, from_binary, whole_groups
 from tickwright.llm.storage import stored
@@ -42,8 +43,6 @@ FAN = 8
 #: Bits of the token bitmaps, per token of a middling set.
 SPREAD = 16
 HASH_BITS = 48
-#: Bits of the map by which a scan of the texts leaves out those that no other can link with (8 MB, whatever the input).
-MAP_BITS = 26
 
 
 def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -236,15 +235,6 @@ def _parts(members: DataFrame, similarity: int) -> DataFrame:
     return banded.join(shares, ["component", "band"]).select("_key", "node", F.explode(every).alias("part"))
 
 
-def _marked(keys: DataFrame) -> np.ndarray:
-    """A map of ``2 ** MAP_BITS`` bits with those set that the low bits of ``_key`` name; others may share them."""
-    place = F.col("_key").bitwiseAND((1 << MAP_BITS) - 1)
-    words = keys.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(_key & 63 as int))")).alias("bits")).toArrow()
-    out = np.zeros(1 << (MAP_BITS - 6), np.int64)
-    out[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return out.view(np.uint8)
-
-
 def groups(docs: DataFrame, shingle: int = SHINGLE, similarity: int = SIMILARITY) -> DataFrame:
     """Per row of ``docs``: ``_key`` (a hash of id and text), ``doc_id``, ``n_shingles``, ``component_id`` and ``stays``.
 
@@ -272,8 +262,7 @@ def groups(docs: DataFrame, shingle: int = SHINGLE, similarity: int = SIMILARITY
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     def candidates(batch: pa.RecordBatch) -> pa.RecordBatch:
-        place = batch["_key"].to_numpy() & ((1 << MAP_BITS) - 1)
-        return batch.filter(pa.array((marked.value[place >> 3] >> (place & 7)) & 1 == 1))
+        return batch.filter(pa.array(in_map(marked.value, batch["_key"].to_numpy())))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.slices(map(candidates, batches)):
@@ -289,7 +278,7 @@ def groups(docs: DataFrame, shingle: int = SHINGLE, similarity: int = SIMILARITY
     members = sets.groupBy("node").agg(F.min("_key").alias("_key"), F.first("n_shingles").alias("n_shingles")).join(blocks, "node")
     parts = stored(_parts(members, similarity))
     # Only sets that can link travel: the map lets few other texts through, which the join drops.
-    marked = docs.sparkSession.sparkContext.broadcast(_marked(parts))
+    marked = docs.sparkSession.sparkContext.broadcast(bit_map(parts, "_key"))
     tokens = keyed.select("_key", "text").mapInArrow(unpack, "_key long, tokens binary")
     compared = parts.join(tokens, "_key").select("part", "node", "tokens").repartition("part").sortWithinPartitions("part")
     linked = components(compared.mapInArrow(compare, "a long, b long"))
