@@ -78,3 +78,21 @@ def test_rebuild_marts_registers_tables(spark, run_dir, sf001):
         .collect()
     )
     assert all(tuple(a["hi"]) <= tuple(b["lo"]) for a, b in zip(per_file, per_file[1:]))
+
+
+def test_warehouse_setup_accepts_raw_headers(spark, run_dir, sf001):
+    """The same tables, whether exports carry final column names or those that download tools write."""
+    from tickwright import jobs
+
+    for name in ("kline_pages", "chart_payloads"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{run_dir}/{name}.parquet")
+    daily = spark.read.parquet(f"{sf001}/equity_daily.parquet")
+    hourly = spark.read.parquet(f"{sf001}/equity_hourly.parquet")
+    raw = {c: f"('{c.title()}', 'EQ')" for c in ("open", "high", "low", "close", "volume")}
+    daily.withColumnsRenamed({**raw, "date_est": "Date"}).select("Date", *reversed(raw.values()), "ticker").write.parquet(f"{run_dir}/equity_daily.parquet")
+    hourly.withColumnsRenamed({"bar_time": "DATETIME", "close": "Close", "ticker": "Ticker"}).write.parquet(f"{run_dir}/equity_hourly.parquet")
+    found = jobs.warehouse_setup_job(spark, run_dir, "raw_headers").collect()
+    tables = {name: spark.table(f"raw_headers.{name}").collect() for name in ("equity_daily", "equity_hourly")}
+    assert sorted(found) == sorted(jobs.warehouse_setup_job(spark, sf001, "final_headers").collect())
+    for name, rows in tables.items():
+        assert rows and sorted(rows) == sorted(spark.table(f"final_headers.{name}").collect())

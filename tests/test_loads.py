@@ -140,7 +140,7 @@ def test_interrupted_append_leaves_no_rows(spark, store):
     first = pages(spark, [page(1, "V", "S", T0 + 3 * H, hours(3))])
     load.incremental_load(store, first, AS_OF)
     rows = store.read("coin_bars", schemas.COIN_BARS)
-    rows.write.parquet(f"{store.root}/_staging/half")  # as if the process had ended before publishing
+    rows.write.parquet(f"{store.path('coin_bars')}/_temporary/0")  # as if the process had ended before its files were committed
     later = pages(spark, [page(2, "V", "S", T0 + 5 * H, hours(5))])
     load.incremental_load(store, later, AS_OF)
     assert sorted(r["open_ms"] for r in store.read("coin_bars", schemas.COIN_BARS).collect()) == [T0 + i * H for i in range(5)]

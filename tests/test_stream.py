@@ -11,7 +11,7 @@ from builders import bar, coin_bars, kline, page, pages
 from tickwright import schemas
 from tickwright.plans import load
 from tickwright.plans.store import TableStore
-from tickwright.streaming.ingest import ingest_pages_stream, stream_appended
+from tickwright.streaming.ingest import ingest_pages_stream
 
 H = 3_600_000
 T0 = 1704067200000
@@ -59,6 +59,11 @@ def batch_result(spark, store_root):
     return sorted(tuple(r) for r in rows)
 
 
+def appended_to(store):
+    """What the stream added to the one bar that the table began with."""
+    return store.read("coin_bars", schemas.COIN_BARS).where(f"open_ms <> {T0 - 3 * H}")
+
+
 def test_stream_resumes_and_matches_batch(spark, run_dir, seeded):
     landing = run_dir + "/landing"
     os.makedirs(landing)
@@ -70,7 +75,7 @@ def test_stream_resumes_and_matches_batch(spark, run_dir, seeded):
     land(spark, landing, 2, batches[2])
     ingest_pages_stream(spark, landing, seeded, checkpoint, max_files_per_trigger=1).awaitTermination()
 
-    appended = stream_appended(seeded)
+    appended = appended_to(seeded)
     got = sorted(tuple(r) for r in appended.drop("load_datetime_est").collect())
     assert got == batch_result(spark, run_dir + "/batch")
     assert appended.groupBy(*KEY).count().where("count > 1").count() == 0
@@ -97,7 +102,7 @@ def test_stream_survives_a_failed_batch(spark, run_dir, seeded):
     with pytest.raises(Exception):
         ingest_pages_stream(spark, landing, seeded, checkpoint, max_files_per_trigger=1, clock=failing_clock).awaitTermination()
     ingest_pages_stream(spark, landing, seeded, checkpoint, max_files_per_trigger=1, clock=lambda: AS_OF).awaitTermination()
-    got = sorted(tuple(r) for r in stream_appended(seeded).drop("load_datetime_est").collect())
+    got = sorted(tuple(r) for r in appended_to(seeded).drop("load_datetime_est").collect())
     assert got == batch_result(spark, run_dir + "/batch")
     assert seeded.read("coin_bars", schemas.COIN_BARS).groupBy(*KEY).count().where("count > 1").count() == 0
 
@@ -108,5 +113,5 @@ def test_order_and_number_of_files_do_not_matter(spark, run_dir, seeded):
     for i, rows in enumerate(reversed(landed_pages())):
         land(spark, landing, i, rows)
     ingest_pages_stream(spark, landing, seeded, run_dir + "/checkpoint", max_files_per_trigger=1).awaitTermination()
-    got = sorted(tuple(r) for r in stream_appended(seeded).drop("load_datetime_est").collect())
+    got = sorted(tuple(r) for r in appended_to(seeded).drop("load_datetime_est").collect())
     assert got == batch_result(spark, run_dir + "/batch")

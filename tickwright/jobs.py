@@ -16,12 +16,12 @@ from tickwright.operators import align, checks, comparison, indicators, resample
 from tickwright.operators.dedupe import DAILY_COLUMNS, OHLCV_COLUMNS, SPAN_COLUMNS, TIME_COLUMNS, dedupe_coin_bars
 from tickwright.plans import load, marts, refresh, warehouse
 from tickwright.plans.store import TableStore
-from tickwright.schemas import COIN_BARS
+from tickwright.schemas import COIN_BARS, SOURCES
 from tickwright.session import fresh_dir
 from tickwright.sources import klines, market_chart
-from tickwright.sources.equity import normalize_equity_daily, normalize_equity_hourly
+from tickwright.sources.equity import normalize_equity_daily, normalize_equity_hourly, read_export
 from tickwright.sources.tables import landed_files, read_if_exists, read_source, source_path
-from tickwright.streaming.ingest import ingest_pages_stream, stream_appended
+from tickwright.streaming.ingest import ingest_pages_stream
 
 AS_OF = load.DEFAULT_AS_OF
 # AS_OF (2026-03-31 19:00 New York, daylight saving) in epoch milliseconds.
@@ -50,12 +50,17 @@ def _seeded_store(spark: SparkSession, folder: str, label: str) -> TableStore:
     return store
 
 
+def _exports(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The landed daily and hourly equity exports, whose headers may be raw."""
+    return tuple(read_export(spark, source_path(folder, name), SOURCES[name]) for name in ("equity_daily", "equity_hourly"))
+
+
 def _equity_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return normalize_equity_daily(_src(spark, folder, "equity_daily"), AS_OF)
+    return normalize_equity_daily(_exports(spark, folder)[0], AS_OF)
 
 
 def _equity_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    return normalize_equity_hourly(_src(spark, folder, "equity_hourly"), AS_OF)
+    return normalize_equity_hourly(_exports(spark, folder)[1], AS_OF)
 
 
 # Cleaning and staging
@@ -277,17 +282,17 @@ def crypto_stream_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     store = _seeded_store(spark, folder, "stream-ingest")
     query = ingest_pages_stream(spark, landed_files(folder, "kline_pages"), store, checkpoint=f"{store.root}/_checkpoint")
     query.awaitTermination()
-    return stream_appended(store)
+    return store.written("coin_bars", COIN_BARS)
 
 
 def equity_daily_reload_job(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the typed daily equity table from the export; returns it."""
-    return load.reload_equity_daily(_store(spark, "equity-daily"), _src(spark, folder, "equity_daily"), AS_OF)
+    return load.reload_equity_daily(_store(spark, "equity-daily"), _exports(spark, folder)[0], AS_OF)
 
 
 def equity_hourly_reload_job(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the typed hourly equity table from the export; returns it."""
-    return load.reload_equity_hourly(_store(spark, "equity-hourly"), _src(spark, folder, "equity_hourly"), AS_OF)
+    return load.reload_equity_hourly(_store(spark, "equity-hourly"), _exports(spark, folder)[1], AS_OF)
 
 
 def market_chart_reload_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,8 +302,8 @@ def market_chart_reload_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_setup_job(spark: SparkSession, folder: str, database: str = "market") -> DataFrame:
     """Load the four raw tables into a database; returns their columns and sizes."""
-    landed = [_src(spark, folder, name) for name in ("kline_pages", "equity_daily", "equity_hourly", "chart_payloads")]
-    return warehouse.set_up(_store(spark, "warehouse"), *landed, database, AS_OF)
+    pages, payloads = _src(spark, folder, "kline_pages"), _src(spark, folder, "chart_payloads")
+    return warehouse.set_up(_store(spark, "warehouse"), pages, *_exports(spark, folder), payloads, database, AS_OF)
 
 
 def rebuild_marts_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,8 +325,7 @@ def scheduled_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.scheduled_refresh(
         store,
         _src(spark, folder, "kline_pages"),
-        _src(spark, folder, "equity_daily"),
-        _src(spark, folder, "equity_hourly"),
+        *_exports(spark, folder),
         _src(spark, folder, "coin_equity_pairs"),
         AS_OF,
     )

@@ -132,14 +132,14 @@ def load_summary(stored: DataFrame, appended: DataFrame) -> DataFrame:
     )
 
 
-def quarantine(store: TableStore, name: str, invalid: DataFrame, batch: str | None = None) -> DataFrame:
+def quarantine(store: TableStore, name: str, invalid: DataFrame) -> DataFrame:
     """Append invalid inputs to the quarantine table ``name``, each once however often it is met.
 
     The first column of ``invalid`` (``schemas.KLINE_QUARANTINE`` or
     ``schemas.CHART_QUARANTINE`` rows) identifies an input.
     """
     known = store.read(name, invalid.schema).select(invalid.columns[0])
-    return store.append(name, invalid.join(known, invalid.columns[0], "left_anti").select(*invalid.columns), batch=batch)
+    return store.append(name, invalid.join(known, invalid.columns[0], "left_anti").select(*invalid.columns))
 
 
 def incremental_load(

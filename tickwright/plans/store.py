@@ -1,21 +1,21 @@
-"""A folder of named Parquet tables that the loaders append to and replace.
-
-A table is a folder of generations, and a generation a folder of batches. Every
-write goes to a staging folder first and appears by one rename: an append as a
-new batch of the current generation, a replacement as a new generation, of
-which the last counts. So an interrupted write leaves the table as it was, and
-rows are written once. Rows that lie elsewhere can be attached and are then
-read in place. Generations that this store object wrote are removed once
-replaced; older ones stay until whoever owns the folder removes them.
+"""A folder of named Parquet tables that the loaders append to and replace with Spark's own writers.
+
+A table is a folder of Parquet files, with a subfolder for each append, so that what an
+interrupted one left behind never mixes with the next. Read it with the option
+``recursiveFileLookup``. Rows that lie elsewhere can be attached and are then read in
+place, before the written ones.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tickwright.session import work_root
+
 
 class EmptyReplacementError(RuntimeError):
     """Raised when a replacement batch holds no rows; the old table is kept."""
@@ -28,105 +28,77 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.attached: dict[str, DataFrame] = {}
-        self._made: set[str] = set()
-
-    def _at(self, path: str):
-        """The folder's file system and its path there."""
-        there = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return there.getFileSystem(self.spark._jsc.hadoopConfiguration()), there
-
-    def _folders(self, path: str) -> list[str]:
-        files, there = self._at(path)
-        return sorted(f.getPath().getName() for f in files.listStatus(there)) if files.exists(there) else []
-
-    def _publish(self, staged: str, path: str) -> None:
-        files, there = self._at(path)
-        files.mkdirs(there.getParent())
-        if not files.rename(self._at(staged)[1], there):
-            raise OSError(f"cannot publish {path}")
-
-    def _remove(self, path: str) -> None:
-        files, there = self._at(path)
-        files.delete(there, True)
+        work_root(spark)
 
     def path(self, name: str) -> str:
-        """The table's current generation."""
-        generations = self._folders(f"{self.root}/{name}")
-        return f"{self.root}/{name}/{generations[-1] if generations else 'g000000'}"
+        """The table's folder."""
+        return f"{self.root}/{name}"
+
+    def _files(self, name: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self.path(name))
 
     def has(self, name: str) -> bool:
         """Whether the table was ever written here."""
-        return bool(self._folders(f"{self.root}/{name}"))
-
-    def _files(self, path: str, schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+        try:
+            self._files(name, T.StructType()).inputFiles()
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return False
+        return True
 
     def attach(self, name: str, df: DataFrame) -> None:
         """Takes ``df`` as the table's first rows, read where they are; the next replacement drops them."""
         self.attached[name] = df
 
-    def read(self, name: str, schema: T.StructType, batches: str = "") -> DataFrame:
-        """The table, or an empty one with ``schema`` if it was never written.
+    def written(self, name: str, schema: T.StructType) -> DataFrame:
+        """The table without attached rows; an empty one if it was never written."""
+        return self._files(name, schema) if self.has(name) else self.spark.createDataFrame([], schema)
 
-        With ``batches``, only the rows of appended batches whose name begins so.
-        """
-        path = self.path(name)
-        found = [f"{path}/{batch}" for batch in self._folders(path) if batch.startswith(batches)]
-        parts = [self._files(path if not batches else f"{path}/{batches}*", schema)] if found else []
-        if name in self.attached and not batches:
-            parts.insert(0, self.attached[name].select(*schema.fieldNames()))
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-
-    def append(self, name: str, df: DataFrame, sort_by: list[str] | None = None, batch: str | None = None) -> DataFrame:
-        """Appends ``df`` to the table in one step; returns the appended rows. Without rows nothing is written.
+    def read(self, name: str, schema: T.StructType) -> DataFrame:
+        """The table, or an empty one with ``schema`` if it has no rows yet."""
+        if name not in self.attached:
+            return self.written(name, schema)
+        first = self.attached[name].select(*schema.fieldNames())
+        return first.unionByName(self.written(name, schema)) if self.has(name) else first
+
+    def append(self, name: str, df: DataFrame, sort_by: list[str] | None = None) -> DataFrame:
+        """Appends ``df`` to the table; returns the appended rows. Without rows nothing is written.
 
+        The rows are checkpointed first, so ``df`` may read the table itself.
         ``sort_by`` orders rows within each file, which keeps Parquet statistics
-        selective. A named ``batch`` that is already there is not written again.
+        selective.
         """
-        target = f"{self.path(name)}/{batch or 'batch-' + uuid.uuid4().hex}"
-        files, there = self._at(target)
-        if not files.exists(there):
-            staged = f"{self.root}/_staging/{uuid.uuid4().hex}"
-            (df.sortWithinPartitions(*sort_by) if sort_by else df).write.parquet(staged)
-            if self._files(staged, df.schema).isEmpty():
-                self._remove(staged)
-                return self.spark.createDataFrame([], df.schema)
-            self._publish(staged, target)
-        return self._files(target, df.schema)
+        rows = df.checkpoint()
+        if not rows.isEmpty():
+            (rows.sortWithinPartitions(*sort_by) if sort_by else rows).write.parquet(f"{self.path(name)}/batch-{uuid.uuid4().hex}")
+        return rows
 
     def replace(self, name: str, df: DataFrame, sort_by: list[str] | None = None, allow_empty: bool = False) -> DataFrame:
-        """Replaces the table in full with ``df``, which may read the old one; returns the new table.
+        """Replaces the table in full with ``df``; returns the new table.
 
-        Unless ``allow_empty``, a batch without rows leaves the old table as it
-        was and raises ``EmptyReplacementError``. ``sort_by`` orders the written
-        files (a range-partitioned sort).
+        Unless ``allow_empty``, the rows are checkpointed first, and a batch
+        without any leaves the old table as it was and raises
+        ``EmptyReplacementError``. ``sort_by`` orders the written files (a
+        range-partitioned sort).
         """
-        staged = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        (df.orderBy(*sort_by) if sort_by else df).write.parquet(f"{staged}/rows")
-        if not allow_empty and self._files(staged, df.schema).isEmpty():
-            self._remove(staged)
-            raise EmptyReplacementError(f"refusing to replace {name!r} with an empty batch")
-        old = self.path(name)
-        new = f"{self.root}/{name}/g{int(old[-6:]) + 1:06d}"
-        self._publish(staged, new)
+        if not allow_empty:
+            df = df.checkpoint()
+            if df.isEmpty():
+                raise EmptyReplacementError(f"refusing to replace {name!r} with an empty batch")
+        (df.orderBy(*sort_by) if sort_by else df).write.mode("overwrite").parquet(self.path(name))
         self.attached.pop(name, None)
-        if old in self._made:
-            self._remove(old)
-        self._made.add(new)
-        return self._files(new, df.schema)
+        return self.written(name, df.schema)
 
     def seed(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the initial content of table ``name``."""
         return self.replace(name, df, allow_empty=True)
 
     def publish_table(self, name: str, database: str) -> str:
-        """Register table ``name`` in the catalog as ``database.name`` over its current generation.
+        """Register table ``name`` in the catalog as ``database.name``.
 
         Creates the database if it does not exist; the table is external, so
-        dropping it from the catalog leaves the files. Publish again after a
-        replacement.
+        dropping it from the catalog leaves the files.
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         qualified = f"`{database}`.`{name}`"

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickwright.functions.timeconv import local_from_instant, local_literal
+from tickwright.schemas import conform
 from tickwright.session import NEW_YORK
 
 HISTORY_START = dt.date(2017, 1, 1)
@@ -42,6 +44,14 @@ def normalize_headers(export: DataFrame) -> DataFrame:
     return export.toDF(*[TIME_HEADERS.get(n, n) for n in names])
 
 
+def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """An export in Parquet under the columns of ``schema``, whatever the case, order or levels of its headers.
+
+    The file's own columns are read and matched by name; those it lacks are null.
+    """
+    return conform(normalize_headers(spark.read.parquet(path)), schema)
+
+
 def read_daily_export_csv(spark, path: str, ticker: str | None = None) -> DataFrame:
     """A daily export in CSV as typed columns (ticker, date_est, OHLC, volume).
 

@@ -7,8 +7,8 @@ does not hold yet, stamped with its processing time (New York wall clock). So
 neither the order of files nor their number in a micro-batch decides which bars
 are stored. Invalid pages are quarantined and never stop the stream.
 
-A micro-batch appears in the target in one step and under its own name, so one
-that is replayed after a stop appends nothing twice. With ``availableNow`` the
+As bars that the target holds are left out, a micro-batch that is replayed after a
+stop appends only what is still lacking. With ``availableNow`` the
 query processes the pages already landed and stops.
 """
 
@@ -36,9 +36,6 @@ def new_york_now() -> dt.datetime:
     return dt.datetime.now(ZoneInfo(NEW_YORK)).replace(tzinfo=None)
 
 
-STREAMED = "stream-"
-
-
 def first_marks(store: TableStore, table: str, checkpoint: str) -> DataFrame:
     """The series' marks as they were when the stream of this checkpoint first started."""
     name = f"_marks/{table}-{zlib.crc32(checkpoint.encode()):08x}"
@@ -72,23 +69,16 @@ def ingest_pages_stream(
     pages = reader.parquet(landing)
 
     marks = first_marks(store, table, checkpoint)
-    prefix = f"{STREAMED}{zlib.crc32(checkpoint.encode()):08x}"
     work_root(spark)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        name = f"{prefix}-{batch_id:09d}"
-        quarantine(store, f"{table}_quarantine", invalid_kline_pages(batch), batch=name)
+        quarantine(store, f"{table}_quarantine", invalid_kline_pages(batch))
         rows = bars_beyond_marks(with_marks(batch, marks), clock()).checkpoint()
         low, high = rows.agg(F.min("open_ms"), F.max("open_ms")).first()
         if low is not None:
             held = store.read(table, COIN_BARS).where(F.col("open_ms").between(low, high)).select(*BAR_ORDER)
-            store.append(table, rows.join(held, list(BAR_ORDER), "left_anti").select(*rows.columns), sort_by=list(BAR_ORDER), batch=name)
+            store.append(table, rows.join(held, list(BAR_ORDER), "left_anti").select(*rows.columns), sort_by=list(BAR_ORDER))
 
     writer = pages.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start()
-
-
-def stream_appended(store: TableStore, table: str = "coin_bars") -> DataFrame:
-    """Every row that streams have appended to ``table``, across micro-batches."""
-    return store.read(table, COIN_BARS, batches=STREAMED)
