@@ -6,7 +6,7 @@ import pytest
 
 from compare import compare, duckdb_connection
 from tickwright import jobs
-from tickwright.operators import align, checks, dedupe, indicators, resample, staging
+from tickwright.operators import align, checks, dedupe, history, indicators, resample, staging
 from tickwright.plans import load, marts, refresh
 from tickwright.sources import equity, klines, market_chart
 
@@ -25,6 +25,9 @@ CASES = {
     "coin_equity_hourly": (jobs.coin_equity_hourly_job, align.COIN_EQUITY_HOURLY_SQL),
     "coin_equity_hourly_floor": (jobs.coin_equity_hourly_floor_job, align.COIN_EQUITY_HOURLY_FLOOR_SQL),
     "coin_equity_session": (jobs.coin_equity_session_job, align.COIN_EQUITY_SESSION_SQL),
+    "coin_bar_versions": (jobs.coin_bar_versions_job, history.COIN_BAR_VERSIONS_SQL),
+    "coin_drawdowns": (jobs.coin_drawdowns_job, history.COIN_DRAWDOWNS_SQL),
+    "coin_bar_corrections": (jobs.coin_bar_corrections_job, load.COIN_BAR_CORRECTIONS_SQL),
     "bar_time_checks": (jobs.bar_time_checks_job, checks.BAR_TIME_CHECKS_SQL),
     "repeated_local_hours": (jobs.repeated_local_hours_job, checks.REPEATED_LOCAL_HOURS_SQL),
     "coin_bar_gaps": (jobs.coin_bar_gaps_job, checks.COIN_BAR_GAPS_SQL),

@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwright.operators import align, checks, comparison, indicators, resample, staging
-from tickwright.operators.dedupe import DAILY_COLUMNS, OHLCV_COLUMNS, SPAN_COLUMNS, TIME_COLUMNS, dedupe_coin_bars
+from tickwright.operators import align, checks, comparison, history, indicators, resample, staging
+from tickwright.operators.dedupe import CLOSE_COLUMNS, DAILY_COLUMNS, OHLCV_COLUMNS, SPAN_COLUMNS, TIME_COLUMNS, dedupe_coin_bars
 from tickwright.plans import load, marts, refresh, warehouse
 from tickwright.plans.store import TableStore
 from tickwright.schemas import COIN_BARS, SOURCES
@@ -179,6 +179,26 @@ def market_cap_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
     return comparison.market_cap_comparison(coin_market_cap_job(spark, folder), reported, _src(spark, folder, "coin_ids"))
 
 
+# History and risk
+
+
+def coin_bar_versions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored version of each bar with the time span in which it was current."""
+    return history.coin_bar_versions(_src(spark, folder, "coin_bars"))
+
+
+def coin_drawdowns_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The deepest fall of each series from an earlier high."""
+    return history.coin_drawdowns(dedupe_coin_bars(_src(spark, folder, "coin_bars"), CLOSE_COLUMNS))
+
+
+def coin_return_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store monthly summaries of hourly returns; quantiles per month, year and history from these."""
+    bars = dedupe_coin_bars(_src(spark, folder, "coin_bars"), ("open_time_est", "open", "close"))
+    summaries = _store(spark, "return-summaries").seed("coin_return_summaries", history.monthly_return_summaries(bars))
+    return history.return_quantiles(summaries)
+
+
 # Checks
 
 
@@ -271,6 +291,11 @@ def coin_bar_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
     return load.backfill(_seeded_store(spark, folder, "backfill"), _src(spark, folder, "kline_pages"), AS_OF)
 
 
+def coin_bar_corrections_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the values of bars that the exchange has restated since they were stored; returns the appended rows."""
+    return load.correct(_seeded_store(spark, folder, "corrections"), _src(spark, folder, "kline_pages"), AS_OF)
+
+
 def crypto_full_load_job(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the stored bar table from all landed pages; returns the new table."""
     store = _store(spark, "full-load")

@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwright.functions import sqltext
-from tickwright.functions.timeconv import local_literal
-from tickwright.operators.dedupe import closed_rows
+from tickwright.functions.timeconv import local_from_epoch_ms, local_literal
+from tickwright.operators.dedupe import canonical_bars_cte, closed_rows, dedupe_coin_bars
+from tickwright.operators.history import MEASURES
 from tickwright.operators.joins import broadcast_if_small
 from tickwright.plans.store import TableStore
 from tickwright.schemas import COIN_BARS, DAILY_MARKET_CAP, EQUITY_DAILY, EQUITY_HOURLY, conform
@@ -186,6 +187,28 @@ def backfill(store: TableStore, pages: DataFrame, as_of: dt.datetime = DEFAULT_A
     return store.append(table, conform(lacking_bars(store.read(table, COIN_BARS), pages, as_of), COIN_BARS), sort_by=list(BAR_ORDER))
 
 
+def restated_bars(stored: DataFrame, pages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Closed bars whose values on a landed page differ from the stored ones and are newer than these.
+
+    Bars that the table lacks are left to the incremental load and the backfill.
+    """
+    fetched = klines.closed_when_fetched(klines.decode_kline_pages(pages.where(F.col("fetched_ms") > HISTORY_START_MS)))
+    landed = klines.latest_per_bar(fetched.where(F.col("open_ms") >= HISTORY_START_MS), keep=("fetched_ms",))
+    landed = landed.withColumn("fetched_est", local_from_epoch_ms("fetched_ms")).where(F.col("fetched_est") < local_literal(as_of))
+    values = lambda prefix="": F.struct(*(F.col(f"{prefix}{c}").alias(c) for c in MEASURES))
+    held = dedupe_coin_bars(stored_for_pages(stored, pages)).select(*BAR_ORDER, values().alias("held"), F.col("load_datetime_est").alias("held_since"))
+    newer = landed.join(held, list(BAR_ORDER)).where((F.col("fetched_est") > F.col("held_since")) & ~values().eqNullSafe(F.col("held")))
+    return newer.withColumn("load_datetime_est", local_literal(as_of)).select(*COIN_BARS.fieldNames())
+
+
+def correct(store: TableStore, pages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, table: str = "coin_bars") -> DataFrame:
+    """Append restated bars beside the old rows, which stay; returns them.
+
+    The dedupe then takes the newer values. A repeated run appends nothing.
+    """
+    return store.append(table, conform(restated_bars(store.read(table, COIN_BARS), pages, as_of), COIN_BARS), sort_by=list(BAR_ORDER))
+
+
 def reload_equity_daily(
     store: TableStore, export: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, table: str = "equity_daily"
 ) -> DataFrame:
@@ -245,6 +268,14 @@ KLINE_CTES = f"{klines.KLINE_CHECKED_CTE}, {klines.KLINE_DECODED_CTE}"
 # Reference SQL (DuckDB) for the loads.
 CRYPTO_INCREMENTAL_LOAD_SQL = f"WITH {KLINE_CTES}, {new_bars_cte()} SELECT * FROM new_bars"
 CRYPTO_FULL_LOAD_SQL = f"WITH {KLINE_CTES}, {new_bars_cte(None)} SELECT * FROM new_bars"
+COIN_BAR_CORRECTIONS_SQL = (
+    f"WITH {KLINE_CTES}, closed AS (SELECT * FROM kline_decoded WHERE close_ms < fetched_ms AND open_ms >= {sqltext.HISTORY_START_MS_SQL}), "
+    "landed AS (SELECT * FROM closed QUALIFY row_number() OVER (PARTITION BY venue, symbol, open_ms ORDER BY fetched_ms DESC, page_id DESC, position DESC) = 1), "
+    f"{canonical_bars_cte()} SELECT {', '.join(f'l.{c}' for c in COIN_BARS.fieldNames() if c != 'load_datetime_est')}, {sqltext.AS_OF_SQL} AS load_datetime_est "
+    "FROM landed l JOIN canonical c ON l.venue = c.venue AND l.symbol = c.symbol AND l.open_ms = c.open_ms "
+    f"WHERE {sqltext.local_from_ms('l.fetched_ms')} > c.load_datetime_est AND {sqltext.local_from_ms('l.fetched_ms')} < {sqltext.AS_OF_SQL} "
+    f"AND ({' OR '.join(f'l.{m} IS DISTINCT FROM c.{m}' for m in MEASURES)})"
+)
 HIGH_WATER_MARK_SQL = (
     "WITH marks AS (SELECT venue, symbol, max(close_ms) + 1 AS mark FROM coin_bars GROUP BY venue, symbol), "
     "series AS (SELECT venue, symbol FROM kline_pages UNION SELECT venue, symbol FROM coin_bars) "

@@ -191,11 +191,11 @@ def closed_when_fetched(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("close_ms") < F.col("fetched_ms"))
 
 
-def latest_per_bar(decoded: DataFrame) -> DataFrame:
+def latest_per_bar(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One bar per (venue, symbol, open_ms), from the latest page.
 
     The latest page is the one with the greatest fetched_ms, then the
-    greatest page_id. Returns the bar columns without page metadata.
+    greatest page_id. Returns the bar columns, and of the page's those in ``keep``.
     """
     latest_first = F.struct(
         F.col("fetched_ms"),
@@ -208,8 +208,8 @@ def latest_per_bar(decoded: DataFrame) -> DataFrame:
         "venue",
         "symbol",
         "open_ms",
-        *[F.col("_b")[c].alias(c) for c in BAR_COLUMNS if c not in ("venue", "symbol", "open_ms")],
-    ).select(*BAR_COLUMNS)
+        *[F.col("_b")[c].alias(c) for c in (*BAR_COLUMNS, *keep) if c not in ("venue", "symbol", "open_ms")],
+    ).select(*BAR_COLUMNS, *keep)
 
 
 def pages_fetched_after(pages: DataFrame, start_ms: int) -> DataFrame:
