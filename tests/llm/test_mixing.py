@@ -37,3 +37,16 @@ def test_documents(spark, monkeypatch):
     assert mixed.columns == docs.columns and Counter(mixed.collect()) == Counter(docs.collect())
     with pytest.raises(Exception, match="no weight for source"):
         mixing.place(docs, {"big": 1}).collect()
+
+
+def test_thousands_of_sources_keep_their_shares(spark):
+    shares = mixing.frame_shares({f"s{i}": 1 + i % 97 for i in range(5000)})
+    frame, placed = sum(shares.values()), Counter()
+    for slot, (source, _) in enumerate(mixing.schedule(shares)):
+        # A source is farthest from its share right before and right after one of its blocks.
+        assert placed[source] * frame > slot * shares[source] - frame and (placed[source] + 1) * frame < (slot + 1) * shares[source] + frame
+        placed[source] += 1
+    assert placed == shares
+    docs = spark.createDataFrame([(i, "some text", f"s{i % 5000}") for i in range(6000)], "doc_id long, text string, source string")
+    placed = mixing.place(docs, mixing.natural_weights(docs)).collect()
+    assert len(placed) == 6000 and len({r.mix_slot for r in placed}) == 5000

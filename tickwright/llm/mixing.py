@@ -20,7 +20,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Slots of a frame: weights are rounded to multiples of one in so many. No more sources than this can be mixed.
+from tickwright.operators.joins import BROADCAST_MAX_ROWS, broadcast_if
+
+#: Slots of a frame, for up to a quarter as many sources: weights are rounded to multiples of one in so many.
 FRAME = 1 << 12
 #: Characters of a block.
 BLOCK = 1 << 18
@@ -31,9 +33,14 @@ NO_SOURCE = ""
 
 
 def frame_shares(weights: Mapping[str, float], frame: int = FRAME) -> dict[str, int]:
-    """Whole slots for each source in proportion to the weights, at least one each, ``frame`` together."""
-    if not weights or len(weights) > frame or min(weights.values()) <= 0:
-        raise ValueError(f"weights must be positive, for 1 to {frame} sources")
+    """Whole slots for each source in proportion to the weights, at least one each.
+
+    Together they make a frame, which has ``frame`` slots and grows with the sources from a quarter as many on.
+    """
+    if not weights or min(weights.values()) <= 0:
+        raise ValueError("weights must be positive, for one source at least")
+    while frame < 4 * len(weights):
+        frame *= 2
     total, spare = sum(weights.values()), frame - len(weights)
     exact = {source: spare * weight / total for source, weight in weights.items()}
     shares = {source: 1 + math.floor(value) for source, value in exact.items()}
@@ -63,11 +70,9 @@ def schedule(shares: Mapping[str, int]) -> list[tuple[str, int]]:
 def natural_weights(docs: DataFrame, temperature: float = 0.5) -> dict[str, float]:
     """Each source's characters to the power ``temperature``: 1 keeps the proportions, 0 makes all sources equal.
 
-    Collects one row for each source, and refuses more sources than a frame has slots.
+    Collects one row for each source.
     """
-    sizes = docs.groupBy(_source().alias("source")).agg(F.sum(_length()).alias("size")).limit(FRAME + 1).collect()
-    if len(sizes) > FRAME:
-        raise ValueError(f"more than {FRAME} sources; name the weights of groups of them")
+    sizes = docs.groupBy(_source().alias("source")).agg(F.sum(_length()).alias("size")).collect()
     return {row["source"]: float(max(row["size"], 1)) ** temperature for row in sizes}
 
 
@@ -101,7 +106,8 @@ def _placed(docs: DataFrame, weights: Mapping[str, float], block: int) -> DataFr
     spark: SparkSession = docs.sparkSession
     shares = frame_shares(weights)
     slots = [(source, number, slot, shares[source]) for slot, (source, number) in enumerate(schedule(shares))]
-    frame = spark.createDataFrame(slots, "_source string, _number long, _inner long, _share long")  # FRAME rows
+    frame = spark.createDataFrame(slots, "_source string, _number long, _inner long, _share long")
+    few = len(slots) <= BROADCAST_MAX_ROWS
     keyed = docs.withColumns({"_source": _source(), "_length": _length(), "_hash": F.xxhash64("doc_id", "text")})
     # Each source's order is cut into runs by ranges of the hash, so no source has to be sorted in one task.
     light = docs.select(_source().alias("_source"), _length().alias("_length"), F.xxhash64("doc_id", "text").alias("_hash"))
@@ -112,10 +118,10 @@ def _placed(docs: DataFrame, weights: Mapping[str, float], block: int) -> DataFr
     inner = Window.partitionBy("_source", "_run").orderBy("_hash").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = keyed.withColumn("_run", run).join(before, ["_source", "_run"]).withColumn("_start", F.col("_before") + F.sum("_length").over(inner) - F.col("_length"))
     numbered = placed.withColumn("_block", F.floor(F.col("_start") / block)).join(
-        F.broadcast(frame.select("_source", "_share").distinct()), "_source", "left"
+        broadcast_if(frame.select("_source", "_share").distinct(), few), "_source", "left"
     )
     share = F.coalesce("_share", F.raise_error(F.concat(F.lit("no weight for source "), "_source")).cast("long"))
     numbered = numbered.withColumn("_share", share).withColumn("_number", F.col("_block") % F.col("_share"))
-    found = numbered.join(F.broadcast(frame.drop("_share")), ["_source", "_number"])
+    found = numbered.join(broadcast_if(frame.drop("_share"), few), ["_source", "_number"])
     slot = F.floor(F.col("_block") / F.col("_share")) * len(slots) + F.col("_inner")
     return found.select(*docs.columns, slot.alias("_slot"), (F.col("_start") % block).alias("_offset"))
