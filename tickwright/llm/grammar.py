@@ -14,6 +14,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -57,39 +58,55 @@ class WordEncoder:
         self.known: dict[str, int] = {}
         self.ids, self.at = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _plain(self, word: str) -> list[int] | None:
+    def _parts(self, word: str) -> tuple[str, str] | None:
+        """A plain word in lower case and the mark after it."""
         mark = word[-1:] if word.endswith((",", ".")) else ""
         bare = word.removesuffix(mark)
         if not bare.isalpha() or max(bare) >= "\u0250":
             return None
         lower = bare.lower()
-        if len(lower) != len(bare):
-            return None
-        bare = lower
-        if not bare.isascii():
-            bare = bare.encode().decode("latin-1").translate(self._letters)
-        ids = [token.id for token in self.tokenizer.model.tokenize(bare)]
-        return ids + [token.id for token in self.tokenizer.model.tokenize(mark)] if mark else ids
+        return (lower, mark) if len(lower) == len(bare) else None
 
-    def _learn(self, words: list[str]) -> None:
-        found = list(map(self._plain, words))
-        others = [i for i, ids in enumerate(found) if ids is None]
-        for i, encoding in zip(others, self.tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)):
-            found[i] = encoding.ids
+    def _tokenize(self, plain: str) -> list[int]:
+        if not plain.isascii():
+            plain = plain.encode().decode("latin-1").translate(self._letters)
+        return [token.id for token in self.tokenizer.model.tokenize(plain)]
+
+    def _add(self, words: list[str], sizes: np.ndarray, ids: np.ndarray) -> None:
         self.known.update(zip(words, range(len(self.at) - 1, len(self.at) - 1 + len(words))))
+        self.ids, self.at = np.r_[self.ids, ids], np.r_[self.at, self.at[-1] + np.cumsum(sizes)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Looks up the ids of new words; those that differ in case or in the mark after them share one look-up."""
+        parts = list(map(self._parts, words))
+        others = [word for word, part in zip(words, parts) if part is None]
+        bare = [word for word in dict.fromkeys(part[0] for part in parts if part) if word not in self.known]
+        found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)] + list(map(self._tokenize, bare))
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.ids = np.r_[self.ids, np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))]
-        self.at = np.r_[self.at, self.at[-1] + np.cumsum(sizes)]
+        self._add(others + bare, sizes, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())))
+        self.known.update((word, self.known[part[0]]) for word, part in zip(words, parts) if part and not part[1])
+        marked = [(word, *part) for word, part in zip(words, parts) if part and part[1]]
+        if marked:
+            entries = np.array([self.known[plain] for _, plain, _ in marked])
+            sizes = np.diff(self.at)[entries] + 1
+            ends = np.cumsum(sizes)
+            place = np.repeat(self.at[:-1][entries] - ends + sizes, sizes) + np.arange(ends[-1])
+            ids = self.ids[np.minimum(place, len(self.ids) - 1)]
+            marks = {mark: self._tokenize(mark)[0] for mark in ",."}
+            ids[ends - 1] = [marks[mark] for *_, mark in marked]
+            self._add([word for word, *_ in marked], sizes, ids)
 
     def encode(self, column: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, ``end`` after each text, and each text's offset."""
         words = texts.Words(column)
-        vocabulary = words.vocabulary.to_pylist()
+        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED:
             self._forget()
-        if unknown := [word for word in vocabulary if word not in self.known]:
+        found = list(map(self.known.get, vocabulary))
+        if unknown := [word for word, entry in zip(vocabulary, found) if entry is None]:
             self._learn(unknown)
-        entries = np.fromiter(map(self.known.__getitem__, vocabulary), np.int64, len(vocabulary))[words.codes]
+            found = list(map(self.known.get, vocabulary))
+        entries = np.array(found, np.int64)[words.codes]
         sizes = np.diff(self.at)[entries]
         inner = texts.starts(sizes)
         count = len(words.offsets) - 1
