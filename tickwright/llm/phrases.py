@@ -25,7 +25,7 @@ from tickwright.llm.storage import stored
 #: Words of the longest phrases.
 LONGEST = 4
 #: Text bytes of a shard, about.
-SHARD = 8 << 20
+SHARD = 5 << 20
 #: Documents without a language form this one.
 NO_LANGUAGE = "und"
 #: What ends a piece of text; phrases don't reach across. Written as a word of its own, which no real word equals.
