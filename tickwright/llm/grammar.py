@@ -81,9 +81,11 @@ class WordEncoder:
         parts = list(map(self._parts, words))
         others = [word for word, part in zip(words, parts) if part is None]
         bare = [word for word in dict.fromkeys(part[0] for part in parts if part) if word not in self.known]
-        found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)] + list(map(self._tokenize, bare))
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self._add(others + bare, sizes, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())))
+        sizes, ids = [], []
+        for found in chain((e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)), map(self._tokenize, bare)):
+            sizes.append(len(found))
+            ids.extend(found)
+        self._add(others + bare, np.array(sizes, np.int64), np.array(ids, np.uint32))
         self.known.update((word, self.known[part[0]]) for word, part in zip(words, parts) if part and not part[1])
         marked = [(word, *part) for word, part in zip(words, parts) if part and part[1]]
         if marked:
@@ -145,7 +147,9 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         begins = np.flatnonzero(np.r_[True, np.diff(at) > 1])
         chosen = (np.arange(len(at)) - np.repeat(begins, np.diff(np.r_[begins, len(at)]))) % 2 == 0
         at, code = at[chosen], code[chosen]
-        used, code = np.unique(code, return_inverse=True)
+        is_used = np.zeros(len(found), bool)
+        is_used[code] = True
+        used, code = np.flatnonzero(is_used), (np.cumsum(is_used) - 1)[code]
         pair = np.column_stack([found[used] >> np.uint64(32), found[used] & np.uint64(0xFFFFFFFF)]).astype(np.uint32)
         symbols[at] = base + len(rules) + code
         symbols = np.delete(symbols, at + 1)
