@@ -37,7 +37,7 @@ SHINGLE = 5
 #: Least similarity of linked texts, in percent.
 SIMILARITY = 80
 #: Sets that a tree holds from each part of a large block.
-PART = 2000
+PART = 4000
 #: Children of a node.
 FAN = 8
 #: Bits of the token bitmaps, per token of a middling set.
@@ -102,6 +102,17 @@ def segment_hashes(hashes: np.ndarray, offsets: np.ndarray, similarity: int) ->
     return (np.concatenate(found), np.concatenate(whose)) if found else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
 
+def six_bytes(values: np.ndarray) -> np.ndarray:
+    """48-bit values in rows of six bytes."""
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6])
+
+
+def from_six_bytes(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return out.view("<u8").ravel()
+
+
 def _digests(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return texts.mixed(texts.totals(texts.mixed(hashes), offsets) + np.diff(offsets).astype(np.uint64)).view(np.int64)
 
@@ -179,11 +190,18 @@ def _blocks(sets: DataFrame, similarity: int) -> DataFrame:
         for batch in batches:
             sizes = np.array([len(s) // 8 for s in batch["segments"].to_pylist()], np.int64)
             segments = from_binary(batch["segments"], np.uint64)
-            yield dealt(buckets, segments, nodes=np.repeat(batch["node"].to_numpy(), sizes), segments=segments)
+            sent = dealt(buckets, segments, nodes=np.repeat(batch["node"].to_numpy(), sizes), segments=six_bytes(segments >> np.uint64(16)))
+            # A set has several segments in a bucket, so it is named once there, with their number.
+            runs = [np.frombuffer(nodes, np.int64) for nodes in sent["nodes"].to_pylist()]
+            begins = [np.flatnonzero(np.r_[True, run[1:] != run[:-1]]) for run in runs]
+            nodes = pa.array([run[first].tobytes() for run, first in zip(runs, begins)], pa.binary())
+            counts = pa.array([np.diff(np.r_[first, len(run)]).astype(np.uint32).tobytes() for run, first in zip(runs, begins)], pa.binary())
+            yield pa.RecordBatch.from_arrays([sent["bucket"], nodes, counts, sent["segments"]], ["bucket", "nodes", "counts", "segments"])
 
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "bucket", 1):
-            nodes, segments = (from_binary(table[c], kind) for c, kind in (("nodes", np.int64), ("segments", np.uint64)))
+            nodes = np.repeat(from_binary(table["nodes"], np.int64), from_binary(table["counts"], np.uint32))
+            segments = from_six_bytes(b"".join(table["segments"].to_pylist()))
             order = np.lexsort((nodes, segments))
             nodes, segments = nodes[order], segments[order]
             first = np.flatnonzero(np.r_[True, segments[1:] != segments[:-1]]) if len(nodes) else np.zeros(0, np.int64)
@@ -207,7 +225,7 @@ def _blocks(sets: DataFrame, similarity: int) -> DataFrame:
     def meeting(rows: DataFrame) -> DataFrame:
         return rows.repartition("bucket").sortWithinPartitions("bucket")
 
-    sent = sets.select("node", "segments").mapInArrow(emit, "bucket int, nodes binary, segments binary")
+    sent = sets.select("node", "segments").mapInArrow(emit, "bucket int, nodes binary, counts binary, segments binary")
     # Copies agree in many segments, so the same pairs come from many buckets and are merged before they become rows.
     agreed = meeting(sent).mapInArrow(agree, "bucket int, nodes binary, least binary")
     return components(meeting(agreed).mapInArrow(merge, "a long, b long"))
@@ -255,7 +273,7 @@ def groups(docs: DataFrame, shingle: int = SHINGLE, similarity: int = SIMILARITY
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "part", 1):
             nodes, first = np.unique(table["node"].to_numpy(), return_index=True)
-            sets = [np.frombuffer(s.as_py(), np.uint64) for s in table["tokens"].take(pa.array(first))]
+            sets = [from_six_bytes(s.as_py()) for s in table["tokens"].take(pa.array(first))]
             order = sorted(range(len(sets)), key=lambda i: (sets[i][:4].tolist(), len(sets[i])))
             found = Tree([sets[i] for i in order]).links(similarity) if len(sets) > 1 else []
             a, b = (np.array([nodes[order[pair[k]]] for pair in found], np.int64) for k in (0, 1))
@@ -267,7 +285,7 @@ def groups(docs: DataFrame, shingle: int = SHINGLE, similarity: int = SIMILARITY
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.slices(map(candidates, batches)):
             hashes, offsets = shingle_sets(batch["text"], shingle)
-            tokens = pa.Array.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(offsets.astype(np.int64) * 8), pa.py_buffer(hashes)]).cast(pa.binary())
+            tokens = pa.Array.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(offsets.astype(np.int64) * 6), pa.py_buffer(six_bytes(hashes))]).cast(pa.binary())
             yield pa.RecordBatch.from_arrays([batch["_key"], tokens], ["_key", "tokens"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
