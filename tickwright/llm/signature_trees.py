@@ -240,9 +240,13 @@ def _parts(members: DataFrame, similarity: int) -> DataFrame:
     above, below = (shares.select("component", (F.col("band") + step).alias("band"), F.col("shares").alias(name)) for step, name in ((-1, "above"), (1, "below")))
     shares = shares.join(above, ["component", "band"], "left").join(below, ["component", "band"], "left")
     own = F.pmod(F.xxhash64("node"), F.col("shares"))
+    # A part that joins neighbouring bands also compares the sets of each, so a set meets its own share there.
+    alone = F.coalesce("above", "below").isNull()
 
     def pairs(count: str, band: int, form) -> F.Column:
         partners = F.when(F.col(count) > 0, F.sequence(F.lit(0).cast("long"), F.col(count) - 1)).otherwise(F.array().cast("array<bigint>"))
+        if count == "shares":
+            partners = F.filter(partners, lambda other: alone | (other != own))
         return F.transform(partners, lambda other: F.xxhash64("component", F.col("band") + band, *form(other)))
 
     every = F.concat(
