@@ -64,3 +64,18 @@ def test_components(spark):
             root[a] = root[b] = min(root[a], root[b])
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {n: r for n, r in root.items() if n in {x for e in edges if e[0] != e[1] for x in e}}
+
+
+def test_short_bitmaps_keep_every_set_with_a_partner():
+    """Sets of very different sizes meet in one tree; none that is similar to another may drop out."""
+    rng = np.random.default_rng(5)
+    sets = [np.unique(rng.integers(0, 1 << 48, size, dtype=np.uint64)) for size in (1, 2, 9, 40, 41, 300, 320, 2500, 30000) for _ in range(12)]
+    changed = [np.unique(np.r_[s[len(s) // 10 :], rng.integers(0, 1 << 48, len(s) // 12, dtype=np.uint64)]) for s in sets[::3]]
+    both = sorted(sets + changed, key=lambda s: int(s[0]))
+    offsets = np.cumsum([0, *map(len, both)])
+    maps, begins = signature_trees.short_maps(np.concatenate(both), offsets)
+    short = [maps[a:b].tobytes() for a, b in zip(begins, begins[1:])]
+    kept = signature_trees.Tree.of_short_maps(short, np.diff(offsets)).with_partners(80)
+    similar = {i for i, a in enumerate(both) for j, b in enumerate(both) if i != j and len(np.intersect1d(a, b)) * 100 >= 80 * len(np.union1d(a, b))}
+    assert len(similar) > 50 and similar <= set(np.flatnonzero(kept))
+    assert kept.sum() < len(both) * 0.8

@@ -12,6 +12,10 @@ segment. That brings possible partners together without losing any:
    together and left when their greatest possible overlap is too small, or when
    all below them is linked already. Pairs of sets that remain are compared exactly.
 
+The third step runs twice. First only short bitmaps travel, and sets that can
+overlap enough with no other drop out, such as those that share just a passage.
+The whole sets of the others follow.
+
 Equal sets are one node of the graph, so copies cost nothing. Hashes of
 shingles have 48 bits, those of whole sets 64.
 """
@@ -19,7 +23,7 @@ shingles have 48 bits, those of whole sets 64.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +46,8 @@ PART = 4000
 FAN = 8
 #: Bits of the token bitmaps, per token of a middling set.
 SPREAD = 16
+#: Bits, per token of a set, of the bitmap that travels ahead of it.
+SHORT_SPREAD = 4
 HASH_BITS = 48
 
 
@@ -113,30 +119,62 @@ def from_six_bytes(data: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
+def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A column of byte strings that lie end to end in ``data``."""
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]).cast(pa.binary())
+
+
 def _digests(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return texts.mixed(texts.totals(texts.mixed(hashes), offsets) + np.diff(offsets).astype(np.uint64)).view(np.int64)
 
 
+def short_maps(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each set's token bitmap, end to end, and each one's offset in them; widths are powers of two that grow with the set."""
+    sizes = np.diff(offsets)
+    widths = 1 << np.maximum(6, np.ceil(np.log2(np.maximum(SHORT_SPREAD * sizes, 1)))).astype(np.int64)
+    begins = texts.starts(widths)
+    marks = np.zeros(begins[-1], bool)
+    marks[np.repeat(begins[:-1], sizes) + (hashes.astype(np.int64) & np.repeat(widths - 1, sizes))] = True
+    return np.packbits(marks, bitorder="little"), begins // 8
+
+
 class Tree:
-    """Sets in the order of their least hashes, and above them levels of nodes with bitmaps, size ranges and spare tokens."""
+    """Nodes over sets, with bitmaps, size ranges and spare tokens; similar sets should be neighbours."""
 
-    def __init__(self, sets: list[np.ndarray]) -> None:
-        self.sets = sets
-        sizes = np.array([len(s) for s in sets])
-        self.width = 1 << max(6, math.ceil(math.log2(SPREAD * np.median(sizes))))
-        bits = np.zeros((len(sets), self.width // 8), np.uint8)
-        for row, tokens in zip(bits, sets):
-            marks = np.zeros(self.width, np.uint8)
-            marks[(tokens % np.uint64(self.width)).astype(np.int64)] = 1
-            row[:] = np.packbits(marks)
-        maps = bits.view(np.uint64)
+    def __init__(self, maps: np.ndarray, sizes: np.ndarray, spare: np.ndarray) -> None:
+        self.width = 64 * maps.shape[1]
         #: Per level from the sets upwards: bitmaps, least and greatest size, most tokens that share a bit with another.
-        self.levels = [(maps, sizes, sizes, sizes - np.bitwise_count(maps).sum(axis=1).astype(np.int64))]
+        self.levels = [(maps, sizes, sizes, spare)]
         while len(self.levels[-1][1]) > 1:
             maps, least, most, spare = self.levels[-1]
             at = np.arange(0, len(least), FAN)
             self.levels.append((np.bitwise_or.reduceat(maps, at), np.minimum.reduceat(least, at), np.maximum.reduceat(most, at), np.maximum.reduceat(spare, at)))
 
+    @classmethod
+    def of_sets(cls, sets: list[np.ndarray]) -> Tree:
+        sizes = np.array([len(s) for s in sets])
+        width = 1 << max(6, math.ceil(math.log2(SPREAD * np.median(sizes))))
+        bits = np.zeros((len(sets), width // 8), np.uint8)
+        for row, tokens in zip(bits, sets):
+            marks = np.zeros(width, np.uint8)
+            marks[(tokens % np.uint64(width)).astype(np.int64)] = 1
+            row[:] = np.packbits(marks)
+        maps = bits.view(np.uint64)
+        return cls(maps, sizes, sizes - np.bitwise_count(maps).sum(axis=1).astype(np.int64))
+
+    @classmethod
+    def of_short_maps(cls, short: list[bytes], sizes: np.ndarray) -> Tree:
+        """A tree over bitmaps of several widths: wider ones are folded to the middling width, narrower ones repeated."""
+        widths = np.array([len(s) for s in short])
+        width = int(np.sort(widths)[len(widths) // 2])
+        bits = np.zeros((len(short), width), np.uint8)
+        for row, own in zip(bits, short):
+            own = np.frombuffer(own, np.uint8)
+            row[:] = np.bitwise_or.reduce(own.reshape(-1, width), axis=0) if len(own) > width else np.resize(own, width)
+        maps = bits.view(np.uint64)
+        marked = np.bitwise_count(maps).sum(axis=1).astype(np.int64) * np.minimum(widths, width) // width
+        return cls(maps, sizes, sizes - marked)
+
     def possible(self, level: int, a: np.ndarray, b: np.ndarray, similarity: int) -> np.ndarray:
         """Whether anything below nodes ``a`` can overlap enough with anything below nodes ``b``."""
         maps, least, most, spare = self.levels[level]
@@ -147,19 +185,36 @@ class Tree:
             fits[at] = (100 + similarity) * overlap >= similarity * (least[x] + least[y])
         return fits
 
-    def links(self, similarity: int) -> list[tuple[int, int]]:
+    def links(self, sets: list[np.ndarray], similarity: int) -> list[tuple[int, int]]:
         """Pairs of similar sets that connect all sets which similar pairs connect; needless pairs are not compared."""
-        label, out = np.arange(len(self.sets)), []
+        label, out = np.arange(len(sets)), []
 
         def compare(a: np.ndarray, b: np.ndarray) -> None:
             for x, y in zip(a.tolist(), b.tolist()):
                 if label[x] != label[y]:
-                    common = np.intersect1d(self.sets[x], self.sets[y], assume_unique=True).size
-                    if 100 * common >= similarity * (len(self.sets[x]) + len(self.sets[y]) - common):
+                    common = np.intersect1d(sets[x], sets[y], assume_unique=True).size
+                    if 100 * common >= similarity * (len(sets[x]) + len(sets[y]) - common):
                         out.append((x, y))
                         label[label == label[y]] = label[x]
 
-        compare(np.arange(len(label) - 1), np.arange(1, len(label)))
+        self._follow(label, compare, similarity)
+        return out
+
+    def with_partners(self, similarity: int) -> np.ndarray:
+        """Which sets may be similar to another one, as far as the bitmaps tell."""
+        label = np.arange(len(self.levels[0][1]))
+
+        def mark(a: np.ndarray, b: np.ndarray) -> None:
+            label[a] = label[b] = -1
+
+        self._follow(label, mark, similarity)
+        return label < 0
+
+    def _follow(self, label: np.ndarray, compare: Callable[[np.ndarray, np.ndarray], None], similarity: int) -> None:
+        """Calls ``compare`` with possible pairs, neighbours first; sets that have one label by then need no comparison."""
+        near = np.arange(len(label) - 1)
+        near = near[self.possible(0, near, near + 1, similarity)]
+        compare(near, near + 1)
         todo = [(len(self.levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
         while todo:
             level, a, b = todo.pop()
@@ -179,7 +234,6 @@ class Tree:
                 right = (y[:, None, None] * FAN + 0 * down[:, None] + down).ravel()
                 real = (left < below) & (right < below) & ((left < right) if level == 1 else (left <= right))
                 todo.append((level - 1, left[real], right[real]))
-        return out
 
 
 def _blocks(sets: DataFrame, similarity: int) -> DataFrame:
@@ -254,7 +308,7 @@ def _parts(members: DataFrame, similarity: int) -> DataFrame:
         pairs("above", 0, lambda other: (F.lit(1), own, other)),
         pairs("below", -1, lambda other: (F.lit(1), other, own)),
     )
-    return banded.join(shares, ["component", "band"]).select("_key", "node", F.explode(every).alias("part"))
+    return banded.join(shares, ["component", "band"]).select("_key", "node", "n_shingles", "least", "short", F.explode(every).alias("part"))
 
 
 def groups(docs: DataFrame, shingle: int = SHINGLE, similarity: int = SIMILARITY) -> DataFrame:
@@ -271,15 +325,27 @@ def groups(docs: DataFrame, shingle: int = SHINGLE, similarity: int = SIMILARITY
             found, whose = segment_hashes(hashes, offsets, similarity)
             order = np.argsort(whose, kind="stable")
             ends = texts.starts(np.bincount(whose, minlength=batch.num_rows))
-            packed = pa.Array.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(ends * 8), pa.py_buffer(found[order])]).cast(pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["_key"], batch["doc_id"], pa.array(np.diff(offsets)), pa.array(_digests(hashes, offsets)), packed], ["_key", "doc_id", "n_shingles", "node", "segments"])
+            least = np.r_[hashes, np.uint64(0)][offsets[:-1]].astype(np.int64)
+            maps, begins = short_maps(hashes, offsets)
+            columns = {
+                "_key": batch["_key"], "doc_id": batch["doc_id"], "n_shingles": pa.array(np.diff(offsets)), "node": pa.array(_digests(hashes, offsets)),
+                "least": pa.array(least), "short": _binary(maps, begins), "segments": _binary(found[order], ends * 8),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "part", 1):
+            table = table.sort_by("least")
+            some = Tree.of_short_maps(table["short"].to_pylist(), table["n_shingles"].to_numpy()).with_partners(similarity)
+            yield from table.select(["_key", "node", "part"]).filter(pa.array(some)).combine_chunks().to_batches()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "part", 1):
             nodes, first = np.unique(table["node"].to_numpy(), return_index=True)
             sets = [from_six_bytes(s.as_py()) for s in table["tokens"].take(pa.array(first))]
             order = sorted(range(len(sets)), key=lambda i: (sets[i][:4].tolist(), len(sets[i])))
-            found = Tree([sets[i] for i in order]).links(similarity) if len(sets) > 1 else []
+            ordered = [sets[i] for i in order]
+            found = Tree.of_sets(ordered).links(ordered, similarity) if len(sets) > 1 else []
             a, b = (np.array([nodes[order[pair[k]]] for pair in found], np.int64) for k in (0, 1))
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
@@ -289,16 +355,16 @@ def groups(docs: DataFrame, shingle: int = SHINGLE, similarity: int = SIMILARITY
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.slices(map(candidates, batches)):
             hashes, offsets = shingle_sets(batch["text"], shingle)
-            tokens = pa.Array.from_buffers(pa.large_binary(), batch.num_rows, [None, pa.py_buffer(offsets.astype(np.int64) * 6), pa.py_buffer(six_bytes(hashes))]).cast(pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["_key"], tokens], ["_key", "tokens"])
+            yield pa.RecordBatch.from_arrays([batch["_key"], _binary(six_bytes(hashes), offsets * 6)], ["_key", "tokens"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("_key"), "doc_id", "text")
-    rows = stored(keyed.mapInArrow(describe, f"_key long, doc_id {kind}, n_shingles long, node long, segments binary"))
+    rows = stored(keyed.mapInArrow(describe, f"_key long, doc_id {kind}, n_shingles long, node long, least long, short binary, segments binary"))
     sets = rows.where("n_shingles > 0")
     blocks = _blocks(sets, similarity)
-    members = sets.groupBy("node").agg(F.min("_key").alias("_key"), F.first("n_shingles").alias("n_shingles")).join(blocks, "node")
-    parts = stored(_parts(members, similarity))
+    members = sets.groupBy("node").agg(F.min("_key").alias("_key"), *(F.first(c).alias(c) for c in ("n_shingles", "least", "short"))).join(blocks, "node")
+    met = _parts(members, similarity).repartition("part").sortWithinPartitions("part")
+    parts = stored(met.mapInArrow(sift, "_key long, node long, part long"))
     # Only sets that can link travel: the map lets few other texts through, which the join drops.
     marked = docs.sparkSession.sparkContext.broadcast(bit_map(parts, "_key"))
     tokens = keyed.select("_key", "text").mapInArrow(unpack, "_key long, tokens binary")
