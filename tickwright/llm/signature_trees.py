@@ -179,7 +179,7 @@ class Tree:
         """Whether anything below nodes ``a`` can overlap enough with anything below nodes ``b``."""
         maps, least, most, spare = self.levels[level]
         fits = (100 * most[a] >= similarity * least[b]) & (100 * most[b] >= similarity * least[a])
-        for at in np.array_split(np.flatnonzero(fits), 1 + int(fits.sum()) * self.width // (8 << 24)):
+        for at in np.array_split(np.flatnonzero(fits), 1 + int(fits.sum()) * self.width // (2 << 24)):
             x, y = a[at], b[at]
             overlap = np.bitwise_count(maps[x] & maps[y]).sum(axis=1).astype(np.int64) + np.minimum(spare[x], spare[y])
             fits[at] = (100 + similarity) * overlap >= similarity * (least[x] + least[y])
@@ -215,25 +215,26 @@ class Tree:
         near = np.arange(len(label) - 1)
         near = near[self.possible(0, near, near + 1, similarity)]
         compare(near, near + 1)
+        down = np.arange(FAN)
         todo = [(len(self.levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
         while todo:
             level, a, b = todo.pop()
-            span = FAN**level
-            low, high = (f.reduceat(label, np.arange(0, len(label), span)) for f in (np.minimum, np.maximum))
-            open_ = (low[a] != high[a]) | (low[b] != high[b]) | (low[a] != low[b])
-            a, b = a[open_], b[open_]
-            fits = self.possible(level, a, b, similarity)
-            a, b = a[fits], b[fits]
             if level == 0:
                 compare(a, b)
                 continue
-            below = len(self.levels[level - 1][1])
-            for x, y in zip(np.array_split(a, 1 + len(a) // 4096), np.array_split(b, 1 + len(b) // 4096)):
-                down = np.arange(FAN)
-                left = (x[:, None, None] * FAN + down[:, None] + 0 * down).ravel()
-                right = (y[:, None, None] * FAN + 0 * down[:, None] + down).ravel()
-                real = (left < below) & (right < below) & ((left < right) if level == 1 else (left <= right))
-                todo.append((level - 1, left[real], right[real]))
+            low, high = (f.reduceat(label, np.arange(0, len(label), FAN**level)) for f in (np.minimum, np.maximum))
+            open_ = (low[a] != high[a]) | (low[b] != high[b]) | (low[a] != low[b])
+            # Few node pairs are opened at a time, so those that wait stay few too.
+            a, b = a[open_, None, None], b[open_, None, None]
+            level -= 1
+            left = (a * FAN + down[:, None] + 0 * down).ravel()
+            right = (b * FAN + 0 * down[:, None] + down).ravel()
+            below = len(self.levels[level][1])
+            real = (left < below) & (right < below) & ((left < right) if level == 0 else (left <= right))
+            left, right = left[real], right[real]
+            fits = self.possible(level, left, right, similarity)
+            left, right = left[fits], right[fits]
+            todo += [(level, *pair) for pair in zip(*(np.array_split(side, 1 + len(side) // 4096) for side in (left, right)))]
 
 
 def _blocks(sets: DataFrame, similarity: int) -> DataFrame:
