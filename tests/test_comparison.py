@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import duckdb
+import numpy as np
 import pytest
 
 from tickwright import jobs
-from tickwright.operators import comparison
+from tickwright.operators import comparison, matching
 from tickwright.operators.dedupe import SPAN_COLUMNS, dedupe_coin_bars
 from tickwright.sources.tables import read_source
 
@@ -64,3 +65,31 @@ def test_warehouse_setup_reports_each_table(spark, folder):
     assert [r.column_name for r in sorted(first, key=lambda r: r.position) if r.table_name == "coin_bars"][:3] == ["venue", "symbol", "open_ms"]
     assert {(r.data_type) for r in first if r.column_name == "load_datetime_est"} == {"timestamp_ntz"}
     spark.sql("DROP DATABASE market_setup_test CASCADE")
+
+
+@pytest.mark.parametrize("block", [2, 512])
+def test_matches_equal_sql(spark, folder, block):
+    """Also with more blocks than one on each side."""
+    con = duckdb.connect()
+    frames = {"coin_session_bars": jobs.coin_session_bars_job(spark, folder), "stage_equity_daily": jobs.stage_equity_daily_job(spark, folder)}
+    views(con, **frames)
+    found = sorted(tuple(r) for r in matching.equity_coin_matches(*frames.values(), block=block).collect())
+    expected = sorted(con.sql(matching.EQUITY_COIN_MATCHES_SQL).fetchall())
+    assert found and [r[:5] for r in found] == [r[:5] for r in expected]
+    assert [r[5] for r in found] == pytest.approx([r[5] for r in expected], abs=1.1e-6)
+
+
+def test_matches_leave_out_constant_and_short_series():
+    """Returns invented for the test: one pair is constant on the shared days only."""
+    days = np.arange(100)
+    wave = np.sin(days) * 3
+    jump = np.where(days < 70, 0.1, 50.0)
+    coins = [(days, wave), (days, -wave), (days, jump), (days[:40], wave[:40]), (days, np.full(100, 0.3))]
+    shared, r = matching.correlations([(days[:70], wave[:70] * 2 + 1)], coins, 60)
+    assert shared.tolist() == [[70, 70, 70, 40, 70]]
+    assert r[0, :2].tolist() == [1.0, -1.0] and np.isnan(r[0, 2:]).all()
+
+
+def test_matches_of_empty_tables(spark, data_root):
+    frames = (job(spark, f"{data_root}/sf0.001").limit(0) for job in (jobs.coin_session_bars_job, jobs.stage_equity_daily_job))
+    assert matching.equity_coin_matches(*frames).collect() == []

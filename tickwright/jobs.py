@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwright.operators import align, checks, comparison, history, indicators, resample, staging
+from tickwright.operators import align, checks, comparison, history, indicators, matching, resample, staging
 from tickwright.operators.dedupe import CLOSE_COLUMNS, DAILY_COLUMNS, OHLCV_COLUMNS, SPAN_COLUMNS, TIME_COLUMNS, dedupe_coin_bars
 from tickwright.plans import load, marts, refresh, warehouse
 from tickwright.plans.store import TableStore
@@ -172,6 +172,11 @@ def coin_equity_session_split_job(spark: SparkSession, folder: str) -> DataFrame
     return comparison.coin_equity_session_split(bars, equity, pairs, _src(spark, folder, "equity_calendar"))
 
 
+def equity_coin_matches_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The coin series that move most like each equity, found among all series."""
+    return matching.equity_coin_matches(coin_session_bars_job(spark, folder), stage_equity_daily_job(spark, folder))
+
+
 def market_cap_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
     """Modelled market caps beside those that the market-chart provider reports."""
     payloads = _src(spark, folder, "chart_payloads").where("vs_currency = 'usd'")
