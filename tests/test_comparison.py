@@ -39,6 +39,17 @@ def test_beta_matches_sql(spark, folder):
     rows_equal(found, con.sql(comparison.COIN_EQUITY_BETA_SQL).fetchall(), 4, 1e-6)
 
 
+def test_beta_of_equal_returns(spark):
+    """Returns invented for the test: on the first days those of one side, or of both, do not change."""
+    returns = {"A": [(1.0, 0.0), (2.0, 0.0), (3.0, 2.0)], "B": [(0.0, 1.0), (0.0, 2.0), (1.0, 4.0)], "C": [(0.5, 0.5), (0.5, 0.5), (None, 0.5)]}
+    rows = [(ticker, "V", "S", dt.date(2024, 1, 2 + day), *pair) for ticker, pairs in returns.items() for day, pair in enumerate(pairs)]
+    sessions = spark.createDataFrame(rows, "ticker string, venue string, symbol string, date_est date, equity_return_pct double, coin_return_pct double")
+    found = {(r.ticker, r.date_est.day - 1): (r.days_in_window, r.correlation, r.beta) for r in comparison.coin_equity_beta(sessions).collect()}
+    assert found.pop(("A", 3)) == pytest.approx((3, 0.75**0.5, 0.75))
+    assert found.pop(("B", 3)) == pytest.approx((3, 5 / 28**0.5, 5 / 14))
+    assert found == {("A", 1): (1, None, None), ("A", 2): (2, None, None), ("B", 1): (1, None, None), ("B", 2): (2, None, 0.0), ("C", 1): (1, None, None), ("C", 2): (2, None, None), ("C", 3): (2, None, None)}
+
+
 def test_session_split_matches_sql(spark, folder):
     con = duckdb.connect()
     names = ("coin_equity_pairs", "equity_calendar")

@@ -27,12 +27,16 @@ def coin_equity_beta(sessions: DataFrame, window: int = BETA_DAYS) -> DataFrame:
     def varies(c: Column) -> Column:
         return F.min(c).over(frame) < F.max(c).over(frame)
 
+    def spread(c: Column) -> Column:
+        return F.stddev_samp(c).over(frame)
+
     return sessions.select(
         *PAIR_COLUMNS,
         "date_est",
         F.count(x).over(frame).alias("days_in_window"),
-        F.when(varies(x) & varies(y), F.corr(x, y).over(frame)).alias("correlation"),
-        F.when(varies(x), F.covar_samp(x, y).over(frame) / F.var_samp(x).over(frame)).alias("beta"),
+        # Spark's corr fails on a frame whose returns are all equal, even if its result is not used.
+        F.when(varies(x) & varies(y), safe_divide(F.covar_samp(x, y).over(frame), spread(x) * spread(y))).alias("correlation"),
+        F.when(varies(x), safe_divide(F.covar_samp(x, y).over(frame), F.var_samp(x).over(frame))).alias("beta"),
     )
 
 
