@@ -55,6 +55,20 @@ def test_one_of_each_group_stays(spark):
     assert signature_trees.drop_near_copies(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_a_passage_form_no_block(spark, monkeypatch):
+    """Invented texts, all with one passage in common: only those with an edited copy are worth comparing, whatever their number."""
+    pick, passage = random.Random(3), [f"p{i}" for i in range(60)]
+    texts = [[f"w{pick.randint(0, 10**9)}" for _ in range(90)] + passage for _ in range(400)]
+    texts += [["edited", *text[1:]] for text in texts[:5]]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    blocks = []
+    form = signature_trees._blocks
+    monkeypatch.setattr(signature_trees, "_blocks", lambda *given: blocks.append(form(*given)) or blocks[-1])
+    found = {r.doc_id: r.component_id for r in signature_trees.groups(docs).collect()}
+    assert found == {i: i - 400 if i >= 400 else i for i in range(405)}
+    assert [r["count"] for r in blocks[0].groupBy("component").count().collect()] == [2] * 5
+
+
 def test_components(spark):
     pick = random.Random(5)
     edges = [(i, i + 1) for i in range(40)] + [(100 + pick.randint(0, 60), 100 + pick.randint(0, 60)) for _ in range(40)] + [(7, 7)]
