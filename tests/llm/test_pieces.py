@@ -1,6 +1,7 @@
 """N-best segmentations against listing every path, and exact round trips."""
 
 import os
+import tracemalloc
 from functools import cache
 
 import pyarrow as pa
@@ -47,6 +48,19 @@ def test_lists_equal_all_paths(text):
     assert len(seen) == len(losses)
 
 
+def test_known_words_take_little_memory():
+    words = [f"{i * 7919 % 1000003:x}".translate(str.maketrans("0123456789", "ghijklmnop")) for i in range(50_000)]
+    segmenter = pieces.Segmenter(FILE)
+    segmenter.encode(pa.array(["first"]))  # loads what is loaded once
+    tracemalloc.start()
+    try:
+        segmenter.encode(pa.array([" ".join(words)]))
+        kept = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert kept < 80 * len(words)
+
+
 def test_table(spark):
     texts = {1: "Hello  world\n", 2: None, 3: "", 4: "x" * 30000 + " é" * 1000, 5: "▁ <s> <0x41>"}
     docs = spark.createDataFrame([(k, v, 1.5) for k, v in texts.items()] * 2, "doc_id long, text string, ids double")
