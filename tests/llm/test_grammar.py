@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,20 @@ def test_words_encode_like_the_whole_text(text):
 _whole = Tokenizer.from_file(FILE)
 
 
+def test_new_words_are_looked_up_together():
+    asked = []
+
+    def encode_batch(lines, **options):
+        asked.extend(lines)
+        return _whole.encode_batch_fast(lines, **options)
+
+    text = " ".join(a + b + c for a in ("Un", "é", "st") for b in "abcdefghijklmnopqrst" for c in ("ing", "ION,", "ø", "er."))
+    encoder = grammar.WordEncoder(FILE)
+    encoder.tokenizer = SimpleNamespace(encode=_whole.encode, encode_batch_fast=encode_batch)
+    assert encoder.encode(pa.array([text]), 2)[0].tolist() == [*_whole.encode(text, add_special_tokens=False).ids, 2]
+    assert len(asked) < 5
+
+
 def test_files(spark):
     rows = [(5, "Some words, some more words."), (2, None), (9, ""), (7, "é漢 " * 500), (3, "x"), (3, "x"), (None, "first")]
     docs = spark.createDataFrame([(*row, "other") for row in rows], "doc_id long, text string, part string")
